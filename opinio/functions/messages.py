@@ -32,11 +32,16 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """
     payload = payload_text(F.col("value"))
     data = F.from_json(payload, MESSAGE_TEXT_SCHEMA)
+    # The one-element inline makes each record's JSON parse once: predicates
+    # on the decoded fields cannot be pushed below a generator, whereas a
+    # plain projection would let the optimizer copy the parse into each one.
     decoded = records.select(
         "partition", "offset", "timestamp",
-        payload.alias("payload"),
-        F.json_object_keys(payload).isNotNull().alias("_is_object"),
-        data.alias("_data"),
+        F.inline(F.array(F.struct(
+            payload.alias("payload"),
+            F.json_object_keys(payload).isNotNull().alias("_is_object"),
+            data.alias("_data"),
+        ))),
     )
     d = F.col("_data")
     fields = decoded.select(

@@ -15,7 +15,7 @@ US_DATE_FORMAT = "M/d/yyyy"
 
 def parse_bigint(text: Column) -> Column:
     """Optional sign and ASCII digits within the bigint range, surrounding whitespace ignored."""
-    digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)\s*$", 1)
+    digits = F.regexp_extract(text, r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

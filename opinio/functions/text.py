@@ -26,6 +26,29 @@ TOKEN_SEPARATOR_CLASS = r"[ \t\n\x0B\f\r]"
 # Locale of the stop-word comparison, as saved in the models.
 STOP_WORDS_LOCALE = "en_US"
 
+# Spark's default English stop-word list (181 words), which both saved models
+# use.  Cleaning deletes apostrophes first, so the contracted forms can never
+# match a cleaned token.
+ENGLISH_STOP_WORDS = [
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours",
+    "yourself", "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself",
+    "it", "its", "itself", "they", "them", "their", "theirs", "themselves", "what", "which",
+    "who", "whom", "this", "that", "these", "those", "am", "is", "are", "was", "were", "be",
+    "been", "being", "have", "has", "had", "having", "do", "does", "did", "doing", "a", "an",
+    "the", "and", "but", "if", "or", "because", "as", "until", "while", "of", "at", "by", "for",
+    "with", "about", "against", "between", "into", "through", "during", "before", "after",
+    "above", "below", "to", "from", "up", "down", "in", "out", "on", "off", "over", "under",
+    "again", "further", "then", "once", "here", "there", "when", "where", "why", "how", "all",
+    "any", "both", "each", "few", "more", "most", "other", "some", "such", "no", "nor", "not",
+    "only", "own", "same", "so", "than", "too", "very", "s", "t", "can", "will", "just", "don",
+    "should", "now", "i'll", "you'll", "he'll", "she'll", "we'll", "they'll", "i'd", "you'd",
+    "he'd", "she'd", "we'd", "they'd", "i'm", "you're", "he's", "she's", "it's", "we're",
+    "they're", "i've", "we've", "you've", "they've", "isn't", "aren't", "wasn't", "weren't",
+    "haven't", "hasn't", "hadn't", "don't", "doesn't", "didn't", "won't", "wouldn't", "shan't",
+    "shouldn't", "mustn't", "can't", "couldn't", "cannot", "could", "here's", "how's", "let's",
+    "ought", "that's", "there's", "what's", "when's", "where's", "who's", "why's", "would",
+]
+
 
 def strip_non_letters(text: Column) -> Column:
     """Delete all but ASCII letters and whitespace; NULL text counts as ''."""
@@ -50,11 +73,6 @@ def tokenize(text: Column) -> Column:
             .otherwise(F.split(stripped, TOKEN_SEPARATOR_CLASS, -1)))
 
 
-def english_stop_words() -> list[str]:
-    """Spark's default English stop-word list (181 words), as the models use it."""
-    return StopWordsRemover.loadDefaultStopWords("english")
-
-
 def tokenizer_stage(input_col: str, output_col: str = "words") -> Tokenizer:
     return Tokenizer(inputCol=input_col, outputCol=output_col)
 
@@ -62,16 +80,15 @@ def tokenizer_stage(input_col: str, output_col: str = "words") -> Tokenizer:
 def stop_words_stage(input_col: str = "words", output_col: str = "filtered_words",
                      stop_words: list[str] | None = None) -> StopWordsRemover:
     """Case-insensitive removal that keeps order, repeats and the empty token."""
-    remover = StopWordsRemover(inputCol=input_col, outputCol=output_col,
-                               caseSensitive=False, locale=STOP_WORDS_LOCALE)
-    if stop_words is not None:
-        remover.setStopWords(stop_words)
-    return remover
+    words = list(ENGLISH_STOP_WORDS if stop_words is None else stop_words)
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=words,
+                            caseSensitive=False, locale=STOP_WORDS_LOCALE)
 
 
 def add_filtered_words(df: DataFrame, text_col: str, words_col: str = "words",
                        filtered_col: str = "filtered_words",
                        stop_words: list[str] | None = None) -> DataFrame:
-    """Add tokens and stop-word-filtered tokens of a non-null text column."""
-    with_words = df.withColumn(words_col, tokenize(F.col(f"`{text_col}`")))
+    """Add tokens and stop-word-filtered tokens of a text column (NULL text gives [])."""
+    words = F.coalesce(tokenize(F.col(f"`{text_col}`")), F.array().cast("array<string>"))
+    with_words = df.withColumn(words_col, words)
     return stop_words_stage(words_col, filtered_col, stop_words).transform(with_words)

@@ -81,9 +81,19 @@ def write_batches(df: DataFrame, store: str) -> None:
 
     Dynamic partition overwrite replaces exactly the (job, batch, brand)
     folders present in ``df``, so writing the same batches again is
-    harmless and other batches are untouched.
+    harmless and other batches are untouched.  A new store is written
+    directly, without the staging and renaming that overwriting needs.
+    Rows are clustered by batch first, so each folder gets one file; the
+    task count is pinned so that adaptive execution does not merge many
+    small batches into one task that writes every folder alone.
     """
-    (conform(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = conform(df).repartition(tasks, "job", "batch_id")
+    if not path_exists(df.sparkSession, store):
+        rows.write.mode("error").partitionBy(*STORE_PARTITIONS).parquet(store)
+        return
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*STORE_PARTITIONS).parquet(store))
 
 

@@ -55,7 +55,8 @@ TRAINING_LABEL_INDEX_SQL = """
 SELECT sample_id,
        CAST(CASE Sentiment WHEN 'Neutral' THEN 0 WHEN 'Positive' THEN 1 WHEN 'Negative' THEN 2
                            WHEN 'Irrelevant' THEN 3 END AS INTEGER) AS label,
-       Sentiment IN ('Neutral', 'Positive', 'Negative', 'Irrelevant') AND Content IS NOT NULL AS usable,
+       coalesce(Sentiment IN ('Neutral', 'Positive', 'Negative', 'Irrelevant'), false)
+         AND Content IS NOT NULL AS usable,
        sample_id % 5 = 0 AS holdout
 FROM training_comments
 """

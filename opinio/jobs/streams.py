@@ -116,7 +116,7 @@ WITH raw AS (SELECT "partition", "offset", "timestamp", decode(value) AS v FROM
 r AS (
   SELECT *, CASE
     WHEN v IS NULL THEN 'empty_record'
-    WHEN NOT (json_valid(v) AND json_type(v) = 'OBJECT') THEN 'not_json'
+    WHEN NOT CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END THEN 'not_json'
     WHEN TRY_CAST(NULLIF(regexp_extract(json_extract_string(v, '$.ID'),
            '^[ \\t\\n\\x0b\\x0c\\r]*([+-]?[0-9]+)[ \\t\\n\\x0b\\x0c\\r]*$', 1), '') AS BIGINT) IS NULL
       THEN 'missing_id'

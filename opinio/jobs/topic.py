@@ -128,7 +128,7 @@ _ID_TEXT = "json_extract_string(v, '$.ID')"
 
 DECODED_SQL = f"""
 WITH raw AS (SELECT "partition", "offset", "timestamp", decode(value) AS v FROM comment_messages),
-obj AS (SELECT * FROM raw WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'),
+obj AS (SELECT * FROM raw WHERE CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END),
 dec AS (
   SELECT "partition", "offset", "timestamp",
          TRY_CAST(NULLIF(regexp_extract({_ID_TEXT}, '^{_SEP}*([+-]?[0-9]+){_SEP}*$', 1), '') AS BIGINT) AS ID,

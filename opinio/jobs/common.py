@@ -13,3 +13,8 @@ LABELS_IN_SQL = "('Positive', 'Negative', 'Neutral', 'Irrelevant')"
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records, spread over all cores for the text-heavy steps."""
+    return read_table(spark, data_dir, "comment_messages", spread_out=True)

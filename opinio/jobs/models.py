@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.messages import decode_messages as decode
 from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words
-from opinio.jobs.common import table
+from opinio.jobs.common import table, topic_records
 from opinio.operators import features
 from opinio.plans import training
 from opinio.schema import CLEANED
@@ -155,7 +155,7 @@ def model_to_term_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on the labelled comments and score every valid topic record."""
     model = fitted_model(spark, data_dir, "lr")
-    decoded = decode(table(spark, data_dir, "comment_messages"))
+    decoded = decode(topic_records(spark, data_dir))
     valid = decoded.where(F.col("reason").isNull()).select("partition", "offset", CLEANED)
     scored = training.apply_model(model, valid, "lr")
     return scored.select("partition", "offset", F.col("prediction_index").alias("prediction"),

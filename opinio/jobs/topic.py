@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opinio.functions.messages import decode_messages as decode, encode_message
 from opinio.functions.scores import share_percent, softmax
 from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words
-from opinio.jobs.common import LABELS_SQL, table
+from opinio.jobs.common import LABELS_SQL, table, topic_records
 from opinio.operators import features
 from opinio.operators.linear import TermModel, score_logistic as score_lr, score_one_vs_rest
 from opinio.schema import CLEANED, DISPLAY_ORDER
@@ -25,7 +25,7 @@ KEY = ["partition", "offset"]
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded valid records with their tokens and stop-word-filtered tokens."""
-    decoded = decode(table(spark, data_dir, "comment_messages"))
+    decoded = decode(topic_records(spark, data_dir))
     valid = decoded.where(F.col("reason").isNull()).drop("reason", "payload")
     return add_filtered_words(valid, CLEANED)
 
@@ -37,7 +37,7 @@ def fixed_model(spark: SparkSession, data_dir: str) -> TermModel:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record decoded into typed fields, with its reject reason (NULL when valid)."""
-    return decode(table(spark, data_dir, "comment_messages")).drop("payload")
+    return decode(topic_records(spark, data_dir)).drop("payload")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def distinct_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records serialised back into the topic's message form."""
-    decoded = decode(table(spark, data_dir, "comment_messages")).where(F.col("reason").isNull())
+    decoded = decode(topic_records(spark, data_dir)).where(F.col("reason").isNull())
     message = encode_message(F.col("ID"), F.col("Entity"), F.col("Content"), F.col(f"`{CLEANED}`"),
                              F.col("ID_Comment"), F.col("ID_User"), F.col("Comment_Like"), F.col("Date"))
     return decoded.select(*KEY, message.alias("json"))

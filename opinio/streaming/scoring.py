@@ -27,6 +27,7 @@ from opinio.operators.linear import TermModel, score_logistic, score_one_vs_rest
 from opinio.plans.training import apply_model
 from opinio.schema import CLEANED
 from opinio.sources import store as store_io
+from opinio.sources.tables import spread
 
 FULL_COLUMNS = ["ID", "Entity", "Content", "Predicted_Sentiment", "Confidence_Score", "ID_Comment",
                 "ID_User", "Comment_Like", "Date"]
@@ -66,7 +67,7 @@ class ScoringJob:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, split, score and store one micro-batch (idempotent per batch id)."""
         spark = batch.sparkSession
-        decoded = decode_messages(batch).persist()
+        decoded = decode_messages(spread(batch)).persist()
         try:
             rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
             rejects.write.mode("overwrite").parquet(store_io.batch_path(self.rejects, self.job, batch_id))

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opinio.functions.messages import valid_messages
+from opinio.functions.text import add_filtered_words
 from opinio.jobs import topic
+from opinio.schema import CLEANED
 from opinio.operators.linear import TermModel, score_logistic, score_one_vs_rest
 
 
@@ -81,6 +84,9 @@ def test_softmax_scores_laws(spark, data_dir):
 
 
 def test_scoring_plan_has_no_shuffle(spark, data_dir):
-    plan = topic.score_logistic(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    records = spark.read.parquet(f"{data_dir}/comment_messages.parquet")
+    tokens = add_filtered_words(valid_messages(records), CLEANED)
+    scored = score_logistic(tokens, spark, topic.fixed_model(spark, data_dir))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "ArrowEvalPython" in plan

@@ -142,16 +142,23 @@ FROM c
 """
 
 
+# Rows that tie on the arrival key are ordered by the other stored columns.
+_TIE_COLUMNS = ["ID", "Content", "Predicted_Sentiment", "Confidence_Score", "ID_Comment", "ID_User",
+                "Comment_Like", "Date"]
+TIES_ASC = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE_COLUMNS)
+TIES_DESC = ", ".join(f"{c} DESC NULLS FIRST" for c in _TIE_COLUMNS)
+
+
 def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, each stored comment's confidence numbered in arrival order."""
     return reports.confidence_series(scored(spark, data_dir))
 
 
-CONFIDENCE_SERIES_SQL = """
+CONFIDENCE_SERIES_SQL = f"""
 SELECT Entity,
        row_number() OVER (PARTITION BY Entity ORDER BY source_timestamp ASC NULLS LAST,
                           source_partition ASC NULLS LAST, source_offset ASC NULLS LAST,
-                          job ASC NULLS LAST, batch_id ASC NULLS LAST) AS position,
+                          job ASC NULLS LAST, batch_id ASC NULLS LAST, {TIES_ASC}) AS position,
        ID, Confidence_Score
 FROM scored_comments WHERE Entity IS NOT NULL
 """
@@ -162,11 +169,11 @@ def latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_feed(scored(spark, data_dir))
 
 
-LATEST_FEED_SQL = """
+LATEST_FEED_SQL = f"""
 SELECT Entity,
        row_number() OVER (PARTITION BY Entity ORDER BY source_timestamp DESC NULLS FIRST,
                           source_partition DESC NULLS FIRST, source_offset DESC NULLS FIRST,
-                          job DESC NULLS FIRST, batch_id DESC NULLS FIRST) AS rank,
+                          job DESC NULLS FIRST, batch_id DESC NULLS FIRST, {TIES_DESC}) AS rank,
        ID, Content, Predicted_Sentiment, Confidence_Score
 FROM scored_comments WHERE Entity IS NOT NULL
 """
@@ -200,12 +207,14 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORER_AGREEMENT_SQL = """
 WITH k AS (SELECT * FROM scored_comments
            WHERE source_partition IS NOT NULL AND source_offset IS NOT NULL AND job IN ('lr', 'svm')),
-     f AS (SELECT source_partition, source_offset, job,
-                  arg_min(Predicted_Sentiment, batch_id) AS label, arg_min(Entity, batch_id) AS Entity
-           FROM k GROUP BY ALL),
+     f AS (SELECT source_partition, source_offset, job, Predicted_Sentiment AS label, Entity,
+                  row_number() OVER (PARTITION BY source_partition, source_offset, job
+                                     ORDER BY batch_id, Predicted_Sentiment NULLS FIRST,
+                                              Entity NULLS FIRST) AS r
+           FROM k),
      p AS (SELECT a.Entity, a.label AS la, b.label AS lb
            FROM f a JOIN f b USING (source_partition, source_offset)
-           WHERE a.job = 'lr' AND b.job = 'svm')
+           WHERE a.job = 'lr' AND b.job = 'svm' AND a.r = 1 AND b.r = 1)
 SELECT Entity, CAST(count(*) AS BIGINT) AS pairs,
        CAST(count(*) FILTER (WHERE la = lb) AS BIGINT) AS agree,
        floor((20000 * count(*) FILTER (WHERE la = lb) + count(*)) / (2 * count(*))) / 100.0 AS agreement

@@ -159,13 +159,16 @@ def filter_entity(scored: DataFrame, brand: str) -> DataFrame:
 def scorer_agreement(scored: DataFrame, first_job: str = "lr", second_job: str = "svm") -> DataFrame:
     """Per brand, how often two jobs gave the same label to the same topic record.
 
-    Each job's label for a record is the one of its earliest batch.  The
+    Each job's label for a record is the one of its earliest batch; rows
+    tied on the batch are ordered by label and brand, NULLs first.  The
     records are grouped by arrival key, which is unique per record, so no
     key is hot.
     """
     keyed = scored.where(F.col("source_partition").isNotNull() & F.col("source_offset").isNotNull()
                          & F.col("job").isin(first_job, second_job))
-    earliest = F.min_by(F.struct("Predicted_Sentiment", "Entity"), F.col("batch_id"))
+    label, entity = F.col("Predicted_Sentiment"), F.col("Entity")
+    order = F.struct(F.col("batch_id"), label.isNotNull(), label, entity.isNotNull(), entity)
+    earliest = F.min_by(F.struct("Predicted_Sentiment", "Entity"), order)
     per_job = (keyed.groupBy("source_partition", "source_offset", "job")
                .agg(earliest.alias("first")))
     pairs = (per_job.groupBy("source_partition", "source_offset")

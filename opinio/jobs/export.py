@@ -176,6 +176,11 @@ SELECT * FROM (
 """
 
 
+def build_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON message per exported comment with an integer ID, cleaned text added."""
+    return build_message(rows(spark, data_dir))
+
+
 def publish_comment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one JSON message per exported comment, publish them and read them back."""
     sink = fresh_dir(spark, "published")

@@ -32,6 +32,18 @@ def load_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def scored_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs' stored rows read back from a store with the one fixed schema."""
+    return store_io.read_store(spark, load_store(spark, data_dir))
+
+
+SCORED_SCAN_SQL = """
+SELECT ID, Entity, Content, Predicted_Sentiment, Confidence_Score, ID_Comment, ID_User, Comment_Like,
+       Date, source_timestamp, source_partition, source_offset, job, batch_id
+FROM scored_comments
+"""
+
+
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored comments per brand and label; listed brands and all four labels always present."""
     return reports.sentiment_counts(scored(spark, data_dir), table(spark, data_dir, "brands"))

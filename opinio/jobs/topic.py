@@ -19,6 +19,7 @@ from opinio.jobs.common import LABELS_SQL, table, topic_records
 from opinio.operators import features
 from opinio.operators.linear import TermModel, score_logistic as score_lr, score_one_vs_rest
 from opinio.schema import CLEANED, DISPLAY_ORDER
+from opinio.streaming.scoring import score_rows
 
 KEY = ["partition", "offset"]
 
@@ -109,6 +110,21 @@ def score_at_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY, "prediction", "Confidence_Score")
 
 
+def _valid_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = decode(topic_records(spark, data_dir))
+    return decoded.where(F.col("reason").isNull()).drop("reason", "payload")
+
+
+def project_scored_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row the logistic job stores for each valid record, scored in batch."""
+    return score_rows(spark, _valid_decoded(spark, data_dir), "lr", fixed_model(spark, data_dir))
+
+
+def project_scored_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compact row the one-vs-rest job stores for each valid record, scored in batch."""
+    return score_rows(spark, _valid_decoded(spark, data_dir), "svm", fixed_model(spark, data_dir))
+
+
 def flagship_brand_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand and sentiment, how many topic comments the fixed model gives it and the share."""
     docs = valid_records(spark, data_dir).where(F.col("Entity").isNotNull())
@@ -208,3 +224,9 @@ SELECT Entity, label, CAST(n AS BIGINT) AS n, CAST(total AS BIGINT) AS total,
        floor((20000 * n + total) / (2 * total)) / 100.0 AS share
 FROM n
 """
+
+PROJECT_SCORED_COMPACT_SQL = _MARGINS_SQL + """
+SELECT ID, Entity, Content, Predicted_Sentiment, CAST(100.0 AS DOUBLE) AS Confidence_Score,
+       "timestamp" AS source_timestamp, "partition" AS source_partition, "offset" AS source_offset
+FROM labelled
+"""

@@ -35,6 +35,24 @@ COMPACT_COLUMNS = ["ID", "Entity", "Content", "Predicted_Sentiment", "Confidence
 REJECT_COLUMNS = ["partition", "offset", "timestamp", "payload", "reason"]
 
 
+def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
+               model: TermModel | PipelineModel) -> DataFrame:
+    """Score decoded valid records and project the row a job stores.
+
+    ``kind='lr'`` gives the full row, ``'svm'`` the compact one; both end
+    with the record's arrival key.
+    """
+    if isinstance(model, TermModel):
+        tokens = add_filtered_words(valid, CLEANED)
+        scored = score_logistic(tokens, spark, model) if kind == "lr" else score_one_vs_rest(tokens, spark, model)
+    else:
+        scored = apply_model(model, valid, kind)
+    columns = FULL_COLUMNS if kind == "lr" else COMPACT_COLUMNS
+    return scored.select(*columns, F.col("timestamp").alias("source_timestamp"),
+                         F.col("partition").alias("source_partition"),
+                         F.col("offset").alias("source_offset"))
+
+
 @dataclass
 class ScoringJob:
     """One scoring job: its name, model and output shape.
@@ -51,18 +69,7 @@ class ScoringJob:
     rejects: str
 
     def score(self, spark: SparkSession, valid: DataFrame) -> DataFrame:
-        if isinstance(self.model, TermModel):
-            tokens = add_filtered_words(valid, CLEANED)
-            if self.kind == "lr":
-                scored = score_logistic(tokens, spark, self.model)
-            else:
-                scored = score_one_vs_rest(tokens, spark, self.model)
-        else:
-            scored = apply_model(self.model, valid, self.kind)
-        columns = FULL_COLUMNS if self.kind == "lr" else COMPACT_COLUMNS
-        return scored.select(*columns, F.col("timestamp").alias("source_timestamp"),
-                             F.col("partition").alias("source_partition"),
-                             F.col("offset").alias("source_offset"))
+        return score_rows(spark, valid, self.kind, self.model)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, split, score and store one micro-batch (idempotent per batch id)."""

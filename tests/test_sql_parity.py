@@ -15,9 +15,10 @@ CASES = [
     (store, "sentiment_counts"), (store, "sentiment_total"), (store, "sentiment_shares"),
     (store, "sentiment_profile"), (store, "summary_cards"), (store, "brand_dashboard_report"),
     (store, "confidence_series"), (store, "latest_feed"), (store, "filter_entity"),
-    (store, "scorer_agreement"),
+    (store, "scorer_agreement"), (store, "scored_scan"),
     (topic, "tokenize"), (topic, "remove_stop_words"), (topic, "term_counts"), (topic, "tfidf"),
     (topic, "top_terms_per_brand"), (topic, "score_svm_ovr"), (topic, "flagship_brand_sentiment"),
+    (topic, "project_scored_compact"),
     (models, "training_label_index"), (models, "fit_vocabulary"),
     (streams, "stream_source"), (streams, "stream_reject_invalid"), (streams, "stream_sentiment_summary"),
 ]
@@ -27,3 +28,24 @@ CASES = [
 def test_job_matches_reference_sql(spark, duck, data_dir, module, name):
     df = getattr(module, name)(spark, data_dir)
     assert_same(df, duck, getattr(module, name.upper() + "_SQL"))
+
+
+ODD_CASES = CASES
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    import duckdb
+    from tests.conftest import TABLES
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_root}/odd/{name}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, data_root, module, name):
+    df = getattr(module, name)(spark, f"{data_root}/odd")
+    assert_same(df, odd, getattr(module, name.upper() + "_SQL"))

@@ -69,11 +69,26 @@ def batch_path(store: str, job: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/job={_check_job(job)}/batch_id={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, store: str, job: str, batch_id: int) -> None:
-    """Write one micro-batch of a job, replacing any earlier write of it."""
-    rows = conform(df.withColumn("job", F.lit(job)).withColumn("batch_id", F.lit(batch_id)))
-    (rows.drop("job", "batch_id").write.mode("overwrite")
-     .partitionBy("Entity").parquet(batch_path(store, job, batch_id)))
+# Rows per output file of a micro-batch before a brand's rows are split.
+ROWS_PER_FILE = 500_000
+
+
+def write_batch(df: DataFrame, store: str, job: str, batch_id: int, rows: int | None = None) -> None:
+    """Write one micro-batch of a job, replacing any earlier write of it.
+
+    Given the batch's row count, rows are clustered by brand and a salt
+    bucket (one bucket per ``ROWS_PER_FILE`` rows), so each brand folder
+    gets about one file per bucket instead of one per task, and a brand
+    that holds most of the batch is still written by several tasks.
+    """
+    data = conform(df.withColumn("job", F.lit(job)).withColumn("batch_id", F.lit(batch_id)))
+    data = data.drop("job", "batch_id")
+    if rows is not None:
+        buckets = max(1, -(-rows // ROWS_PER_FILE))
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64("source_partition", "source_offset", "ID"), F.lit(buckets))
+        data = data.repartition(tasks, F.col("Entity"), salt)
+    data.write.mode("overwrite").partitionBy("Entity").parquet(batch_path(store, job, batch_id))
 
 
 def write_batches(df: DataFrame, store: str) -> None:

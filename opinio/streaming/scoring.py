@@ -79,7 +79,8 @@ class ScoringJob:
             rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
             rejects.write.mode("overwrite").parquet(store_io.batch_path(self.rejects, self.job, batch_id))
             valid = decoded.where(F.col("reason").isNull())
-            store_io.write_batch(self.score(spark, valid), self.store, self.job, batch_id)
+            store_io.write_batch(self.score(spark, valid), self.store, self.job, batch_id,
+                                 rows=valid.count())
         finally:
             decoded.unpersist()
 

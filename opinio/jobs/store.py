@@ -154,11 +154,9 @@ FROM c
 """
 
 
-# Rows that tie on the arrival key are ordered by the other stored columns.
-_TIE_COLUMNS = ["ID", "Content", "Predicted_Sentiment", "Confidence_Score", "ID_Comment", "ID_User",
-                "Comment_Like", "Date"]
-TIES_ASC = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE_COLUMNS)
-TIES_DESC = ", ".join(f"{c} DESC NULLS FIRST" for c in _TIE_COLUMNS)
+# Rows that tie on the arrival key are ordered by the columns each query returns.
+TIES_ASC = ", ".join(f"{c} ASC NULLS LAST" for c in reports.SERIES_TIES)
+TIES_DESC = ", ".join(f"{c} DESC NULLS FIRST" for c in reports.FEED_TIES)
 
 
 def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,23 +110,29 @@ def brand_dashboard(scored: DataFrame, brands: DataFrame, classes: DataFrame) ->
 
 
 ARRIVAL_KEYS = ["source_timestamp", "source_partition", "source_offset", "job", "batch_id"]
+TIE_COLUMNS = [c for c in STORE_COLUMNS if c not in ARRIVAL_KEYS + ["Entity"]]
 
 
-def _tie_breakers(descending: bool) -> list:
-    """The other store columns, so that only identical rows tie."""
-    rest = [c for c in STORE_COLUMNS if c not in ARRIVAL_KEYS + ["Entity"]]
-    return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in rest]
+def _tie_breakers(descending: bool, columns: list[str]) -> list:
+    """Order rows tied on the arrival key by the given output columns.
+
+    Ties that agree on every output column give identical output rows, so
+    only the columns a query returns need to take part, and the scan reads
+    nothing else.
+    """
+    return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in columns]
 
 
-def arrival_order(descending: bool = False) -> list:
+def arrival_order(descending: bool = False, ties: list[str] | None = None) -> list:
     """Arrival order of stored rows: the arrival key, job and batch, ascending, nulls last.
 
     ``descending=True`` gives exactly the reverse order (newest first, so
-    NULL keys come first).
+    NULL keys come first).  ``ties`` breaks the remaining ties.
     """
+    ties = ties if ties is not None else TIE_COLUMNS
     if descending:
-        return [F.col(c).desc_nulls_first() for c in ARRIVAL_KEYS] + _tie_breakers(True)
-    return [F.col(c).asc_nulls_last() for c in ARRIVAL_KEYS] + _tie_breakers(False)
+        return [F.col(c).desc_nulls_first() for c in ARRIVAL_KEYS] + _tie_breakers(True, ties)
+    return [F.col(c).asc_nulls_last() for c in ARRIVAL_KEYS] + _tie_breakers(False, ties)
 
 
 def lookup_order() -> list:
@@ -134,20 +140,25 @@ def lookup_order() -> list:
     descending, job ascending, batch descending, NULLs last."""
     return [F.col("source_timestamp").desc_nulls_last(), F.col("source_partition").desc_nulls_last(),
             F.col("source_offset").desc_nulls_last(), F.col("job").asc_nulls_last(),
-            F.col("batch_id").desc_nulls_last()] + _tie_breakers(False)
+            F.col("batch_id").desc_nulls_last()] + _tie_breakers(False, TIE_COLUMNS)
+
+
+SERIES_TIES = ["ID", "Confidence_Score"]
+FEED_TIES = ["ID", "Content", "Predicted_Sentiment", "Confidence_Score"]
 
 
 def confidence_series(scored: DataFrame) -> DataFrame:
     """Per brand, every stored row's confidence numbered in arrival order."""
     rows = scored.where(F.col("Entity").isNotNull())
-    numbered = number_rows(rows, arrival_order(), within=["Entity"], name="position")
+    numbered = number_rows(rows, arrival_order(ties=SERIES_TIES), within=["Entity"], name="position")
     return numbered.select("Entity", "position", "ID", "Confidence_Score")
 
 
 def latest_feed(scored: DataFrame) -> DataFrame:
     """Per brand, every stored row ranked newest first (the reverse of the series)."""
     rows = scored.where(F.col("Entity").isNotNull())
-    numbered = number_rows(rows, arrival_order(descending=True), within=["Entity"], name="rank")
+    numbered = number_rows(rows, arrival_order(descending=True, ties=FEED_TIES), within=["Entity"],
+                           name="rank")
     return numbered.select("Entity", "rank", "ID", "Content", "Predicted_Sentiment", "Confidence_Score")
 
 
@@ -166,16 +177,16 @@ def scorer_agreement(scored: DataFrame, first_job: str = "lr", second_job: str =
     """
     keyed = scored.where(F.col("source_partition").isNotNull() & F.col("source_offset").isNotNull()
                          & F.col("job").isin(first_job, second_job))
-    label, entity = F.col("Predicted_Sentiment"), F.col("Entity")
+    label, entity, job = F.col("Predicted_Sentiment"), F.col("Entity"), F.col("job")
     order = F.struct(F.col("batch_id"), label.isNotNull(), label, entity.isNotNull(), entity)
-    earliest = F.min_by(F.struct("Predicted_Sentiment", "Entity"), order)
-    per_job = (keyed.groupBy("source_partition", "source_offset", "job")
-               .agg(earliest.alias("first")))
-    pairs = (per_job.groupBy("source_partition", "source_offset")
-             .agg(F.max(F.when(F.col("job") == first_job, F.col("first"))).alias("a"),
-                  F.max(F.when(F.col("job") == second_job, F.col("first"))).alias("b"),
-                  F.count_if(F.col("job") == first_job).alias("has_a"),
-                  F.count_if(F.col("job") == second_job).alias("has_b"))
+    value = F.struct("Predicted_Sentiment", "Entity")
+    # One grouping by record: min_by skips rows whose ordering key is NULL,
+    # so each job's earliest row is picked in the same pass.
+    pairs = (keyed.groupBy("source_partition", "source_offset")
+             .agg(F.min_by(value, F.when(job == first_job, order)).alias("a"),
+                  F.min_by(value, F.when(job == second_job, order)).alias("b"),
+                  F.count_if(job == first_job).alias("has_a"),
+                  F.count_if(job == second_job).alias("has_b"))
              .where((F.col("has_a") > 0) & (F.col("has_b") > 0)))
     same = (F.col("a.Predicted_Sentiment") == F.col("b.Predicted_Sentiment"))
     result = (pairs.groupBy(F.col("a.Entity").alias("Entity"))

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinio.functions.parse import parse_bigint, parse_count, parse_iso_date
 from opinio.functions.text import clean_text
 from opinio.schema import CLEANED, MESSAGE_TEXT_SCHEMA
 
 REJECT_REASONS = ["empty_record", "not_json", "missing_id", "missing_cleaned_content"]
+MESSAGE_PARSE_SCHEMA = T.StructType(
+    MESSAGE_TEXT_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
 
 
 def payload_text(value: Column) -> Column:
@@ -31,21 +34,20 @@ def decode_messages(records: DataFrame) -> DataFrame:
     valid record).  Works on batch and streaming DataFrames alike.
     """
     payload = payload_text(F.col("value"))
-    data = F.from_json(payload, MESSAGE_TEXT_SCHEMA)
+    # PERMISSIVE parsing keeps text that is not one JSON object in
+    # _corrupt_record, so validity needs no second parse.
+    data = F.from_json(payload, MESSAGE_PARSE_SCHEMA)
     # The one-element inline makes each record's JSON parse once: predicates
     # on the decoded fields cannot be pushed below a generator, whereas a
     # plain projection would let the optimizer copy the parse into each one.
     decoded = records.select(
         "partition", "offset", "timestamp",
-        F.inline(F.array(F.struct(
-            payload.alias("payload"),
-            F.json_object_keys(payload).isNotNull().alias("_is_object"),
-            data.alias("_data"),
-        ))),
+        F.inline(F.array(F.struct(payload.alias("payload"), data.alias("_data")))),
     )
     d = F.col("_data")
     fields = decoded.select(
-        "partition", "offset", "timestamp", "payload", "_is_object",
+        "partition", "offset", "timestamp", "payload",
+        (d.isNotNull() & d["_corrupt_record"].isNull()).alias("_is_object"),
         parse_bigint(d["ID"]).alias("ID"),
         d["Entity"].alias("Entity"),
         d["Content"].alias("Content"),

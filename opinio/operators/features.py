@@ -39,13 +39,16 @@ def fit_vocabulary(docs: DataFrame, tokens_col: str = "filtered_words",
                    vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """The ``vocab_size`` most frequent terms, rank 1 first, ties by term.
 
-    Ranks are assigned by a range-partitioned sort, so they are the same
-    under any partitioning (MLlib's own vocabulary breaks ties arbitrarily).
+    The vocabulary is a top-k by definition: each task keeps its best
+    ``vocab_size`` candidates and one task merges them, so memory is bounded
+    by the cap, not by the corpus.  Ties break by term, so the ranks are the
+    same under any partitioning (MLlib's own vocabulary breaks them
+    arbitrarily).
     """
-    freq = term_frequencies(docs, tokens_col)
-    ranked = number_rows(freq, [F.col("count").desc(), F.col("term").asc()], name="rank")
-    return (ranked.where(F.col("rank") <= vocab_size)
-            .select("term", "count", "doc_freq", F.col("rank").cast("int")))
+    order = [F.col("count").desc(), F.col("term").asc()]
+    top = term_frequencies(docs, tokens_col).orderBy(*order).limit(vocab_size)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select("term", "count", "doc_freq", F.col("rank").cast("int"))
 
 
 def fit_idf(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ Spark samples the keys, so a hot group is split over many partitions --
 and sorted within each partition.  A small table of blocks, one row per
 (partition, group) pair present, gives the number of rows of the group in
 earlier partitions; a row's number is that count plus its offset within
-its block.  The block table has at most partitions + groups rows, and its
-size is checked before it is broadcast.
+its block.  The block table has at most partitions + groups - 1 rows;
+that bound is checked before the table is broadcast.
 """
 
 from __future__ import annotations
@@ -43,7 +43,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], within: Sequence[str] =
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     blocks = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in within], F.col("_pid").alias("_b_pid"),
                            "_first", "_before")
-    if blocks.count() <= BLOCK_BROADCAST_ROWS:
+    # Rows are range-sorted by group first, so each partition holds a run of
+    # consecutive groups: at most partitions + groups - 1 blocks.  Counting
+    # the groups is a cheap aggregation, unlike counting the blocks, which
+    # would sort the input a second time.
+    groups = df.select(*within).distinct().count() if within else 1
+    if n + groups - 1 <= BLOCK_BROADCAST_ROWS:
         blocks = F.broadcast(blocks)
     cond = [tagged["_pid"] == blocks["_b_pid"]]
     cond += [tagged[c].eqNullSafe(blocks[f"_b_{c}"]) for c in within]

@@ -61,8 +61,15 @@ SERVING_PARTITIONS = ["Entity"]
 
 
 def compact(rows: DataFrame, out: str) -> None:
-    """Write store rows in the serving layout, one folder per brand."""
-    conform(rows).write.mode("overwrite").partitionBy(*SERVING_PARTITIONS).parquet(out)
+    """Write store rows in the serving layout, one folder per brand.
+
+    Range partitioning on (brand, arrival key) gives each task a run of
+    consecutive brands, so the layout gets about tasks + brands files, and a
+    brand with most of the rows is still split over many tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = conform(rows).repartitionByRange(tasks, "Entity", "source_partition", "source_offset")
+    data.write.mode("overwrite").partitionBy(*SERVING_PARTITIONS).parquet(out)
 
 
 def batch_path(store: str, job: str, batch_id: int) -> str:

@@ -33,7 +33,11 @@ def write_brand_exports(rows: DataFrame, out: str) -> None:
     The brand folder comes from a copy of ``Entity``, so each file keeps
     its ``Entity`` column.  Rows without a brand are written nowhere.
     """
-    data = rows.where(F.col("Entity").isNotNull()).select(*EXPORT_FIELDS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range-clustered by brand, so each brand's files come from few tasks
+    # while a large brand is still split.
+    data = (rows.where(F.col("Entity").isNotNull()).select(*EXPORT_FIELDS)
+            .repartitionByRange(tasks, "Entity", "ID"))
     (data.withColumn(BRAND_DIR_COLUMN, F.col("Entity"))
      .write.mode("error").options(**CSV_WRITE_OPTIONS)
      .partitionBy(BRAND_DIR_COLUMN).csv(out))

@@ -203,8 +203,13 @@ def to_json_lines(rows: DataFrame) -> DataFrame:
 
 
 def export_json(rows: DataFrame, out: str) -> None:
-    """Write JSON Lines, one folder per brand (``brand=<name>``); NULL brands get their own."""
-    (to_json_lines(rows).select(F.col("Entity").alias("brand"), F.col("json").alias("value"))
+    """Write JSON Lines, one folder per brand (``brand=<name>``); NULL brands get their own.
+
+    Rows are range-clustered by brand first, as in ``compact``.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = conform(rows).repartitionByRange(tasks, "Entity", "source_partition", "source_offset")
+    (to_json_lines(clustered).select(F.col("Entity").alias("brand"), F.col("json").alias("value"))
      .write.mode("error").partitionBy("brand").text(out))
 
 

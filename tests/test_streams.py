@@ -128,3 +128,23 @@ def test_resume_after_an_uncommitted_batch_stores_each_record_once(spark, data_d
     stored = store_io.read_store(spark, store)
     assert stored.count() == 3472
     assert stored.groupBy("source_partition", "source_offset").count().where("count > 1").count() == 0
+
+
+def test_streams_score_with_trained_pipelines(spark, data_dir):
+    from opinio.jobs import models
+    from opinio.plans import training
+    folder = fresh_dir(spark, "test-topic")
+    spark.read.parquet(f"{data_dir}/comment_messages.parquet").write.parquet(folder)
+    for kind in ("lr", "svm"):
+        model = models.fitted_model(spark, data_dir, kind)
+        store, rejects, checkpoint = (fresh_dir(spark, n) for n in ("st", "rj", "ck"))
+        job = scoring.ScoringJob(kind, kind, model, store, rejects)
+        _run(spark, folder, job, checkpoint)
+        stored = store_io.read_store(spark, store)
+        assert stored.count() == 3472
+        decoded = topic.valid_records(spark, data_dir).select("partition", "offset", "Cleaned Content")
+        batch = training.apply_model(model, decoded, kind).select(
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+            "Predicted_Sentiment", "Confidence_Score")
+        got = stored.select("source_partition", "source_offset", "Predicted_Sentiment", "Confidence_Score")
+        assert canon_rows(got.collect()) == canon_rows(batch.collect())

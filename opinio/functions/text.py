@@ -27,7 +27,7 @@ TOKEN_SEPARATOR_CLASS = r"[ \t\n\x0B\f\r]"
 STOP_WORDS_LOCALE = "en_US"
 
 # Spark's default English stop-word list (181 words), which both saved models
-# use.  Cleaning deletes apostrophes first, so the contracted forms can never
+# use.  Cleaning deletes apostrophes first, so the forms with an apostrophe can never
 # match a cleaned token.
 ENGLISH_STOP_WORDS = [
     "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours",

@@ -137,7 +137,7 @@ def flagship_brand_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                        share_percent(F.col("n"), F.col("total")).alias("share"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 _SEP = "[ \\t\\n\\x0b\\x0c\\r]"
 _STOPS = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 _ID_TEXT = "json_extract_string(v, '$.ID')"

@@ -61,7 +61,7 @@ SERVING_PARTITIONS = ["Entity"]
 
 
 def compact(rows: DataFrame, out: str) -> None:
-    """Write store rows in the serving layout, one folder per brand.
+    """Write store rows in the serving layout, one folder per brand, to a new path ``out``.
 
     Range partitioning on (brand, arrival key) gives each task a run of
     consecutive brands, so the layout gets about tasks + brands files, and a
@@ -69,7 +69,7 @@ def compact(rows: DataFrame, out: str) -> None:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = conform(rows).repartitionByRange(tasks, "Entity", "source_partition", "source_offset")
-    data.write.mode("overwrite").partitionBy(*SERVING_PARTITIONS).parquet(out)
+    data.write.mode("error").partitionBy(*SERVING_PARTITIONS).parquet(out)
 
 
 def batch_path(store: str, job: str, batch_id: int) -> str:

@@ -1,4 +1,4 @@
-"""Order-free comparison of Spark results with reference SQL results."""
+"""Order-free comparison of Spark results with the results of equivalent SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the SQL's rows on the sf0.01 tables."""
+"""Every job that has an equivalent SQL statement gives its rows, on the sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, duck, data_dir, module, name):
+def test_job_matches_its_sql(spark, duck, data_dir, module, name):
     df = getattr(module, name)(spark, data_dir)
     assert_same(df, duck, getattr(module, name.upper() + "_SQL"))
 
@@ -46,6 +46,6 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, data_root, module, name):
+def test_job_matches_its_sql_on_odd_rows(spark, odd, data_root, module, name):
     df = getattr(module, name)(spark, f"{data_root}/odd")
     assert_same(df, odd, getattr(module, name.upper() + "_SQL"))

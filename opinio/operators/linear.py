@@ -110,11 +110,25 @@ def _margins_udf(spark: SparkSession, model: TermModel):
     return margins
 
 
+def softmax_columns(df: DataFrame, margins_col: str, out_col: str) -> DataFrame:
+    """Add the softmax of an array column, each exponential computed once per row.
+
+    Staged projections keep the optimizer from inlining the exponentials
+    into the normalising lambda, where they would be recomputed per element.
+    """
+    top = F.array_max(F.col(margins_col))
+    staged = (df.withColumn("_top", top)
+              .withColumn("_exps", F.transform(F.col(margins_col), lambda x: F.exp(x - F.col("_top"))))
+              .withColumn("_total", F.aggregate(F.col("_exps"), F.lit(0.0).cast("double"), lambda a, x: a + x)))
+    return (staged.withColumn(out_col, F.transform(F.col("_exps"), lambda x: x / F.col("_total")))
+            .drop("_top", "_exps", "_total"))
+
+
 def score_logistic(df: DataFrame, spark: SparkSession, model: TermModel,
                    tokens_col: str = "filtered_words") -> DataFrame:
     """Add margins, softmax probabilities, prediction, label and confidence."""
     margins = model.margins_column(spark, F.col(tokens_col))
-    scored = df.withColumn("margins", margins).withColumn("probabilities", softmax(F.col("margins")))
+    scored = softmax_columns(df.withColumn("margins", margins), "margins", "probabilities")
     return (scored
             .withColumn("prediction", argmax(F.col("margins")))
             .withColumn("Predicted_Sentiment", label_of(F.col("prediction"), list(model.labels)))

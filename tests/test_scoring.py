@@ -90,3 +90,14 @@ def test_scoring_plan_has_no_shuffle(spark, data_dir):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "ArrowEvalPython" in plan
+
+
+def test_trained_model_scoring_stays_in_the_jvm(spark, data_dir):
+    from opinio.jobs import models
+    from opinio.plans import training
+    model = models.fitted_model(spark, data_dir, "lr")
+    records = spark.read.parquet(f"{data_dir}/comment_messages.parquet")
+    scored = training.apply_model(model, valid_messages(records), "lr")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("ArrowEvalPython", "BatchEvalPython", "PythonUDF"))
+    assert "Exchange" not in plan

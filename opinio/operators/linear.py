@@ -154,3 +154,28 @@ def score_one_vs_rest(df: DataFrame, spark: SparkSession, model: TermModel,
         return scored.withColumn("Confidence_Score",
                                  F.get(softmax(F.col("margins")), F.col("prediction")) * 100.0)
     raise ValueError(f"unknown confidence option {confidence!r}")
+
+
+def margins_by_join(df: DataFrame, model_terms: DataFrame, classes: DataFrame, key: list[str],
+                    tokens_col: str = "filtered_words", max_terms: int = VOCAB_SIZE) -> DataFrame:
+    """The same margins computed with JVM operators only: explode, join, group, join back.
+
+    Each token is joined to the term table (broadcast after a size check),
+    contributions are summed per record, and the sums are joined back to
+    the records, which keeps records without a known term (they get the
+    intercepts).  It needs two shuffles of the records where the Arrow
+    form needs none, so it is the choice only where Python workers are
+    not available.  ``key`` must identify a record.
+    """
+    k = classes.count()
+    intercepts = [r["intercept"] for r in classes.orderBy("class_index").select("intercept").collect()]
+    terms = model_terms.where(F.col("term").isNotNull()).select("term", "idf", "weights")
+    if terms.count() <= max_terms:
+        terms = F.broadcast(terms)
+    tokens = df.select(*key, F.explode(tokens_col).alias("term"))
+    sums = (tokens.join(terms, "term")
+            .groupBy(*key)
+            .agg(*[F.sum(F.col("idf") * F.col("weights")[c]).alias(f"_s{c}") for c in range(k)]))
+    joined = df.join(sums, key, "left")
+    margins = F.array(*[F.lit(float(intercepts[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) for c in range(k)])
+    return joined.withColumn("margins", margins).drop(*[f"_s{c}" for c in range(k)])

@@ -101,3 +101,14 @@ def test_trained_model_scoring_stays_in_the_jvm(spark, data_dir):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("ArrowEvalPython", "BatchEvalPython", "PythonUDF"))
     assert "Exchange" not in plan
+
+
+def test_jvm_margins_equal_the_arrow_margins(spark, data_dir):
+    from opinio.operators.linear import margins_by_join
+    tokens = topic.remove_stop_words(spark, data_dir)
+    arrow = topic.score_svm_ovr(spark, data_dir).select("partition", "offset", "margins")
+    jvm = margins_by_join(tokens, spark.read.parquet(f"{data_dir}/model_terms.parquet"),
+                          spark.read.parquet(f"{data_dir}/sentiment_classes.parquet"), ["partition", "offset"])
+    a = {(r["partition"], r["offset"]): r["margins"] for r in arrow.collect()}
+    j = {(r["partition"], r["offset"]): r["margins"] for r in jvm.select("partition", "offset", "margins").collect()}
+    assert a == j and len(a) == 3472

@@ -109,3 +109,17 @@ def test_brand_lookup_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(Entity" in plan and "(Entity" in plan
     assert [r["Entity"] for r in df.collect()] == ["A"]
     assert store_io.read_brand(spark, store, "a").count() == 0
+
+
+def test_document_sink_is_gated_behind_pymongo(spark):
+    import importlib.util
+
+    import pytest
+
+    from opinio.sources.documents import document_id, write_documents
+    rows = _rows(spark, [("lr", 0, 1, 7, "A", "Positive")])
+    key = rows.select(document_id(F.col("job"), F.col("source_partition"), F.col("source_offset")).alias("k"))
+    assert key.first()["k"] == "lr:1:7"
+    if importlib.util.find_spec("pymongo") is None:
+        with pytest.raises(ImportError):
+            write_documents(rows, "mongodb://unused", "db", "scored")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.functions.messages import decode_messages as decode
-from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words
+from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words, clean_text
 from opinio.jobs.common import table, topic_records
 from opinio.operators import features
 from opinio.plans import training
@@ -67,7 +67,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_rows(spark, data_dir).where(
         F.col("Content").isNotNull() & F.col("Sentiment").isNotNull()
         & (F.col("sample_id") % training.HOLDOUT_MODULUS != 0))
-    cleaned = rows.select(training.clean_text(F.col("Content")).alias(CLEANED))
+    cleaned = rows.select(clean_text(F.col("Content")).alias(CLEANED))
     return add_filtered_words(cleaned, CLEANED)
 
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinio.operators.ordering import number_rows
 from opinio.schema import VOCAB_SIZE
 
 # Largest term table joined by broadcast; larger ones are joined by shuffle.

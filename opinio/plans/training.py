@@ -23,8 +23,6 @@ from pyspark.sql import types as T
 
 from opinio.functions.scores import label_of, top_percent
 from opinio.functions.text import add_filtered_words, clean_text, stop_words_stage, tokenizer_stage
-
-__all__ = ["clean_text"]
 from opinio.operators.features import fit_vocabulary
 from opinio.schema import CLEANED, LABELS_BY_INDEX, MAX_ITER, TOLERANCE, VOCAB_SIZE
 

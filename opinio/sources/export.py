@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.schema import EXPORT_FIELDS, EXPORT_INDEX
+from opinio.schema import EXPORT_FIELDS
 
 CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                     "inferSchema": "false", "ignoreLeadingWhiteSpace": "false",
@@ -57,6 +57,3 @@ def to_columnar(rows: DataFrame, out: str) -> DataFrame:
     rows.write.mode("error").parquet(out)
     return rows.sparkSession.read.parquet(out)
 
-
-__all__ = ["read_comment_csv", "write_brand_exports", "read_brand_exports", "to_columnar",
-           "EXPORT_INDEX"]

@@ -220,7 +220,3 @@ def read_json_export(spark: SparkSession, out: str) -> DataFrame:
     return lines.select(parsed["Entity"].alias("Entity"), parsed["ID"].alias("ID"),
                         F.col("value").alias("json"))
 
-
-__all__ = ["conform", "write_batch", "write_batches", "read_store", "read_brand", "dedupe_rows",
-           "dedupe_store", "upsert", "read_keyed_store", "to_json_lines", "export_json",
-           "read_json_export", "batch_path", "path_exists", "compact", "STORE_COLUMNS"]

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from opinio.functions.messages import valid_messages
 from opinio.functions.text import add_filtered_words

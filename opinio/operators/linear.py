@@ -16,7 +16,7 @@ or a stream and scales with the number of comments alone.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from opinio.functions.scores import argmax, label_of, softmax, top_percent
 from opinio.schema import LABELS_BY_INDEX, VOCAB_SIZE
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TermModel:
     """A linear model as terms, idf-scaled weights and intercepts."""
 
@@ -37,6 +37,9 @@ class TermModel:
     weights: np.ndarray          # (terms, classes), already multiplied by idf
     intercepts: np.ndarray       # (classes,)
     labels: tuple[str, ...] = tuple(LABELS_BY_INDEX)
+    # The scoring UDF per Spark application: the model is broadcast once,
+    # not once per query or micro-batch.
+    _udfs: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def num_classes(self) -> int:
@@ -69,20 +72,27 @@ class TermModel:
 
     def margins_column(self, spark: SparkSession, tokens: Column) -> Column:
         """Class margins of each row's token array (NULL tokens give NULL)."""
-        return _margins_udf(spark, self)(tokens)
+        app = spark.sparkContext.applicationId
+        if app not in self._udfs:
+            self._udfs[app] = _margins_udf(spark, self)
+        return self._udfs[app](tokens)
 
 
+# Models kept in Arrow/numpy form by each Python worker, most recent last.
 _WORKER_CACHE: dict[str, tuple] = {}
+_WORKER_CACHE_SIZE = 4
 
 
 def _lookup_tables(key: str, bc) -> tuple:
-    """Per-process cache of the broadcast model in Arrow/numpy form."""
-    cached = _WORKER_CACHE.get(key)
+    """Per-process cache of the broadcast model in Arrow/numpy form (a few models at most)."""
+    cached = _WORKER_CACHE.pop(key, None)
     if cached is None:
         terms, weights, intercepts = bc.value
         padded = np.vstack([weights, np.zeros((1, weights.shape[1]))])
         cached = (pa.array(terms, type=pa.string()), padded, intercepts)
-        _WORKER_CACHE[key] = cached
+        while len(_WORKER_CACHE) >= _WORKER_CACHE_SIZE:
+            _WORKER_CACHE.pop(next(iter(_WORKER_CACHE)))
+    _WORKER_CACHE[key] = cached
     return cached
 
 

@@ -111,3 +111,12 @@ def test_jvm_margins_equal_the_arrow_margins(spark, data_dir):
     a = {(r["partition"], r["offset"]): r["margins"] for r in arrow.collect()}
     j = {(r["partition"], r["offset"]): r["margins"] for r in jvm.select("partition", "offset", "margins").collect()}
     assert a == j and len(a) == 3472
+
+
+def test_model_is_broadcast_once_per_application(spark, data_dir):
+    model = TermModel.from_tables(spark.read.parquet(f"{data_dir}/model_terms.parquet"),
+                                  spark.read.parquet(f"{data_dir}/sentiment_classes.parquet"))
+    df = spark.createDataFrame([(["great"],)], "filtered_words array<string>")
+    first = score_logistic(df, spark, model).first()["margins"]
+    second = score_logistic(df, spark, model).first()["margins"]
+    assert first == second and len(model._udfs) == 1

@@ -25,8 +25,28 @@ STORE_TABLE = "scored_comments"
 STREAM_TIMEOUT = 1800
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict]:
+    """Where to stream a table from: its folder of part files, or its single file.
+
+    A single-file table is streamed by watching the data folder with a file
+    name filter; a folder-form table is streamed from the folder itself.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, path):
+        return path, {"recursiveFileLookup": "true"}
+    return data_dir, {"pathGlobFilter": f"{name}.parquet"}
+
+
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_stream(spark, data_dir, file_glob=f"{TOPIC_TABLE}.parquet")
+    source, options = table_stream_source(spark, data_dir, TOPIC_TABLE)
+    return read_topic_stream(spark, source, options=options)
 
 
 def await_done(query, timeout: int = STREAM_TIMEOUT) -> None:
@@ -92,8 +112,8 @@ def shared_store_two_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (spark.readStream.schema(STORE_SCHEMA).option("pathGlobFilter", f"{STORE_TABLE}.parquet")
-            .parquet(data_dir))
+    source, options = table_stream_source(spark, data_dir, STORE_TABLE)
+    return spark.readStream.schema(STORE_SCHEMA).options(**options).parquet(source)
 
 
 def stream_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,26 @@ TIES_ASC = ", ".join(f"{c} ASC NULLS LAST" for c in reports.SERIES_TIES)
 TIES_DESC = ", ".join(f"{c} DESC NULLS FIRST" for c in reports.FEED_TIES)
 
 
+def brand_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand and comment date: comments per sentiment label and the label's share of the day."""
+    return reports.daily_label_counts(scored(spark, data_dir))
+
+
+BRAND_VOLUME_BY_DAY_SQL = f"""
+WITH s AS (SELECT * FROM scored_comments WHERE Entity IS NOT NULL AND Date IS NOT NULL),
+d AS (SELECT Entity, Date, count(*) FILTER (WHERE Predicted_Sentiment IN {LABELS_IN_SQL}) AS total
+      FROM s GROUP BY Entity, Date),
+labels(label) AS (VALUES {LABELS_SQL}),
+n AS (SELECT d.Entity, d.Date, l.label, d.total, count(s.Entity) AS n
+      FROM d CROSS JOIN labels l
+      LEFT JOIN s ON s.Entity = d.Entity AND s.Date = d.Date AND s.Predicted_Sentiment = l.label
+      GROUP BY ALL)
+SELECT Entity, Date, label, CAST(n AS BIGINT) AS n, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN NULL ELSE floor((20000 * n + total) / (2 * total)) / 100.0 END AS share
+FROM n
+"""
+
+
 def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, each stored comment's confidence numbered in arrival order."""
     return reports.confidence_series(scored(spark, data_dir))

@@ -21,12 +21,13 @@ from opinio.schema import DISPLAY_ORDER, STORE_COLUMNS
 
 
 def label_counts(scored: DataFrame, labels: Sequence[str] = DISPLAY_ORDER,
-                 group: str = "Entity") -> DataFrame:
+                 group: str | Sequence[str] = "Entity") -> DataFrame:
     """One row per group value: a count column per label, ``total`` over the labels and ``rows``."""
     label = F.col("Predicted_Sentiment")
     aggs = [F.count_if(label == x).alias(x) for x in labels]
     aggs += [F.count_if(label.isin(*labels)).alias("total"), F.count(F.lit(1)).alias("rows")]
-    return scored.groupBy(group).agg(*aggs)
+    keys = [group] if isinstance(group, str) else list(group)
+    return scored.groupBy(*keys).agg(*aggs)
 
 
 def with_listed_entities(counts: DataFrame, brands: DataFrame | None,
@@ -206,3 +207,17 @@ def confidence_percentiles(scored: DataFrame, job: str = "lr", accuracy: int = 1
             .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                  F.percentile_approx("Confidence_Score", 0.5, accuracy).alias("p50"),
                  F.percentile_approx("Confidence_Score", 0.9, accuracy).alias("p90")))
+
+
+def daily_label_counts(scored: DataFrame, labels: Sequence[str] = DISPLAY_ORDER) -> DataFrame:
+    """Per brand and comment date, the count of each label and its share of the day's known labels.
+
+    Only rows with a brand and a comment date take part (the compact job
+    stores no date).  One grouped aggregation with partial aggregation per
+    (brand, date), so a hot brand does not concentrate in one task.
+    """
+    rows = scored.where(F.col("Entity").isNotNull() & F.col("Date").isNotNull())
+    wide = label_counts(rows, labels, group=["Entity", "Date"])
+    long = wide.unpivot(["Entity", "Date", "total"], list(labels), "label", "n")
+    return long.select("Entity", "Date", "label", F.col("n").cast("bigint"), F.col("total").cast("bigint"),
+                       share_percent(F.col("n"), F.col("total")).alias("share"))

@@ -50,16 +50,17 @@ class TermModel:
                     max_terms: int = VOCAB_SIZE) -> "TermModel":
         """Load ``model_terms(term, idf, weights)`` and ``sentiment_classes``.
 
-        The term table is checked against ``max_terms`` before it leaves
-        the cluster, so the broadcast stays bounded whatever the input.
+        At most ``max_terms + 1`` rows ever leave the cluster: more than
+        ``max_terms`` is an error, so the broadcast stays bounded whatever
+        the input.
         """
-        n_terms = model_terms.count()
-        if n_terms > max_terms:
-            raise ValueError(f"term table has {n_terms} rows, more than the cap {max_terms}")
+        rows = (model_terms.where(F.col("term").isNotNull()).select("term", "idf", "weights")
+                .limit(max_terms + 1).collect())
+        if len(rows) > max_terms:
+            raise ValueError(f"term table has more than the cap of {max_terms} terms")
         class_rows = classes.select("class_index", "label", "intercept").orderBy("class_index").collect()
         if [r["class_index"] for r in class_rows] != list(range(len(class_rows))):
             raise ValueError("class indexes must be 0..k-1")
-        rows = model_terms.where(F.col("term").isNotNull()).select("term", "idf", "weights").collect()
         k = len(class_rows)
         weights = np.zeros((len(rows), k))
         for i, r in enumerate(rows):

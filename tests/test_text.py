@@ -21,7 +21,7 @@ def _one(spark, expr, value):
     ("100%", ""),
     ("café", "caf"),
     ("good,bad", "goodbad"),
-    ("a b　c d", "a b　c d"),
+    ("a\u00a0b\u3000c\u2028d", "a\u00a0b\u3000c\u2028d"),
     ("x\x1cy\x85z", "x\x1cy\x85z"),
     ("emoji 🍔 here", "emoji  here"),
     (None, ""),
@@ -43,7 +43,7 @@ def test_strip_keeps_case_and_is_idempotent(spark):
     ("", [""]),
     ("   ", []),
     ("a\tb\nc", ["a", "b", "c"]),
-    ("a b", ["a b"]),
+    ("a\u00a0b", ["a\u00a0b"]),
     ("A\x0bB\x0cC\rD", ["a", "b", "c", "d"]),
     ("x\x1cy", ["x\x1cy"]),
 ])

@@ -32,3 +32,13 @@ def test_seeded_key_is_repeatable_and_seed_dependent(spark):
     b = [r["k"] for r in df.repartition(3).orderBy("id").select(seeded_key(7, "id").alias("k")).collect()]
     c = [r["k"] for r in df.select(seeded_key(8, "id").alias("k")).collect()]
     assert a == b and a != c
+
+
+def test_a_hot_group_is_numbered_by_several_tasks(spark):
+    rows = [("hot", i, i) for i in range(4000)] + [(f"g{i}", i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, a int, b int")
+    got = number_rows(df, [F.col("a").asc(), F.col("b").asc()], within=["g"], name="pos", num_partitions=8)
+    tasks = got.where("g = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
+    hot = sorted(r["pos"] for r in got.where("g = 'hot'").collect())
+    assert hot == list(range(1, 4001))

@@ -179,6 +179,22 @@ FROM n
 """
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, how many stored comments arrived more than a day after their comment date."""
+    return reports.late_arrivals(scored(spark, data_dir))
+
+
+LATE_ARRIVALS_SQL = """
+WITH s AS (SELECT Entity, CAST(source_timestamp AT TIME ZONE 'UTC' AS DATE) - Date AS lag
+           FROM scored_comments
+           WHERE Entity IS NOT NULL AND Date IS NOT NULL AND source_timestamp IS NOT NULL)
+SELECT Entity, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE lag > 1) AS BIGINT) AS late,
+       floor((20000 * count(*) FILTER (WHERE lag > 1) + count(*)) / (2 * count(*))) / 100.0 AS late_share,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM s GROUP BY Entity
+"""
+
+
 def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, each stored comment's confidence numbered in arrival order."""
     return reports.confidence_series(scored(spark, data_dir))

@@ -221,3 +221,24 @@ def daily_label_counts(scored: DataFrame, labels: Sequence[str] = DISPLAY_ORDER)
     long = wide.unpivot(["Entity", "Date", "total"], list(labels), "label", "n")
     return long.select("Entity", "Date", "label", F.col("n").cast("bigint"), F.col("total").cast("bigint"),
                        share_percent(F.col("n"), F.col("total")).alias("share"))
+
+
+def late_arrivals(scored: DataFrame, max_lag_days: int = 1) -> DataFrame:
+    """Per brand, stored comments that arrived more than ``max_lag_days`` after their comment date.
+
+    The lag is the arrival date (UTC) minus the comment date, in days.  Only
+    rows with a brand, a comment date and an arrival time take part; the
+    compact job stores no date.  Shares use the dashboard's rounding.
+    """
+    rows = scored.where(F.col("Entity").isNotNull() & F.col("Date").isNotNull()
+                        & F.col("source_timestamp").isNotNull())
+    # The UTC arrival date from the epoch, so the session time zone plays no part.
+    day_micros = 86_400_000_000
+    arrival = F.date_from_unix_date(F.floor(F.unix_micros(F.col("source_timestamp")) / day_micros).cast("int"))
+    lag = F.datediff(arrival, F.col("Date"))
+    counts = (rows.withColumn("_lag", lag).groupBy("Entity")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_lag") > max_lag_days).alias("late"),
+                   F.max("_lag").alias("max_lag_days")))
+    return counts.select("Entity", F.col("rows").cast("bigint"), F.col("late").cast("bigint"),
+                         share_percent(F.col("late"), F.col("rows")).alias("late_share"),
+                         F.col("max_lag_days").cast("int"))

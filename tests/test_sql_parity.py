@@ -16,7 +16,7 @@ CASES = [
     (store, "sentiment_profile"), (store, "summary_cards"), (store, "brand_dashboard_report"),
     (store, "confidence_series"), (store, "latest_feed"), (store, "filter_entity"),
     (store, "scorer_agreement"), (store, "scored_scan"),
-    (store, "brand_volume_by_day"),
+    (store, "brand_volume_by_day"), (store, "late_arrivals"),
     (topic, "tokenize"), (topic, "remove_stop_words"), (topic, "term_counts"), (topic, "tfidf"),
     (topic, "top_terms_per_brand"), (topic, "score_svm_ovr"), (topic, "flagship_brand_sentiment"),
     (topic, "project_scored_compact"),

@@ -120,7 +120,12 @@ def write_batches(df: DataFrame, store: str) -> None:
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The whole store with the 14 store columns and their fixed types."""
+    """The whole store with the 14 store columns and their fixed types.
+
+    A store that no batch has been written to yet reads as empty.
+    """
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
     df = spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store)
     return df.select(*STORE_COLUMNS)
 
@@ -193,6 +198,9 @@ def upsert(spark: SparkSession, store: str, updates: DataFrame, buckets: int = U
 
 
 def read_keyed_store(spark: SparkSession, store: str) -> DataFrame:
+    """The keyed store with the 14 store columns; empty before the first upsert."""
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
     return spark.read.schema(KEYED_SCHEMA).option("basePath", store).parquet(store).select(*STORE_COLUMNS)
 
 

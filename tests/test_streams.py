@@ -148,3 +148,13 @@ def test_streams_score_with_trained_pipelines(spark, data_dir):
             "Predicted_Sentiment", "Confidence_Score")
         got = stored.select("source_partition", "source_offset", "Predicted_Sentiment", "Confidence_Score")
         assert canon_rows(got.collect()) == canon_rows(batch.collect())
+
+
+def test_an_empty_topic_leaves_an_empty_store(spark, data_dir):
+    folder = fresh_dir(spark, "test-topic")
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(folder)
+    store, rejects, checkpoint = (fresh_dir(spark, n) for n in ("st", "rj", "ck"))
+    job = scoring.ScoringJob("lr", "lr", _model(spark, data_dir), store, rejects)
+    _run(spark, folder, job, checkpoint)
+    assert store_io.read_store(spark, store).count() == 0
+    assert scoring.read_rejects(spark, rejects).count() == 0

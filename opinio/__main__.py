@@ -36,6 +36,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list the jobs or run one; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m opinio", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)

@@ -74,6 +74,7 @@ def tokenize(text: Column) -> Column:
 
 
 def tokenizer_stage(input_col: str, output_col: str = "words") -> Tokenizer:
+    """MLlib's tokenizer stage, for pipelines that are saved and loaded as a whole."""
     return Tokenizer(inputCol=input_col, outputCol=output_col)
 
 

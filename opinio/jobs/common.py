@@ -12,6 +12,7 @@ LABELS_IN_SQL = "('Positive', 'Negative', 'Neutral', 'Irrelevant')"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the data folder."""
     return read_table(spark, data_dir, name)
 
 

@@ -30,6 +30,7 @@ _STRIP_SQL = ("regexp_replace(coalesce(Content, ''), '[^A-Za-z\\t\\n\\x0b\\x0c\\
 
 
 def rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment export as read by header name, every field a string."""
     return table(spark, data_dir, "comment_rows")
 
 

@@ -25,6 +25,7 @@ _FITTED: dict[tuple, PipelineModel] = {}
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training comments."""
     return table(spark, data_dir, "training_comments")
 
 
@@ -39,6 +40,7 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel
 
 def holdout_predictions(spark: SparkSession, data_dir: str, kind: str,
                         model: PipelineModel | None = None) -> DataFrame:
+    """The usable holdout rows scored by the fitted ``lr`` or ``svm`` model."""
     _, holdout = training.training_split(training_rows(spark, data_dir))
     model = model or fitted_model(spark, data_dir, kind)
     return training.apply_model(model, holdout, kind)

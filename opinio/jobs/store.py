@@ -22,6 +22,7 @@ LOOKUP_BRAND = "BurgerBarn"
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scored comments with the 14 store columns."""
     return store_io.conform(table(spark, data_dir, "scored_comments"))
 
 

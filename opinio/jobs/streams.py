@@ -45,6 +45,7 @@ def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment topic of a data folder as an unbounded stream of records."""
     source, options = table_stream_source(spark, data_dir, TOPIC_TABLE)
     return read_topic_stream(spark, source, options=options)
 
@@ -112,6 +113,7 @@ def shared_store_two_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scored comments of a data folder as a stream."""
     source, options = table_stream_source(spark, data_dir, STORE_TABLE)
     return spark.readStream.schema(STORE_SCHEMA).options(**options).parquet(source)
 

@@ -32,6 +32,7 @@ def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_model(spark: SparkSession, data_dir: str) -> TermModel:
+    """The fixed linear model of the data folder (term table and class table)."""
     return TermModel.from_tables(table(spark, data_dir, "model_terms"),
                                  table(spark, data_dir, "sentiment_classes"))
 

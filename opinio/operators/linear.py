@@ -43,6 +43,7 @@ class TermModel:
 
     @property
     def num_classes(self) -> int:
+        """Number of classes, one margin each."""
         return len(self.intercepts)
 
     @classmethod
@@ -103,6 +104,7 @@ def _margins_udf(spark: SparkSession, model: TermModel):
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def margins(tokens: pa.Array) -> pa.Array:
+        """Intercepts plus the summed weights of each row's known tokens, for one Arrow batch."""
         terms, padded, intercepts = _lookup_tables(key, bc)
         if isinstance(tokens, pa.ChunkedArray):
             tokens = tokens.combine_chunks()

@@ -41,29 +41,35 @@ def drop_index_column(rows: DataFrame) -> DataFrame:
 
 
 def cast_id(rows: DataFrame) -> DataFrame:
+    """Each row's ID as given, parsed as a 64-bit integer, and whether it parsed."""
     parsed = parse_bigint(F.col("ID"))
     return rows.select(EXPORT_INDEX, F.col("ID").alias("ID_text"), parsed.alias("ID"),
                        parsed.isNotNull().alias("valid"))
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
+    """Each row's date under the default (yyyy-MM-dd) and the month-first (M/d/yyyy) format."""
     return rows.select(EXPORT_INDEX, parse_iso_date(F.col("Date")).alias("date_iso"),
                        parse_us_date(F.col("Date")).alias("date_us"))
 
 
 def dates_to_timestamps(rows: DataFrame) -> DataFrame:
+    """Each row's date as midnight of that day, without time zone."""
     return rows.select(EXPORT_INDEX, date_to_timestamp(parse_iso_date(F.col("Date"))).alias("ts"))
 
 
 def parse_likes(rows: DataFrame) -> DataFrame:
+    """Each row's like count as an integer when it is plain digits."""
     return rows.select(EXPORT_INDEX, parse_count(F.col("Comment_Like")).alias("Comment_Like"))
 
 
 def stripped_text(rows: DataFrame) -> DataFrame:
+    """Each row's text with all but ASCII letters and whitespace deleted."""
     return rows.select(EXPORT_INDEX, strip_non_letters(F.col("Content")).alias("stripped"))
 
 
 def cleaned_text(rows: DataFrame) -> DataFrame:
+    """Each row's cleaned text: stripped, then lowercased."""
     return rows.select(EXPORT_INDEX, clean_text(F.col("Content")).alias("cleaned"))
 
 

@@ -10,8 +10,6 @@ to MLlib with ``CountVectorizerModel.from_vocabulary``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
@@ -99,6 +97,7 @@ def fit_text_model(train: DataFrame, kind: str = "lr", vocab_size: int = VOCAB_S
 
 
 def prediction_column(kind: str) -> str:
+    """Name of the predicted-class column of an ``lr`` or ``svm`` pipeline."""
     return "prediction" if kind == "lr" else "svm_prediction"
 
 
@@ -119,13 +118,6 @@ def apply_model(model: PipelineModel, df: DataFrame, kind: str = "lr",
             .withColumn("Confidence_Score", confidence))
 
 
-@dataclass
-class Evaluation:
-    kind: str
-    model: PipelineModel
-    predictions: DataFrame
-
-
 def per_class_metrics(predictions: DataFrame, model_name: str,
                       labels: list[str] = LABELS_BY_INDEX) -> DataFrame:
     """Support, predicted, correct, precision and recall per label, plus 'all'."""

@@ -73,6 +73,7 @@ def compact(rows: DataFrame, out: str) -> None:
 
 
 def batch_path(store: str, job: str, batch_id: int) -> str:
+    """The folder of one micro-batch of one job."""
     return f"{store.rstrip('/')}/job={_check_job(job)}/batch_id={int(batch_id)}"
 
 

@@ -69,6 +69,7 @@ class ScoringJob:
     rejects: str
 
     def score(self, spark: SparkSession, valid: DataFrame) -> DataFrame:
+        """Score decoded valid records and project this job's stored row."""
         return score_rows(spark, valid, self.kind, self.model)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,6 +104,7 @@ def start_scoring(records: DataFrame, job: ScoringJob, checkpoint: str,
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """Every rejected record of every job and batch; empty when nothing was rejected."""
     schema = "partition int, offset bigint, timestamp timestamp, payload string, reason string"
     if not store_io.path_exists(spark, rejects):
         return spark.createDataFrame([], schema)

@@ -36,6 +36,7 @@ def start_summary(scored_stream: DataFrame, out: str, checkpoint: str, job: str
     """Keep ``out`` holding the current summary, rewritten on every trigger."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        """Replace the summary with the counts of this trigger."""
         summary_rows(batch).write.mode("overwrite").parquet(out)
 
     writer = (summary_counts(scored_stream, job).writeStream.outputMode("complete")

@@ -227,8 +227,14 @@ FROM scored_comments WHERE Entity IS NOT NULL
 
 
 def filter_entity(spark: SparkSession, data_dir: str, brand: str = LOOKUP_BRAND) -> DataFrame:
-    """One brand's stored rows, read from its partition of the store."""
-    return store_io.read_brand(spark, load_store(spark, data_dir), brand)
+    """One brand's stored rows, by exact name.
+
+    On a store partitioned by brand, ``sources.store.read_brand`` reads only
+    that brand's folders.  Here the store is a single table, so the equality
+    is pushed into the Parquet scan, which skips row groups by their
+    statistics; nothing is rewritten.
+    """
+    return reports.filter_entity(scored(spark, data_dir), brand)
 
 
 FILTER_ENTITY_SQL = f"""

@@ -72,6 +72,11 @@ class TermModel:
                    intercepts=np.array([float(r["intercept"]) for r in class_rows]),
                    labels=tuple(r["label"] for r in class_rows))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The model as a (term, weights) table with idf folded into the weights."""
+        rows = [(t, [float(x) for x in w]) for t, w in zip(self.terms, self.weights)]
+        return spark.createDataFrame(rows, "term string, weights array<double>")
+
     def margins_column(self, spark: SparkSession, tokens: Column) -> Column:
         """Class margins of each row's token array (NULL tokens give NULL)."""
         app = spark.sparkContext.applicationId
@@ -137,11 +142,21 @@ def softmax_columns(df: DataFrame, margins_col: str, out_col: str) -> DataFrame:
             .drop("_top", "_exps", "_total"))
 
 
+def _with_margins(df: DataFrame, spark: SparkSession, model: TermModel, tokens_col: str,
+                  key: list[str] | None) -> DataFrame:
+    if key:
+        return margins_by_join(df, spark, model, key, tokens_col)
+    return df.withColumn("margins", model.margins_column(spark, F.col(tokens_col)))
+
+
 def score_logistic(df: DataFrame, spark: SparkSession, model: TermModel,
-                   tokens_col: str = "filtered_words") -> DataFrame:
-    """Add margins, softmax probabilities, prediction, label and confidence."""
-    margins = model.margins_column(spark, F.col(tokens_col))
-    scored = softmax_columns(df.withColumn("margins", margins), "margins", "probabilities")
+                   tokens_col: str = "filtered_words", key: list[str] | None = None) -> DataFrame:
+    """Add margins, softmax probabilities, prediction, label and confidence.
+
+    With ``key`` (columns that identify a record) the margins come from
+    JVM operators (``margins_by_join``) instead of the Arrow UDF.
+    """
+    scored = softmax_columns(_with_margins(df, spark, model, tokens_col, key), "margins", "probabilities")
     return (scored
             .withColumn("prediction", argmax(F.col("margins")))
             .withColumn("Predicted_Sentiment", label_of(F.col("prediction"), list(model.labels)))
@@ -150,15 +165,15 @@ def score_logistic(df: DataFrame, spark: SparkSession, model: TermModel,
 
 def score_one_vs_rest(df: DataFrame, spark: SparkSession, model: TermModel,
                       tokens_col: str = "filtered_words",
-                      confidence: str = "constant") -> DataFrame:
+                      confidence: str = "constant", key: list[str] | None = None) -> DataFrame:
     """Add the one-vs-rest margins, the winning class, its label and a confidence.
 
     ``confidence='constant'`` stores 100 for every row, as the deployed job
     does; ``'softmax'`` stores 100 times the softmax score of the winning
-    class, an uncalibrated alternative.
+    class, an uncalibrated alternative.  ``key`` selects the JVM-only
+    margins, as in ``score_logistic``.
     """
-    margins = model.margins_column(spark, F.col(tokens_col))
-    scored = (df.withColumn("margins", margins)
+    scored = (_with_margins(df, spark, model, tokens_col, key)
               .withColumn("prediction", argmax(F.col("margins")))
               .withColumn("Predicted_Sentiment", label_of(F.col("prediction"), list(model.labels))))
     if confidence == "constant":
@@ -169,26 +184,23 @@ def score_one_vs_rest(df: DataFrame, spark: SparkSession, model: TermModel,
     raise ValueError(f"unknown confidence option {confidence!r}")
 
 
-def margins_by_join(df: DataFrame, model_terms: DataFrame, classes: DataFrame, key: list[str],
-                    tokens_col: str = "filtered_words", max_terms: int = VOCAB_SIZE) -> DataFrame:
-    """The same margins computed with JVM operators only: explode, join, group, join back.
+def margins_by_join(df: DataFrame, spark: SparkSession, model: TermModel, key: list[str],
+                    tokens_col: str = "filtered_words") -> DataFrame:
+    """Add ``margins`` computed with JVM operators only: explode, join, group, join back.
 
-    Each token is joined to the term table (broadcast after a size check),
-    contributions are summed per record, and the sums are joined back to
-    the records, which keeps records without a known term (they get the
-    intercepts).  It needs two shuffles of the records where the Arrow
-    form needs none, so it is the choice only where Python workers are
-    not available.  ``key`` must identify a record.
+    Each token is joined to the model's term table (broadcast; the model is
+    capped at the vocabulary size), contributions are summed per record and
+    joined back to the records, which keeps records without a known term
+    (they get the intercepts).  It costs two shuffles of the records where
+    the Arrow form costs none, so it is meant for clusters without Python
+    workers.  ``key`` must identify a record.
     """
-    k = classes.count()
-    intercepts = [r["intercept"] for r in classes.orderBy("class_index").select("intercept").collect()]
-    terms = model_terms.where(F.col("term").isNotNull()).select("term", "idf", "weights")
-    if terms.count() <= max_terms:
-        terms = F.broadcast(terms)
+    k = model.num_classes
+    terms = F.broadcast(model.table(spark))
     tokens = df.select(*key, F.explode(tokens_col).alias("term"))
-    sums = (tokens.join(terms, "term")
-            .groupBy(*key)
-            .agg(*[F.sum(F.col("idf") * F.col("weights")[c]).alias(f"_s{c}") for c in range(k)]))
-    joined = df.join(sums, key, "left")
-    margins = F.array(*[F.lit(float(intercepts[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) for c in range(k)])
-    return joined.withColumn("margins", margins).drop(*[f"_s{c}" for c in range(k)])
+    sums = (tokens.join(terms, "term").groupBy(*key)
+            .agg(*[F.sum(F.col("weights")[c]).alias(f"_s{c}") for c in range(k)]))
+    margins = F.array(*[F.lit(float(model.intercepts[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0))
+                        for c in range(k)])
+    return (df.join(sums, key, "left").withColumn("margins", margins)
+            .drop(*[f"_s{c}" for c in range(k)]))

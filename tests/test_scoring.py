@@ -102,15 +102,21 @@ def test_trained_model_scoring_stays_in_the_jvm(spark, data_dir):
     assert "Exchange" not in plan
 
 
-def test_jvm_margins_equal_the_arrow_margins(spark, data_dir):
-    from opinio.operators.linear import margins_by_join
+def test_jvm_scoring_equals_the_arrow_scoring(spark, data_dir):
     tokens = topic.remove_stop_words(spark, data_dir)
-    arrow = topic.score_svm_ovr(spark, data_dir).select("partition", "offset", "margins")
-    jvm = margins_by_join(tokens, spark.read.parquet(f"{data_dir}/model_terms.parquet"),
-                          spark.read.parquet(f"{data_dir}/sentiment_classes.parquet"), ["partition", "offset"])
-    a = {(r["partition"], r["offset"]): r["margins"] for r in arrow.collect()}
-    j = {(r["partition"], r["offset"]): r["margins"] for r in jvm.select("partition", "offset", "margins").collect()}
-    assert a == j and len(a) == 3472
+    model = topic.fixed_model(spark, data_dir)
+    cols = ["partition", "offset", "margins", "probabilities", "prediction", "Predicted_Sentiment"]
+    arrow = {(r["partition"], r["offset"]): r for r in score_logistic(tokens, spark, model).select(*cols).collect()}
+    jvm = score_logistic(tokens, spark, model, key=["partition", "offset"]).select(*cols)
+    plan = jvm._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
+    rows = jvm.collect()
+    assert len(rows) == len(arrow) == 3472
+    for r in rows:
+        a = arrow[(r["partition"], r["offset"])]
+        assert r["margins"] == a["margins"] and r["prediction"] == a["prediction"]
+        assert r["probabilities"] == pytest.approx(a["probabilities"], rel=1e-12)
+
 
 
 def test_model_is_broadcast_once_per_application(spark, data_dir):

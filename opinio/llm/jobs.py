@@ -41,8 +41,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts of the well-formed kinds and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep=["doc_id"])
     base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(base), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ a threshold; the join finds the connected components of all links.
   must share a shingle among the first of each (the prefix), so only prefixes
   enter the index.
 * **Blocks.**  The index is cut into blocks of hash ranges.  A shingle's list
-  in a block names the sets that hold it.  Equal sets are one entry, so
-  thousands of copies cost no more than one.  Lists are sorted by set size, and
-  each set skips the part of a list whose sizes can't reach the threshold.
+  in a block names the sets that hold it and its position in each.  Equal sets
+  are one entry, so thousands of copies cost no more than one.  Entries whose
+  positions leave too few further shingles for a link skip each other.
 * **Answers from similar sets.**  A long list (a dense group, such as thousands
   of edited copies) isn't compared pair by pair.  All its sets are first
   compared with one leader.  Sets that link to it are in its component, so
@@ -47,7 +47,9 @@ MOST_COMMON = 2_000_000
 # Largest number of text hashes that are broadcast to select texts; more are joined by a shuffle.
 MOST_KEYS = 2_000_000
 
-_ENTRY = np.dtype([("hash", "<u8"), ("set", "<i8"), ("n", "<i4")])
+# Common shingles are told apart by five bytes of their hash: they only set the order, which any choice leaves exact.
+_DROPPED_BITS = np.uint64(24)
+_ENTRY = np.dtype([("hash", "<u8"), ("set", "<i8"), ("n", "<i4"), ("place", "<i4")])
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -83,15 +85,15 @@ def _members(batches, size):
                           pa.binary())], ["row", "key", "n_shingles", "set", "sketch"])
 
 
-def _low_hashes(batches, size, blocks):
-    """The lower half of all shingle hashes, packed by block, to count in how many documents each occurs."""
+def _short_hashes(batches, size, blocks):
+    """The upper five bytes of all shingle hashes, packed by block, to count in how many documents each occurs."""
     for batch in batches:
         for _, hashes, offsets, whole in _sets(batch.column(0), size):
             _, first = np.unique(whole, return_index=True)
             once = np.zeros(len(whole), bool)
             once[first] = True
-            low = np.sort(hashes[np.repeat(once, np.diff(offsets)) & (hashes < np.uint64(1 << 63))])
-            yield from _packed(low, low, blocks)
+            short = hashes[np.repeat(once, np.diff(offsets))] >> _DROPPED_BITS
+            yield from _packed(short, short.view(np.uint8).reshape(-1, 8)[:, :5], blocks)
 
 
 def _packed(keys, rows, blocks):
@@ -116,7 +118,10 @@ def _unpacked(batches, dtype) -> dict[int, np.ndarray]:
 
 
 def _frequent(batches, least):
-    for hashes in _unpacked(batches, np.uint64).values():
+    for rows in _unpacked(batches, np.uint8).values():
+        hashes = np.zeros((len(rows) // 5, 8), np.uint8)
+        hashes[:, :5] = rows.reshape(-1, 5)
+        hashes = hashes.view(np.uint64).reshape(-1)
         values, counts = np.unique(hashes, return_counts=True)
         values, counts = values[counts > least], counts[counts > least]
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
@@ -131,8 +136,8 @@ def _prefixes(batches, size, percent, blocks, common):
             owner = np.repeat(np.arange(len(n)), n)
             late = np.zeros(len(hashes), bool)
             if len(common):
-                near = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                late = common[near] == hashes
+                short = hashes >> _DROPPED_BITS
+                late = common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
             # Sets are sorted by hash; a stable sort moves the common shingles of each behind its others.
             order = np.argsort(owner * 2 + late, kind="stable")
             place = np.arange(len(hashes)) - offsets[owner]
@@ -141,7 +146,8 @@ def _prefixes(batches, size, percent, blocks, common):
             length[first] = (n - (-(-percent * n // 100)) + 1)[first]
             keep = place < np.where(n > 0, length, 0)[owner]
             rows = np.empty(int(keep.sum()), _ENTRY)
-            rows["hash"], rows["set"], rows["n"] = hashes[order][keep], whole[owner[keep]], n[owner[keep]]
+            rows["hash"], rows["set"] = hashes[order][keep], whole[owner[keep]]
+            rows["n"], rows["place"] = n[owner[keep]], place[keep]
             yield from _packed(rows["hash"], rows, blocks)
 
 
@@ -161,19 +167,20 @@ def _lists(batches, percent, long_list):
             a = np.flatnonzero(short & (left > step))
             if not len(a):
                 break
-            # Sizes ascend within a list: 100 * smaller >= percent * larger, or the pair is skipped.
-            a = a[100 * rows["n"][a].astype(np.int64) >= percent * rows["n"][a + step].astype(np.int64)]
+            # At the first shingle that a linking pair shares, enough shingles are left in both sets.
+            n, rest = rows["n"].astype(np.int64), rows["n"].astype(np.int64) - rows["place"]
+            a = a[np.minimum(rest[a], rest[a + step]) >= _least_overlap(n[a], n[a + step], percent)]
             pair = np.stack([rows["set"][a], rows["set"][a + step]], 1)
             found.append(np.unique(np.sort(pair, 1), axis=0))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         yield _batch(None, pairs[:, 0], pairs[:, 1], np.zeros(len(pairs), np.int32))
         long = rows[~short]
-        yield _batch(long["hash"].view(np.int64), long["set"], None, long["n"])
+        yield _batch(long["hash"].copy().view(np.int64), long["set"], long["place"], long["n"])
 
 
 def _batch(lists, a, b, n):
     def column(x):
-        return pa.array(x, pa.int64()) if x is not None else pa.nulls(len(n), pa.int64())
+        return pa.array(x.astype(np.int64)) if x is not None else pa.nulls(len(n), pa.int64())
     return pa.RecordBatch.from_arrays([column(lists), column(a), column(b), pa.array(n, pa.int32())],
                                       ["list", "a", "b", "n"])
 
@@ -251,8 +258,8 @@ class _Verifier:
 def _long_list_links(entries: DataFrame, links: DataFrame, verifier: _Verifier) -> DataFrame:
     """All links that connect further components within long lists."""
     percent = verifier.percent
-    # All sets of a list against one leader: its member with the least hash, which lists of one group share.
-    leaders = entries.groupBy("list").agg(F.min("set").alias("leader"))
+    # All sets of a list against one leader: the member with the fewest rare shingles, such as the original of edited copies.
+    leaders = entries.groupBy("list").agg(F.min(F.struct("place", "set"))["set"].alias("leader"))
     led = entries.join(leaders, "list")
     stars = led.where("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")).distinct()
     distance = verifier.overlaps(stars, filtered=False).checkpoint()
@@ -263,7 +270,7 @@ def _long_list_links(entries: DataFrame, links: DataFrame, verifier: _Verifier)
                                        (1000 - 1000 * F.col("shared") / F.col("total")).alias("far")),
                        ["leader", "set"], "left")
               .join(roots.withColumnRenamed("node", "set"), "set", "left")
-              .select("list", "set", "n", F.coalesce("far", F.lit(0.0)).alias("far"),
+              .select("list", "set", "n", "place", F.coalesce("far", F.lit(0.0)).alias("far"),
                       F.coalesce("root", "set").alias("root")).checkpoint())
     # Lists whose sets are all in one component are done. In the others, the largest component isn't compared with itself.
     open_lists = placed.groupBy("list").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi")
@@ -271,10 +278,11 @@ def _long_list_links(entries: DataFrame, links: DataFrame, verifier: _Verifier)
     sizes = placed.groupBy("list", "root").count()
     largest = sizes.groupBy("list").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     placed = placed.join(largest, "list")
-    few = placed.where("root != largest").select("list", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "far", "root")])
+    few = placed.where("root != largest").select("list", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "place", "far", "root")])
     pairs = placed.join(few, "list").where(
         (F.col("root") != F.col("root_b")) & (F.abs(F.col("far") - F.col("far_b")) <= 1000 - 10 * percent + 1)
-        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
+        & ((100 + percent) * F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+           >= percent * (F.col("n") + F.col("n_b"))))
     pairs = pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
     return links.union(verifier.links(pairs))
 
@@ -298,7 +306,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         partial(_members, size=shingle_words),
         "row long, key long, n_shingles long, set long, sketch binary").checkpoint()
     plain = texts.select("text")
-    counted = (plain.mapInArrow(partial(_low_hashes, size=shingle_words, blocks=blocks), "block int, rows binary")
+    counted = (plain.mapInArrow(partial(_short_hashes, size=shingle_words, blocks=blocks), "block int, rows binary")
                .repartition(blocks, "block").mapInArrow(partial(_frequent, least=COMMON), "hash long, n long"))
     common = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toPandas()["hash"].to_numpy()
     common = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
@@ -309,7 +317,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
              .checkpoint())
     verifier = _Verifier(texts, members, shingle_words, percent)
     links = verifier.links(found.where("list is null").select("a", "b").distinct()).checkpoint()
-    entries = found.where("list is not null").select("list", F.col("a").alias("set"), "n")
+    entries = found.where("list is not null").select("list", F.col("a").alias("set"), "n", F.col("b").alias("place"))
     if not entries.isEmpty():
         links = _long_list_links(entries, links, verifier)
     roots = connected_components(links)

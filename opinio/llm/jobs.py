@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from opinio.llm.decontamination import benchmark_matches, matched_words
 from opinio.llm.hilbert_shards import curve_shards
+from opinio.llm.hidden_markov import score_texts
 from opinio.llm.jaccard_join import near_duplicate_classes
 from opinio.llm.language_id import identify_language, learn_from
 from opinio.llm.personal_data import KINDS, find_personal_data
 from opinio.llm.piece_transducer import encode_pieces
+from opinio.llm.url_filter import filter_urls
 from opinio.sources.tables import read_table
 
 SHARDS = 40
+# Action, host and start of the path.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
 def fold(key: str, folds: int) -> Column:
@@ -80,3 +85,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = learn_from(docs, ~held_out)
     found = identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), models)
     return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules and by the words of its host and path."""
+    return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under models of six sevenths of them."""
+    return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2)

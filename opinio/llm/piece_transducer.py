@@ -34,7 +34,7 @@ from opinio.llm.words import Words, byte_class, split_words, text_blocks, text_c
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Solved parts that each task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 _NO_MERGE = 1 << 60
 
@@ -123,7 +123,7 @@ class PieceTransducer:
                 else:
                     known = True
                     break
-            if len(self._side_by_side) > 4 * REMEMBERED:
+            if len(self._side_by_side) > REMEMBERED:
                 self._side_by_side.clear()
             self._side_by_side[a, b] = known
         return known

@@ -17,8 +17,11 @@ from opinio.functions.text import clean_text
 from opinio.schema import CLEANED, MESSAGE_TEXT_SCHEMA
 
 REJECT_REASONS = ["empty_record", "not_json", "missing_id", "missing_cleaned_content"]
-MESSAGE_PARSE_SCHEMA = T.StructType(
-    MESSAGE_TEXT_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+# A payload is parsed as the first of two elements.  Only one whole JSON object leaves the second intact.
+_END_FIELD = "_end"
+MESSAGE_PARSE_SCHEMA = T.ArrayType(T.StructType(
+    MESSAGE_TEXT_SCHEMA.fields + [T.StructField(_END_FIELD, T.StringType(), True)]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -34,9 +37,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     valid record).  Works on batch and streaming DataFrames alike.
     """
     payload = payload_text(F.col("value"))
-    # PERMISSIVE parsing keeps text that is not one JSON object in
-    # _corrupt_record, so validity needs no second parse.
-    data = F.from_json(payload, MESSAGE_PARSE_SCHEMA)
+    data = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END_FIELD}":"1"}}]')), MESSAGE_PARSE_SCHEMA, _STRICT)
     # The one-element inline makes each record's JSON parse once: predicates
     # on the decoded fields cannot be pushed below a generator, whereas a
     # plain projection would let the optimizer copy the parse into each one.
@@ -44,10 +45,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp",
         F.inline(F.array(F.struct(payload.alias("payload"), data.alias("_data")))),
     )
-    d = F.col("_data")
+    d = F.get("_data", F.lit(0))
+    is_object = (F.size("_data") == 2) & d.isNotNull() & F.get("_data", F.lit(1))[_END_FIELD].eqNullSafe("1")
     fields = decoded.select(
         "partition", "offset", "timestamp", "payload",
-        (d.isNotNull() & d["_corrupt_record"].isNull()).alias("_is_object"),
+        F.coalesce(is_object, F.lit(False)).alias("_is_object"),
         parse_bigint(d["ID"]).alias("ID"),
         d["Entity"].alias("Entity"),
         d["Content"].alias("Content"),

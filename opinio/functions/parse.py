@@ -11,28 +11,30 @@ from pyspark.sql import functions as F
 
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 US_DATE_FORMAT = "M/d/yyyy"
+# Every Unicode white-space character.
+_SPACE = r"[\t-\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]*+"
 
 
 def parse_bigint(text: Column) -> Column:
     """Optional sign and ASCII digits within the bigint range, surrounding whitespace ignored."""
-    digits = F.regexp_extract(text, r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*$", 1)
+    digits = F.regexp_extract(text, rf"\A{_SPACE}([+-]?[0-9]+){_SPACE}\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def parse_count(text: Column) -> Column:
     """One or more ASCII digits within the int range; '1.3K', '' or ' 12' give NULL."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """Exactly yyyy-MM-dd naming a real day, else NULL."""
-    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, ISO_DATE_FORMAT))
 
 
 def parse_us_date(text: Column) -> Column:
     """M/d/yyyy (one or two digit month and day, four digit year) naming a real day, else NULL."""
-    return F.when(text.rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    return F.when(text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"),
                   F.try_to_date(text, US_DATE_FORMAT))
 
 

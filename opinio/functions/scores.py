@@ -42,7 +42,8 @@ def share_percent(n: Column, total: Column) -> Column:
     """
     num = n.cast("bigint") * 20000 + total.cast("bigint")
     den = total.cast("bigint") * 2
-    return F.when(total > 0, F.floor(num / den) / 100.0).cast("double")
+    # Both are positive, so taking off the remainder first makes the division exact.
+    return F.when(total > 0, (num - num % F.when(total > 0, den)) / den / 100.0).cast("double")
 
 
 def summary_card(n: Column, share: Column) -> Column:

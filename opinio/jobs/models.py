@@ -4,7 +4,7 @@ Training rows come from ``training_comments``: label 0 Neutral,
 1 Positive, 2 Negative, 3 Irrelevant (exact match), rows without label or
 text are unusable, and ``sample_id % 5 = 0`` is held out.  A fitted model
 is kept for the lifetime of the session, so jobs that need the same model
-fit it once.
+from the same rows fit it once.
 """
 
 from __future__ import annotations
@@ -30,10 +30,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
-    """The ``lr`` or ``svm`` pipeline fitted on the usable non-holdout rows (once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir, kind)
+    """The ``lr`` or ``svm`` pipeline fitted on the usable non-holdout rows (once per session and content)."""
+    rows = training_rows(spark, data_dir)
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, *content, kind)
     if key not in _FITTED:
-        train, _ = training.training_split(training_rows(spark, data_dir))
+        train, _ = training.training_split(rows)
         _FITTED[key] = training.fit_text_model(train, kind)
     return _FITTED[key]
 
@@ -112,17 +114,17 @@ def _prediction_rows(predictions: DataFrame) -> DataFrame:
                               "Predicted_Sentiment", "Confidence_Score")
 
 
-def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the logistic text model; its predictions on the holdout rows."""
+def train_logistic_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the logistic text model and save it to ``path``, for scoring jobs; its predictions on the holdout rows."""
     model = fitted_model(spark, data_dir, "lr")
-    model.write().save(fresh_dir(spark, "model-lr"))
+    model.write().save(path or fresh_dir(spark, "model-lr"))
     return _prediction_rows(holdout_predictions(spark, data_dir, "lr", model))
 
 
-def train_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the one-vs-rest SVM text model; its predictions on the holdout rows."""
+def train_svm_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit the one-vs-rest SVM text model and save it to ``path``; its predictions on the holdout rows."""
     model = fitted_model(spark, data_dir, "svm")
-    model.write().save(fresh_dir(spark, "model-svm"))
+    model.write().save(path or fresh_dir(spark, "model-svm"))
     return _prediction_rows(holdout_predictions(spark, data_dir, "svm", model))
 
 
@@ -138,7 +140,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_model(spark, data_dir, "lr")
     path = fresh_dir(spark, "model-roundtrip")
     model.write().save(path)
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
     _, holdout = training.training_split(training_rows(spark, data_dir))
     first = training.apply_model(model, holdout, "lr").select(
         "sample_id", CLEANED, "label", F.col("prediction_index").alias("prediction_saved"),

@@ -282,7 +282,7 @@ def confidence_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def dedupe_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store rewritten without replayed inserts: one row per job and source record."""
-    return store_io.dedupe_store(spark, load_store(spark, data_dir))
+    return store_io.dedupe_store(spark, load_store(spark, data_dir), fresh_dir(spark, "deduped-store"))
 
 
 def upsert_scored_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ from opinio.streaming import scoring, summary
 
 TOPIC_TABLE = "comment_messages"
 STORE_TABLE = "scored_comments"
-# Longest time a run-to-completion stream may take, in seconds.
-STREAM_TIMEOUT = 1800
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -50,11 +48,9 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_stream(spark, source, options=options)
 
 
-def await_done(query, timeout: int = STREAM_TIMEOUT) -> None:
-    """Wait for a run-to-completion query; fail if it does not finish or failed."""
-    if not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish within {timeout} s")
+def await_done(query) -> None:
+    """Wait until a run-to-completion query has finished, however long it takes; fail if it failed."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 

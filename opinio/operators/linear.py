@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from opinio.functions.scores import argmax, label_of, softmax, top_percent
 from opinio.schema import LABELS_BY_INDEX, VOCAB_SIZE
+from opinio.session import work_root
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +38,8 @@ class TermModel:
     weights: np.ndarray          # (terms, classes), already multiplied by idf
     intercepts: np.ndarray       # (classes,)
     labels: tuple[str, ...] = tuple(LABELS_BY_INDEX)
+    # (term, weights) rows of a model that is too large to collect; ``terms`` is empty then.
+    large: DataFrame | None = None
     # The scoring UDF per Spark application: the model is broadcast once,
     # not once per query or micro-batch.
     _udfs: dict = field(default_factory=dict, repr=False, compare=False)
@@ -51,14 +54,16 @@ class TermModel:
                     max_terms: int = VOCAB_SIZE) -> "TermModel":
         """Load ``model_terms(term, idf, weights)`` and ``sentiment_classes``.
 
-        At most ``max_terms + 1`` rows ever leave the cluster: more than
-        ``max_terms`` is an error, so the broadcast stays bounded whatever
-        the input.
+        At most ``max_terms + 1`` rows ever leave the cluster.  A larger
+        table stays there, and scoring joins it.
         """
         rows = (model_terms.where(F.col("term").isNotNull()).select("term", "idf", "weights")
                 .limit(max_terms + 1).collect())
+        large = None
         if len(rows) > max_terms:
-            raise ValueError(f"term table has more than the cap of {max_terms} terms")
+            rows = []
+            large = model_terms.where(F.col("term").isNotNull()).select("term", F.transform(
+                "weights", lambda w: w * F.col("idf")).alias("weights"))
         class_rows = classes.select("class_index", "label", "intercept").orderBy("class_index").collect()
         if [r["class_index"] for r in class_rows] != list(range(len(class_rows))):
             raise ValueError("class indexes must be 0..k-1")
@@ -70,10 +75,12 @@ class TermModel:
             weights[i] = np.asarray(r["weights"], dtype=float) * float(r["idf"])
         return cls(terms=tuple(r["term"] for r in rows), weights=weights,
                    intercepts=np.array([float(r["intercept"]) for r in class_rows]),
-                   labels=tuple(r["label"] for r in class_rows))
+                   labels=tuple(r["label"] for r in class_rows), large=large)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The model as a (term, weights) table with idf folded into the weights."""
+        if self.large is not None:
+            return self.large
         rows = [(t, [float(x) for x in w]) for t, w in zip(self.terms, self.weights)]
         return spark.createDataFrame(rows, "term string, weights array<double>")
 
@@ -146,6 +153,10 @@ def _with_margins(df: DataFrame, spark: SparkSession, model: TermModel, tokens_c
                   key: list[str] | None) -> DataFrame:
     if key:
         return margins_by_join(df, spark, model, key, tokens_col)
+    if model.large is not None:
+        work_root(spark)
+        numbered = df.withColumn("_record", F.monotonically_increasing_id()).checkpoint()
+        return margins_by_join(numbered, spark, model, ["_record"], tokens_col).drop("_record")
     return df.withColumn("margins", model.margins_column(spark, F.col(tokens_col)))
 
 
@@ -188,19 +199,21 @@ def margins_by_join(df: DataFrame, spark: SparkSession, model: TermModel, key: l
                     tokens_col: str = "filtered_words") -> DataFrame:
     """Add ``margins`` computed with JVM operators only: explode, join, group, join back.
 
-    Each token is joined to the model's term table (broadcast; the model is
-    capped at the vocabulary size), contributions are summed per record and
+    Each token is joined to the model's term table (broadcast unless it was
+    too large to collect), contributions are summed per record and
     joined back to the records, which keeps records without a known term
     (they get the intercepts).  It costs two shuffles of the records where
     the Arrow form costs none, so it is meant for clusters without Python
     workers.  ``key`` must identify a record.
     """
     k = model.num_classes
-    terms = F.broadcast(model.table(spark))
+    terms = model.table(spark)
+    if model.large is None:
+        terms = F.broadcast(terms)
     tokens = df.select(*key, F.explode(tokens_col).alias("term"))
     sums = (tokens.join(terms, "term").groupBy(*key)
             .agg(*[F.sum(F.col("weights")[c]).alias(f"_s{c}") for c in range(k)]))
-    margins = F.array(*[F.lit(float(model.intercepts[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0))
-                        for c in range(k)])
+    margins = F.when(F.col(tokens_col).isNotNull(), F.array(*[
+        F.lit(float(model.intercepts[c])) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0)) for c in range(k)]))
     return (df.join(sums, key, "left").withColumn("margins", margins)
             .drop(*[f"_s{c}" for c in range(k)]))

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinio.session import work_root
+
 # Largest block table that is broadcast; larger ones are joined by shuffle.
 BLOCK_BROADCAST_ROWS = 1_000_000
 
@@ -35,8 +37,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], within: Sequence[str] =
     group_cols = [F.col(c) for c in within]
     keys = [*[c.asc_nulls_last() for c in group_cols], *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Both uses below must see the same partitions.  A second sort would sample
+    # other range bounds, so the sorted rows are written once.
+    work_root(spark)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id()))
+              .withColumn("_rid", F.monotonically_increasing_id()).checkpoint())
     blocks = (tagged.groupBy("_pid", *within)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
     before = Window.partitionBy(*within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

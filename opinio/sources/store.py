@@ -22,12 +22,26 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinio.schema import STORE_COLUMNS, STORE_PARTITIONS, STORE_SCHEMA
 
+# Folder of the empty brand name, which Spark would read back as null.  A brand of such signs only gets one more.
+_EMPTY = "\u2205"
+
+
+def folder_of(brand: Column) -> Column:
+    """The partition value of a brand; different brands, null and the empty name have different ones."""
+    return F.when(brand.rlike(rf"\A{_EMPTY}*\z"), F.concat(F.lit(_EMPTY), brand)).otherwise(brand)
+
+
+def brand_of(folder: Column) -> Column:
+    """The brand of a partition value."""
+    return F.when(folder.rlike(rf"\A{_EMPTY}+\z"), F.substring(folder, F.lit(2), F.length(folder))).otherwise(folder)
+
+
 _JOB_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
 
 # Number of key buckets of the keyed (upsert) store.
@@ -69,7 +83,7 @@ def compact(rows: DataFrame, out: str) -> None:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = conform(rows).repartitionByRange(tasks, "Entity", "source_partition", "source_offset")
-    data.write.mode("error").partitionBy(*SERVING_PARTITIONS).parquet(out)
+    data.withColumn("Entity", folder_of(F.col("Entity"))).write.mode("error").partitionBy(*SERVING_PARTITIONS).parquet(out)
 
 
 def batch_path(store: str, job: str, batch_id: int) -> str:
@@ -96,15 +110,16 @@ def write_batch(df: DataFrame, store: str, job: str, batch_id: int, rows: int |
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = F.pmod(F.xxhash64("source_partition", "source_offset", "ID"), F.lit(buckets))
         data = data.repartition(tasks, F.col("Entity"), salt)
+    data = data.withColumn("Entity", folder_of(F.col("Entity")))
     data.write.mode("overwrite").partitionBy("Entity").parquet(batch_path(store, job, batch_id))
 
 
 def write_batches(df: DataFrame, store: str) -> None:
     """Write many (job, batch_id) groups in one job.
 
-    Dynamic partition overwrite replaces exactly the (job, batch, brand)
-    folders present in ``df``, so writing the same batches again is
-    harmless and other batches are untouched.  A new store is written
+    Each batch replaces any earlier write of it.  Dynamic partition
+    overwrite does so for all batches at once, but only for the brands that
+    a batch has; batches that had further brands before are written one by one.  A new store is written
     directly, without the staging and renaming that overwriting needs.
     Rows are clustered by batch first, so each folder gets one file; the
     task count is pinned so that adaptive execution does not merge many
@@ -112,10 +127,15 @@ def write_batches(df: DataFrame, store: str) -> None:
     """
     spark = df.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = conform(df).repartition(tasks, "job", "batch_id")
+    rows = conform(df).withColumn("Entity", folder_of(F.col("Entity"))).repartition(tasks, "job", "batch_id")
     if not path_exists(df.sparkSession, store):
         rows.write.mode("error").partitionBy(*STORE_PARTITIONS).parquet(store)
         return
+    folders = spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store).select(*STORE_PARTITIONS).distinct()
+    new = rows.select(*STORE_PARTITIONS).distinct()
+    left = folders.join(new.select("job", "batch_id").distinct(), ["job", "batch_id"], "left_semi").exceptAll(new)
+    for job, batch_id in left.select("job", "batch_id").distinct().collect():
+        write_batch(df.where((F.col("job") == job) & (F.col("batch_id") == batch_id)), store, job, batch_id)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*STORE_PARTITIONS).parquet(store))
 
@@ -128,12 +148,16 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     if not path_exists(spark, store):
         return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
     df = spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store)
-    return df.select(*STORE_COLUMNS)
+    return df.select(*STORE_COLUMNS).withColumn("Entity", brand_of(F.col("Entity")))
 
 
 def read_brand(spark: SparkSession, store: str, brand: str) -> DataFrame:
     """One brand's rows; the filter prunes to that brand's partition folders."""
-    return read_store(spark, store).where(F.col("Entity") == F.lit(brand))
+    if not path_exists(spark, store):
+        return read_store(spark, store)
+    df = spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store)
+    folder = _EMPTY + brand if not brand.strip(_EMPTY) else brand
+    return df.where(F.col("Entity") == F.lit(folder)).select(*STORE_COLUMNS).withColumn("Entity", F.lit(brand))
 
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
@@ -152,17 +176,14 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
     return kept.unionByName(loose)
 
 
-def dedupe_store(spark: SparkSession, store: str,
-                 partition_by: list[str] = SERVING_PARTITIONS) -> DataFrame:
-    """Rewrite a store without replayed inserts, in place, and return it.
+def dedupe_store(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Write a store without replayed inserts to a new path ``out``, in the serving layout, and return it.
 
-    The cleaned rows are checkpointed to the shared checkpoint folder
-    first, which cuts the lineage to the old files, and then written over
-    the store with the same partition columns (``partition_by``).
+    The old store stays as it is, so readers can be pointed to the new one
+    when it is complete, and a crash loses nothing.
     """
-    cleaned = dedupe_rows(read_store(spark, store)).checkpoint(eager=True)
-    cleaned.write.mode("overwrite").partitionBy(*partition_by).parquet(store)
-    return read_store(spark, store)
+    compact(dedupe_rows(read_store(spark, store)), out)
+    return read_store(spark, out)
 
 
 def _bucket(col_partition, col_offset, buckets: int):
@@ -218,7 +239,7 @@ def export_json(rows: DataFrame, out: str) -> None:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = conform(rows).repartitionByRange(tasks, "Entity", "source_partition", "source_offset")
-    (to_json_lines(clustered).select(F.col("Entity").alias("brand"), F.col("json").alias("value"))
+    (to_json_lines(clustered).select(folder_of(F.col("Entity")).alias("brand"), F.col("json").alias("value"))
      .write.mode("error").partitionBy("brand").text(out))
 
 

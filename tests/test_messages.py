@@ -64,3 +64,13 @@ def test_build_message_rejects_bad_ids_and_fills_empty(spark):
     assert out[42]["Cleaned Content"] == "hi there" and out[42]["ID_Comment"] == ""
     assert out[5] == {"ID": 5, "Entity": "", "Content": "", "Cleaned Content": "", "ID_Comment": "",
                       "ID_User": "", "Comment_Like": "", "Date": ""}
+
+
+def test_only_one_whole_object_is_valid(spark):
+    good = json.dumps(GOOD)
+    bad = [good + " trailing", good + good, good + "," + good, good.replace('"', "'"), f"[{good}]", "7", "", "null",
+           good.replace('"12"', "NaN"), good[:-1]]
+    fine = [" " + good + "\n", json.dumps({**GOOD, "ID": "\u00a07\u2003"}), json.dumps({**GOOD, "Comment_Like": "12\n"})]
+    rows = decode_messages(records(spark, bad + fine)).orderBy("offset").collect()
+    assert [r.reason for r in rows] == ["not_json"] * len(bad) + [None] * len(fine)
+    assert [(r.ID, r.Comment_Like) for r in rows[-3:]] == [(7, 12), (7, 12), (7, None)]

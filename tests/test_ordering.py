@@ -19,6 +19,12 @@ def test_numbering_matches_row_number_with_a_hot_group(spark):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_numbers_hold_with_columns_that_are_no_keys(spark):
+    df = spark.range(0, 100_000, 1, 6).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    got = number_rows(df, [F.col("k")], name="r", num_partitions=8).collect()
+    assert [r.r for r in sorted(got, key=lambda r: r.k)] == list(range(1, 100_001))
+
+
 def test_global_numbering_is_a_permutation(spark):
     df = spark.range(0, 1000).withColumn("k", seeded_key(7, "id"))
     got = number_rows(df, [F.col("k"), F.col("id")], name="r", num_partitions=5)

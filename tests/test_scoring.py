@@ -55,10 +55,16 @@ def test_unknown_terms_get_the_intercepts(spark, data_dir):
     assert rows[2]["margins"] is None
 
 
-def test_term_cap_is_checked_before_broadcast(spark, data_dir):
-    with pytest.raises(ValueError):
-        TermModel.from_tables(spark.read.parquet(f"{data_dir}/model_terms.parquet"),
-                              spark.read.parquet(f"{data_dir}/sentiment_classes.parquet"), max_terms=10)
+def test_a_model_too_large_to_collect_scores_the_same(spark, data_dir):
+    tables = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("model_terms", "sentiment_classes")]
+    terms = [r.term for r in tables[0].where("term is not null").limit(30).collect()]
+    rows = [(i, None if i == 5 else [terms[(i * k) % 30] for k in range(i)]) for i in range(20)]
+    df = spark.createDataFrame(rows, "n int, filtered_words array<string>")
+    scored = [{r.n: r.margins for r in score_logistic(df, spark, TermModel.from_tables(*tables, **limit)).collect()}
+              for limit in ({}, {"max_terms": 10})]
+    assert scored[0].keys() == scored[1].keys()
+    for n, margins in scored[0].items():
+        assert scored[1][n] == (margins if margins is None else pytest.approx(margins))
 
 
 def test_one_vs_rest_confidence_options(spark, data_dir):

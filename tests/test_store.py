@@ -55,11 +55,23 @@ def test_dedupe_keeps_earliest_batch_per_record(spark):
         [("lr", 1, "Negative"), ("svm", 2, "Neutral")]
 
 
-def test_dedupe_store_rewrites_in_place(spark):
+def test_a_rewritten_batch_keeps_no_older_brand(spark):
+    store = fresh_dir(spark, "test-store")
+    store_io.write_batches(_rows(spark, [("lr", 0, 0, i, brand, "Positive") for i, brand in enumerate(["A", "", None, "∅"])]
+                                 + [("lr", 1, 0, 9, "A", "Positive")]), store)
+    assert {r.source_offset: r.Entity for r in store_io.read_store(spark, store).where("batch_id = 0").collect()} == {
+        0: "A", 1: "", 2: None, 3: "∅"}
+    assert [r.source_offset for r in store_io.read_brand(spark, store, "").collect()] == [1]
+    store_io.write_batches(_rows(spark, [("lr", 0, 0, 7, "", "Neutral")]), store)
+    assert sorted(r.source_offset for r in store_io.read_store(spark, store).collect()) == [7, 9]
+
+
+def test_dedupe_store_leaves_the_old_store(spark):
     store = fresh_dir(spark, "test-store")
     rows = _rows(spark, [("lr", 3, 0, 1, "A", "Positive"), ("lr", 1, 0, 1, "A", "Negative")])
     store_io.compact(rows, store)
-    assert store_io.dedupe_store(spark, store).count() == 1
+    assert store_io.dedupe_store(spark, store, fresh_dir(spark, "test-deduped")).count() == 1
+    assert store_io.read_store(spark, store).count() == 2
 
 
 def test_upsert_keeps_latest_and_is_idempotent(spark):

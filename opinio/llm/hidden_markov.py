@@ -27,7 +27,7 @@ from opinio.session import work_root
 STATES = 6
 # Words with a symbol of their own, and words whose counts are looked up in the tasks (16 bytes each).
 SYMBOLS = 4000
-LOOKED_UP = 1_000_000
+LOOKED_UP = 300_000
 ROUNDS = 4
 # Training cuts texts into segments of so many tokens; scoring doesn't.
 SEGMENT = 64
@@ -197,7 +197,7 @@ def train(encoded: DataFrame, counts: np.ndarray, states: int = STATES, rounds:
         shared = encoded.sparkSession.sparkContext.broadcast(model)
         sums = (encoded.select("symbols").mapInArrow(partial(_expected, model=shared), ", ".join(
             ["symbol long", *(f"{c} double" for c in columns)])).groupBy("symbol")
-            .agg(*[F.sum(c).alias(c) for c in columns]).toPandas().set_index("symbol"))
+            .agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas().set_index("symbol"))
         if sums.empty:
             break
         # A little of each symbol stays possible in every state.
@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = training.count()
     total, distinct = words + texts, distinct + (texts > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(looked_up).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").limit(looked_up).toArrow().to_pandas()
     hashes = np.append(top["word"].to_numpy(np.int64).view(np.uint64), _END)
     number = np.append(top["n"].to_numpy(np.int64), texts)
     # Symbol 1 is the end of a text; the most frequent words follow.

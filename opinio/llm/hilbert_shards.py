@@ -19,6 +19,8 @@ from opinio.session import work_root
 # Grid cells in each dimension are 2 ** BITS.
 BITS = 4
 ACCURACY = 1000
+# The grid has at most two to this power cells, which are broadcast.
+MOST_BITS = 16
 
 
 def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
@@ -46,14 +48,22 @@ def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
     turned = F.aggregate(F.aggregate(turns, point, turn) if bits > 1 else point, none, lambda done, v: F.struct(
         F.concat(done["gray"], F.array(done["last"].bitwiseXOR(v))).alias("gray"),
         done["last"].bitwiseXOR(v).alias("last")))
-    # The last coordinate's bits give the reflection of all coordinates; then bits are interleaved, highest first.
+    # A column bound to a lambda's variable is worked out once, however often the lambda uses it.
+    return F.get(F.transform(F.array(turned), lambda t: _interleaved(t, n, bits)), F.lit(0))
+
+
+def _interleaved(turned: Column, n: int, bits: int) -> Column:
+    """The bits of all coordinates, highest first, after the reflection that the last coordinate gives."""
+    one = F.lit(1).cast("long")
     high = F.array(*[F.lit(1 << b).cast("long") for b in range(bits - 1, -1, -1)])
     flip = F.aggregate(high, F.lit(0).cast("long"), lambda t, bit: F.when(
         turned["last"].bitwiseAND(bit) != 0, t.bitwiseXOR(bit - one)).otherwise(t))
     places = F.array(*[F.struct(F.lit(1 << b).cast("long").alias("bit"), F.lit(i).alias("axis"))
                        for b in range(bits - 1, -1, -1) for i in range(n)])
-    return F.aggregate(places, F.lit(0).cast("long"), lambda out, p: out * 2 + F.when(
-        F.get(turned["gray"], p["axis"]).bitwiseXOR(flip).bitwiseAND(p["bit"]) != 0, one).otherwise(F.lit(0).cast("long")))
+    return F.get(F.transform(F.array(flip), lambda f: F.aggregate(
+        places, F.lit(0).cast("long"), lambda out, p: out * 2 + F.when(
+            F.get(turned["gray"], p["axis"]).bitwiseXOR(f).bitwiseAND(p["bit"]) != 0, one)
+        .otherwise(F.lit(0).cast("long")))), F.lit(0))
 
 
 def order_number(column: Column, kind: str) -> Column:
@@ -75,7 +85,14 @@ def hilbert_order(df: DataFrame, columns: Sequence[str], bits: int = BITS, name:
     # A value's range is the number of different cuts below it.
     cells = [sum(((F.coalesce(x > F.lit(cut), F.lit(False))).cast("int") for cut in sorted(set(cuts[i] or []))), F.lit(0))
              for i, x in enumerate(numbers)]
-    return df.withColumn(name, hilbert_index(cells, bits))
+    # The curve is worked out once for each cell of the grid, of which there are a fixed number.
+    size = bits * len(columns)
+    if size > MOST_BITS:
+        raise ValueError(f"dimensions times bits must be at most {MOST_BITS}")
+    grid = df.sparkSession.range(1 << size).select(F.col("id").alias("_cell"), hilbert_index(
+        [F.shiftright("id", bits * i).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(len(columns))], bits).alias(name))
+    cell = sum((F.shiftleft(c.cast("long"), bits * i) for i, c in enumerate(cells)), F.lit(0).cast("long"))
+    return df.withColumn("_cell", cell).join(F.broadcast(grid), "_cell").drop("_cell")
 
 
 def curve_shards(df: DataFrame, columns: Sequence[str], shards: int, ties: Sequence[str], bits: int = BITS) -> DataFrame:

@@ -308,7 +308,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     plain = texts.select("text")
     counted = (plain.mapInArrow(partial(_short_hashes, size=shingle_words, blocks=blocks), "block int, rows binary")
                .repartition(blocks, "block").mapInArrow(partial(_frequent, least=COMMON), "hash long, n long"))
-    common = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toPandas()["hash"].to_numpy()
+    common = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toArrow().to_pandas()["hash"].to_numpy()
     common = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
     found = (plain.mapInArrow(partial(_prefixes, size=shingle_words, percent=percent, blocks=blocks, common=common),
                               "block int, rows binary")

@@ -156,7 +156,7 @@ def fit_language_models(labelled: DataFrame, calibration: DataFrame, order: int
     gram = F.explode(F.transform(F.sequence(F.lit(2), F.length("word") + 2), lambda i: F.struct(
         F.substring(padded, F.greatest(i - order + 1, F.lit(1)), F.least(i, F.lit(order))).alias("gram"))))
     grams = (words.select("lang", "count", gram.alias("g")).groupBy("lang", "g.gram")
-             .agg(F.sum("count").alias("n")).toPandas())
+             .agg(F.sum("count").alias("n")).toArrow().to_pandas())
     models = _kneser_ney(grams, order)
     if models.languages:
         rows = calibration.select("lang", "text").mapInArrow(

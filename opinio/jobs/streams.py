@@ -119,10 +119,15 @@ def stream_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = fresh_dir(spark, "summary"), fresh_dir(spark, "checkpoint-summary")
     await_done(summary.start_summary(scored_stream(spark, data_dir), out, checkpoint, job="lr",
                                      available_now=True))
-    return spark.read.parquet(out)
-
+    return summary.read_summary(spark, out)
 
 
+def live_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live all-time summary of the topic itself, scored on the way, once it has caught up."""
+    out, checkpoint = fresh_dir(spark, "summary"), fresh_dir(spark, "checkpoint-summary")
+    scored = scoring.scored_records(topic_stream(spark, data_dir), "lr", fixed_model(spark, data_dir))
+    await_done(summary.start_summary(scored, out, checkpoint, job="lr", available_now=True))
+    return summary.read_summary(spark, out)
 
 
 STREAM_SOURCE_SQL = """

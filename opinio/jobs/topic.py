@@ -59,9 +59,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts weighted by the vocabulary's inverse document frequency."""
-    terms = table(spark, data_dir, "model_terms")
-    counts = features.term_counts(valid_records(spark, data_dir), terms, KEY)
-    return features.tfidf(counts, terms, KEY)
+    return features.tfidf(valid_records(spark, data_dir), table(spark, data_dir, "model_terms"), KEY)
 
 
 def top_terms_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Corpus statistics and sparse features in long form.
 
-A comment's features are (term, count) pairs; a corpus's vocabulary is
-(term, count, doc_freq).  Both come from exploding token arrays and
-grouping.  Grouping by term is skew-safe because Spark combines partial
-counts inside each task before the shuffle, so even the most frequent
-term ships one row per task.
+A comment's features are (term, count) pairs, counted within its row.  A
+corpus's vocabulary is (term, count, doc_freq), which adds these up.
+Grouping by term is skew-safe because Spark combines partial counts inside
+each task before the shuffle, so even the most frequent term ships one row
+per task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinio.operators.ordering import number_rows
 from opinio.schema import VOCAB_SIZE
 
 # Largest term table joined by broadcast; larger ones are joined by shuffle.
@@ -25,29 +26,38 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def token_runs(docs: DataFrame, keep: Sequence[str] = (), tokens_col: str = "filtered_words") -> DataFrame:
+    """(keep..., term, count): the distinct tokens of each row and how often it has them.
+
+    A row's tokens are already together, so they are sorted and counted
+    within the row and nothing is shuffled.
+    """
+    tokens = docs.where(F.size(tokens_col) > 0).select(*keep, F.array_sort(tokens_col).alias("_sorted"))
+    # Equal tokens are neighbours; a run ends where the next token differs or none follows.
+    last = F.filter(F.sequence(F.lit(1), F.size("_sorted")),
+                    lambda i: F.coalesce(F.get("_sorted", i) != F.get("_sorted", i - 1), F.lit(True)))
+    runs = tokens.withColumn("_ends", last).select(*keep, F.explode(F.transform("_ends", lambda end, i: F.struct(
+        F.get("_sorted", end - 1).alias("term"),
+        (end - F.coalesce(F.get("_ends", i - 1), F.lit(0))).cast("bigint").alias("count")))).alias("_run"))
+    return runs.select(*keep, "_run.term", "_run.count")
+
+
 def term_frequencies(docs: DataFrame, tokens_col: str = "filtered_words") -> DataFrame:
     """(term, count, doc_freq) over all documents; every row is a document."""
-    tokens = docs.select(F.explode(tokens_col).alias("term"), F.lit(1).alias("c"), F.lit(0).alias("d"))
-    present = docs.select(F.explode(F.array_distinct(tokens_col)).alias("term"),
-                          F.lit(0).alias("c"), F.lit(1).alias("d"))
-    return (tokens.unionByName(present).groupBy("term")
-            .agg(F.sum("c").cast("bigint").alias("count"), F.sum("d").cast("bigint").alias("doc_freq")))
+    return (token_runs(docs, tokens_col=tokens_col).groupBy("term")
+            .agg(F.sum("count").alias("count"), F.count("*").alias("doc_freq")))
 
 
 def fit_vocabulary(docs: DataFrame, tokens_col: str = "filtered_words",
                    vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """The ``vocab_size`` most frequent terms, rank 1 first, ties by term.
 
-    The vocabulary is a top-k by definition: each task keeps its best
-    ``vocab_size`` candidates and one task merges them, so memory is bounded
-    by the cap, not by the corpus.  Ties break by term, so the ranks are the
-    same under any partitioning (MLlib's own vocabulary breaks them
-    arbitrarily).
+    Terms are ranked by a distributed sort, so no task merges the candidates
+    of all others.  Ties break by term, so the ranks are the same under any
+    partitioning (MLlib's own vocabulary breaks them arbitrarily).
     """
-    order = [F.col("count").desc(), F.col("term").asc()]
-    top = term_frequencies(docs, tokens_col).orderBy(*order).limit(vocab_size)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select("term", "count", "doc_freq", F.col("rank").cast("int"))
+    ranked = number_rows(term_frequencies(docs, tokens_col), [F.col("count").desc(), F.col("term").asc()], name="rank")
+    return ranked.where(F.col("rank") <= vocab_size).select("term", "count", "doc_freq", F.col("rank").cast("int"))
 
 
 def fit_idf(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -61,15 +71,14 @@ def term_counts(docs: DataFrame, terms: DataFrame, key: Sequence[str],
                 tokens_col: str = "filtered_words") -> DataFrame:
     """(key..., term, count) for each document and vocabulary term it contains."""
     vocab = bounded_broadcast(terms.select("term").distinct(), TERM_BROADCAST_ROWS)
-    tokens = docs.select(*key, F.explode(tokens_col).alias("term"))
-    return (tokens.join(vocab, "term", "left_semi").groupBy(*key, "term")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("count")))
+    return token_runs(docs, key, tokens_col).join(vocab, "term", "left_semi").select(*key, "term", "count")
 
 
-def tfidf(counts: DataFrame, terms: DataFrame, key: Sequence[str]) -> DataFrame:
+def tfidf(docs: DataFrame, terms: DataFrame, key: Sequence[str],
+          tokens_col: str = "filtered_words") -> DataFrame:
     """(key..., term, tf, tfidf) with tfidf = tf * idf and no normalisation."""
     idf = bounded_broadcast(terms.select("term", "idf"), TERM_BROADCAST_ROWS)
-    return (counts.join(idf, "term")
+    return (token_runs(docs, key, tokens_col).join(idf, "term")
             .select(*key, "term", F.col("count").alias("tf"), (F.col("count") * F.col("idf")).alias("tfidf")))
 
 

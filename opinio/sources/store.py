@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinio.schema import STORE_COLUMNS, STORE_PARTITIONS, STORE_SCHEMA
+from opinio.session import work_root
 
 # Folder of the empty brand name, which Spark would read back as null.  A brand of such signs only gets one more.
 _EMPTY = "\u2205"
@@ -44,9 +45,10 @@ def brand_of(folder: Column) -> Column:
 
 _JOB_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
 
-# Number of key buckets of the keyed (upsert) store.
-UPSERT_BUCKETS = 64
-KEYED_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
+# Offsets of one source partition that share a folder of the keyed (upsert) store.
+OFFSETS_PER_FOLDER = 1_000_000
+KEYED_PARTITIONS = ["job", "source_partition", "bucket"]
+KEYED_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("bucket", T.LongType(), True)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -186,37 +188,40 @@ def dedupe_store(spark: SparkSession, store: str, out: str) -> DataFrame:
     return read_store(spark, out)
 
 
-def _bucket(col_partition, col_offset, buckets: int):
-    return F.pmod(F.xxhash64(col_partition, col_offset), F.lit(buckets)).cast("int")
-
-
-def upsert(spark: SparkSession, store: str, updates: DataFrame, buckets: int = UPSERT_BUCKETS) -> None:
+def upsert(spark: SparkSession, store: str, updates: DataFrame, span: int = OFFSETS_PER_FOLDER) -> None:
     """Merge rows into a store keyed by (job, source partition, source offset).
 
-    The keyed store is partitioned by job and a hash bucket of the key.
-    Only the buckets that receive updates are read, merged and rewritten
-    (copy-on-write with dynamic partition overwrite); a key keeps the row
-    of its largest ``batch_id``, and on a tie the incoming row.  Rows with
-    a NULL key part are not stored.  Applying the same rows again changes
-    nothing.
+    The keyed store is partitioned by job, source partition and range of
+    ``span`` offsets (the same at every call).  Only the folders that receive
+    updates are read, merged and rewritten (copy-on-write with dynamic
+    partition overwrite).  New records have the latest offsets, so a batch
+    touches few folders however large the store is.  A key keeps the row of
+    its largest ``batch_id``, and on a tie the incoming row.  Rows with a NULL
+    key part are not stored.  Applying the same rows again changes nothing.
     """
     key = ["job", "source_partition", "source_offset"]
     incoming = (conform(updates)
                 .where(F.col("job").isNotNull() & F.col("source_partition").isNotNull()
                        & F.col("source_offset").isNotNull())
-                .withColumn("bucket", _bucket(F.col("source_partition"), F.col("source_offset"), buckets))
+                .withColumn("bucket", F.floor(F.col("source_offset") / span).cast("bigint"))
                 .withColumn("_new", F.lit(1)))
     merged = incoming
     if path_exists(spark, store):
+        first, last = incoming.agg(F.min("bucket"), F.max("bucket")).first()
+        if first is None:
+            return
         existing = spark.read.schema(KEYED_SCHEMA).option("basePath", store).parquet(store)
-        touched = incoming.select("job", "bucket").distinct()
-        existing = existing.join(touched, ["job", "bucket"], "left_semi").withColumn("_new", F.lit(0))
+        # The range prunes folders before the scan; the join leaves out those between.
+        existing = existing.where(F.col("bucket").between(first, last)).join(
+            incoming.select(*KEYED_PARTITIONS).distinct(), KEYED_PARTITIONS, "left_semi").withColumn("_new", F.lit(0))
         merged = incoming.unionByName(existing.select(*incoming.columns))
     latest = F.max_by(F.struct(*STORE_COLUMNS, "bucket"),
                       F.struct(F.col("batch_id"), F.col("_new")))
+    work_root(spark)
     result = merged.groupBy(*key).agg(latest.alias("r")).select("r.*").checkpoint(eager=True)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("job", "bucket").parquet(store))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (result.repartition(tasks, *KEYED_PARTITIONS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*KEYED_PARTITIONS).parquet(store))
 
 
 def read_keyed_store(spark: SparkSession, store: str) -> DataFrame:

@@ -15,6 +15,7 @@ job stores the compact row and a constant confidence of 100.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -59,14 +60,18 @@ class ScoringJob:
 
     ``kind`` is ``'lr'`` (full rows, probability confidence) or ``'svm'``
     (compact rows, confidence 100).  The model is either a ``TermModel``
-    or a fitted ``PipelineModel`` of the same kind.
+    or a fitted ``PipelineModel`` of the same kind.  Scored rows go to the
+    Parquet store at ``store``, or to ``sink`` if given: a function of a
+    micro-batch's store rows, which must replace the rows of a replayed batch
+    (``sources.documents.write_documents`` does, by key).
     """
 
     job: str
     kind: str
     model: TermModel | PipelineModel
-    store: str
+    store: str | None
     rejects: str
+    sink: Callable[[DataFrame], None] | None = None
 
     def score(self, spark: SparkSession, valid: DataFrame) -> DataFrame:
         """Score decoded valid records and project this job's stored row."""
@@ -80,12 +85,26 @@ class ScoringJob:
             rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
             rejects.write.mode("overwrite").parquet(store_io.batch_path(self.rejects, self.job, batch_id))
             valid = decoded.where(F.col("reason").isNull())
-            store_io.write_batch(self.score(spark, valid), self.store, self.job, batch_id,
-                                 rows=valid.count())
+            scored = self.score(spark, valid)
+            if self.sink is not None:
+                self.sink(scored.withColumns({"job": F.lit(self.job), "batch_id": F.lit(batch_id).cast("bigint")}))
+            else:
+                store_io.write_batch(scored, self.store, self.job, batch_id, rows=valid.count())
         finally:
             decoded.unpersist()
 
 
+def scored_records(records: DataFrame, kind: str, model: TermModel | PipelineModel) -> DataFrame:
+    """The valid records of a topic stream with their scores and ``job`` (the kind), as a stream.
+
+    For live aggregates: a query over it counts each record once under its own
+    checkpoint, whatever the scoring job replays into its store.
+    """
+    decoded = decode_messages(records)
+    return score_rows(records.sparkSession, decoded.where(F.col("reason").isNull()), kind, model).withColumn(
+        "job", F.lit(kind))
+
+
 def start_scoring(records: DataFrame, job: ScoringJob, checkpoint: str,
                   available_now: bool = False, interval: str | None = None):
     """Start the scoring stream over ``records`` (a streaming topic DataFrame).

@@ -85,6 +85,16 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     assert out == {1: "Negative", 2: "Positive"}
 
 
+def test_upsert_rewrites_only_the_folders_of_its_offsets(spark):
+    store = fresh_dir(spark, "test-keyed")
+    store_io.upsert(spark, store, _rows(spark, [("lr", 1, 0, i, "A", "Positive") for i in range(100)]), span=10)
+    before = set(spark.read.parquet(store).inputFiles())
+    store_io.upsert(spark, store, _rows(spark, [("lr", 2, 0, 95, "A", "Negative"), ("lr", 2, 0, 100, "A", "Neutral")]), span=10)
+    after = set(spark.read.parquet(store).inputFiles())
+    assert len(before) == 10 and len(before & after) == 9 and len(after) == 11
+    assert store_io.read_keyed_store(spark, store).count() == 101
+
+
 def test_json_export_round_trip(spark):
     out = fresh_dir(spark, "test-json")
     rows = store_io.conform(_rows(spark, [("lr", 0, 0, 1, "A", "Positive"), ("svm", 0, 0, 1, None, None)]))

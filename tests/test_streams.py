@@ -95,7 +95,7 @@ def test_summary_stream_equals_batch_counts_and_survives_restart(spark, data_dir
     scored.where(half == 1).write.parquet(f"{folder}/b")
     run()
     run()
-    got = spark.read.parquet(out)
+    got = summary.read_summary(spark, out)
     lr = scored.where("job = 'lr'")
     total = {r["Entity"]: r["t"] for r in lr.groupBy("Entity").agg(
         F.count_if(F.col("Predicted_Sentiment").isin("Positive", "Negative", "Neutral", "Irrelevant")).alias("t")
@@ -158,3 +158,33 @@ def test_an_empty_topic_leaves_an_empty_store(spark, data_dir):
     _run(spark, folder, job, checkpoint)
     assert store_io.read_store(spark, store).count() == 0
     assert scoring.read_rejects(spark, rejects).count() == 0
+
+
+def test_live_summary_of_the_topic_equals_the_stored_labels(spark, small_dir):
+    live = {(r["Entity"], r["label"]): r["n"] for r in streams.live_topic_summary(spark, small_dir).where("n > 0").collect()}
+    stored = streams.stream_score_logistic(spark, small_dir).groupBy("Entity", "Predicted_Sentiment").count()
+    assert live == {(r[0], r[1]): r[2] for r in stored.collect()}
+
+
+def test_summary_readers_see_only_complete_versions(spark):
+    out = fresh_dir(spark, "sum")
+    assert summary.read_summary(spark, out).count() == 0
+    row = ("A", "Positive", 1, 1, 100.0)  # invented counts
+    spark.createDataFrame([row], summary.SUMMARY_SCHEMA).write.parquet(f"{out}/version=1")
+    spark.createDataFrame([], summary.SUMMARY_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/version=2")
+    assert [tuple(r) for r in summary.read_summary(spark, out).collect()] == [row]
+
+
+def test_a_scoring_job_can_write_to_another_sink(spark, small_dir):
+    folder = fresh_dir(spark, "test-topic")
+    spark.read.parquet(f"{small_dir}/comment_messages.parquet").write.parquet(folder)
+    kept = {}
+
+    def sink(rows):  # stands in for a document store: one entry a key
+        for r in rows.collect():
+            kept[r["job"], r["source_partition"], r["source_offset"]] = r["Predicted_Sentiment"]
+
+    job = scoring.ScoringJob("lr", "lr", _model(spark, small_dir), None, fresh_dir(spark, "rj"), sink)
+    _run(spark, folder, job, fresh_dir(spark, "ck"))
+    assert len(kept) == topic.valid_records(spark, small_dir).count() > 0

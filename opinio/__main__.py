@@ -1,8 +1,12 @@
-"""Run one job over a folder of Parquet tables.
+"""Run jobs over a folder of Parquet tables, or score a topic until stopped.
 
     python -m opinio list
+    python -m opinio import comments.csv /data/tables
     python -m opinio run brand_dashboard_report /data/tables --show 20
     python -m opinio run score_logistic /data/tables --out /data/scored --master yarn
+    python -m opinio train lr /data/tables /models/lr
+    python -m opinio stream lr /models/lr broker:9092 --topic comments --store /data/store \\
+        --rejects /data/rejects --checkpoint /data/checkpoints/lr
 """
 
 from __future__ import annotations
@@ -10,10 +14,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from opinio.jobs import export, models, store, streams, topic
+from opinio.session import build_session
+from opinio.sources.documents import write_documents
+from opinio.sources.export import read_comment_csv
+from opinio.sources.tables import table_path
+from opinio.sources.topic import read_topic_stream
+from opinio.streaming.scoring import ScoringJob, start_scoring
 
 MODULES = [export, topic, store, models, streams]
 # Functions of the job modules that read or prepare a job's input.
@@ -35,38 +47,83 @@ def available_jobs() -> dict:
     return jobs
 
 
-def main(argv: list[str] | None = None) -> int:
-    """Parse the command line and list the jobs or run one; returns the exit code."""
+def start_stream(spark: SparkSession, args: argparse.Namespace):
+    """Start the scoring job that the arguments of ``stream`` describe."""
+    model = PipelineModel.read().session(spark).load(args.model)
+    sink = None
+    if args.documents:
+        database, collection = args.collection.split(".", 1)
+        sink = partial(write_documents, uri=args.documents, database=database, collection=collection)
+    job = ScoringJob(args.name or args.kind, args.kind, model, args.store, args.rejects, sink)
+    records = read_topic_stream(spark, args.source, fmt="kafka" if args.topic else "parquet", topic=args.topic,
+                                max_per_trigger=args.max_per_trigger)
+    return start_scoring(records, job, args.checkpoint, available_now=args.once, interval=args.interval)
+
+
+def parse(argv: list[str] | None) -> argparse.Namespace:
+    """The command line's arguments."""
     parser = argparse.ArgumentParser(prog="python -m opinio", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; default: the environment's")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run one job")
-    run.add_argument("job")
+
+    load = sub.add_parser("import", parents=[session], help="turn a comment CSV export into the table comment_rows")
+    load.add_argument("csv")
+    load.add_argument("data_dir")
+
+    run = sub.add_parser("run", parents=[session], help="run one job")
+    run.add_argument("job", choices=sorted(available_jobs()), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
-    run.add_argument("--master", default=None, help="Spark master; default: the environment's")
-    args = parser.parse_args(argv)
 
+    train = sub.add_parser("train", parents=[session], help="fit a text model on training_comments and save it")
+    train.add_argument("kind", choices=["lr", "svm"])
+    train.add_argument("data_dir")
+    train.add_argument("model", help="new folder of the saved model")
+
+    stream = sub.add_parser("stream", parents=[session], help="score a topic until stopped")
+    stream.add_argument("kind", choices=["lr", "svm"])
+    stream.add_argument("model", help="folder of a saved model")
+    stream.add_argument("source", help="Kafka servers, or without --topic a folder of record files")
+    stream.add_argument("--topic", help="Kafka topic")
+    target = stream.add_mutually_exclusive_group(required=True)
+    target.add_argument("--store", help="folder of the Parquet store")
+    target.add_argument("--documents", metavar="URI", help="MongoDB to write to instead")
+    stream.add_argument("--collection", default="opinio.scored_comments", help="its database.collection")
+    stream.add_argument("--rejects", required=True, help="folder of the records that can't be scored")
+    stream.add_argument("--checkpoint", required=True, help="this job's own checkpoint folder")
+    stream.add_argument("--name", help="job name in the store; default: the kind of model")
+    stream.add_argument("--interval", help='time between micro-batches, such as "30 seconds"')
+    stream.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files of one micro-batch")
+    stream.add_argument("--once", action="store_true", help="stop when all present records are scored")
+    return parser.parse_args(argv)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the exit code."""
+    args = parse(argv)
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
             doc = (jobs[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in jobs:
-        parser.error(f"unknown job {args.job!r}; see 'python -m opinio list'")
-
-    from pyspark.sql import SparkSession
-
-    from opinio.session import build_session
     spark = build_session(args.master) if args.master else SparkSession.builder.appName("opinio").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("error").parquet(args.out)
+    if args.command == "import":
+        read_comment_csv(spark, args.csv).write.mode("error").parquet(table_path(args.data_dir, "comment_rows"))
+    elif args.command == "train":
+        models.fitted_model(spark, args.data_dir, args.kind).write().save(args.model)
+    elif args.command == "stream":
+        streams.await_done(start_stream(spark, args))
     else:
-        result.show(args.show, truncate=80)
+        result = jobs[args.job](spark, args.data_dir)
+        if args.out:
+            result.write.mode("error").parquet(args.out)
+        else:
+            result.show(args.show, truncate=80)
     return 0
 
 

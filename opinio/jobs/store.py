@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opinio.jobs.common import LABELS_IN_SQL, LABELS_SQL, table
 from opinio.operators import reports
 from opinio.operators.ordering import number_rows
-from opinio.session import fresh_dir
+from opinio.session import fresh_dir, work_root
 from opinio.sources import store as store_io
 
 LOOKUP_BRAND = "BurgerBarn"
@@ -33,9 +33,23 @@ def load_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def served_store(spark: SparkSession, data_dir: str) -> str:
+    """The compacted store of the scored table; written only if the table's files have changed since the last call."""
+    files = table(spark, data_dir, "scored_comments").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(F.xxhash64(*files.columns)))), 256)).first()[0]
+    path = f"{work_root(spark)}/served-{state[:24]}"
+    if store_io.path_exists(spark, f"{path}/_SUCCESS"):
+        return path
+    if store_io.path_exists(spark, path):  # another run is writing it, or has failed to
+        return load_store(spark, data_dir)
+    store_io.compact(scored(spark, data_dir), path)
+    return path
+
+
 def scored_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs' stored rows read back from a store with the one fixed schema."""
-    return store_io.read_store(spark, load_store(spark, data_dir))
+    return store_io.read_store(spark, served_store(spark, data_dir))
 
 
 SCORED_SCAN_SQL = """
@@ -246,7 +260,7 @@ FROM scored_comments WHERE Entity = '{LOOKUP_BRAND}'
 
 def brand_data_lookup(spark: SparkSession, data_dir: str, brand: str = LOOKUP_BRAND) -> DataFrame:
     """One brand's stored rows newest first, each also as a JSON record."""
-    rows = store_io.read_brand(spark, load_store(spark, data_dir), brand)
+    rows = store_io.read_brand(spark, served_store(spark, data_dir), brand)
     ranked = number_rows(rows, reports.lookup_order(), name="rank")
     record = F.to_json(F.struct(*store_io.STORE_COLUMNS), {"ignoreNullFields": "false"})
     return ranked.select("rank", "ID", "Predicted_Sentiment", "Confidence_Score", record.alias("json"))
@@ -282,7 +296,7 @@ def confidence_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def dedupe_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store rewritten without replayed inserts: one row per job and source record."""
-    return store_io.dedupe_store(spark, load_store(spark, data_dir), fresh_dir(spark, "deduped-store"))
+    return store_io.dedupe_store(spark, served_store(spark, data_dir), fresh_dir(spark, "deduped-store"))
 
 
 def upsert_scored_store(spark: SparkSession, data_dir: str) -> DataFrame:

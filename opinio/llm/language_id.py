@@ -79,7 +79,7 @@ class LanguageModels:
             out[now[known]] += self.scores[n - 1][at[known]]
             missed = now[~known]
             if n == 1:
-                out[missed] -= np.log(_CHARACTERS)
+                out[missed] += self.backoffs[0][0] - np.log(_CHARACTERS)
             else:
                 seen, at = _find(self.contexts[n - 1], _gram_hashes(codes, ends[missed] - 1, n - 1))
                 out[missed[seen]] += self.backoffs[n - 1][at[seen]]
@@ -178,6 +178,8 @@ def _entropies(batches, models):
 def _kneser_ney(grams: pd.DataFrame, order: int) -> LanguageModels:
     """Interpolated Kneser-Ney estimates from the counts of each character's longest window."""
     languages = sorted(grams["lang"].unique())
+    if not languages:
+        return LanguageModels([], [], [], [], [])
     # By order: counts of the longest windows, and below them in how many different ways a gram is continued to the left.
     by_order: list[pd.DataFrame] = [pd.DataFrame()] * order
     longer = None

@@ -16,10 +16,10 @@ import inspect
 import sys
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.jobs import export, models, store, streams, topic
+from opinio.jobs import export, models, service, store, streams, topic
+from opinio.plans.training import load_model, save_model
 from opinio.session import build_session
 from opinio.sources.documents import write_documents
 from opinio.sources.export import read_comment_csv
@@ -27,7 +27,7 @@ from opinio.sources.tables import table_path
 from opinio.sources.topic import read_topic_stream
 from opinio.streaming.scoring import ScoringJob, start_scoring
 
-MODULES = [export, topic, store, models, streams]
+MODULES = [export, topic, store, models, streams, service]
 # Functions of the job modules that read or prepare a job's input.
 INPUT_HELPERS = {"rows", "scored", "valid_records", "corpus", "training_rows", "topic_stream",
                  "scored_stream", "holdout_predictions", "table", "topic_records"}
@@ -49,7 +49,7 @@ def available_jobs() -> dict:
 
 def start_stream(spark: SparkSession, args: argparse.Namespace):
     """Start the scoring job that the arguments of ``stream`` describe."""
-    model = PipelineModel.read().session(spark).load(args.model)
+    model = load_model(spark, args.model)
     sink = None
     if args.documents:
         database, collection = args.collection.split(".", 1)
@@ -82,7 +82,7 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
     train = sub.add_parser("train", parents=[session], help="fit a text model on training_comments and save it")
     train.add_argument("kind", choices=["lr", "svm"])
     train.add_argument("data_dir")
-    train.add_argument("model", help="new folder of the saved model")
+    train.add_argument("model", help="folder of the saved model; a further model becomes its newest version")
 
     stream = sub.add_parser("stream", parents=[session], help="score a topic until stopped")
     stream.add_argument("kind", choices=["lr", "svm"])
@@ -115,7 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "import":
         read_comment_csv(spark, args.csv).write.mode("error").parquet(table_path(args.data_dir, "comment_rows"))
     elif args.command == "train":
-        models.fitted_model(spark, args.data_dir, args.kind).write().save(args.model)
+        save_model(models.fitted_model(spark, args.data_dir, args.kind), args.model)
     elif args.command == "stream":
         streams.await_done(start_stream(spark, args))
     else:

@@ -117,14 +117,14 @@ def _prediction_rows(predictions: DataFrame) -> DataFrame:
 def train_logistic_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the logistic text model and save it to ``path``, for scoring jobs; its predictions on the holdout rows."""
     model = fitted_model(spark, data_dir, "lr")
-    model.write().save(path or fresh_dir(spark, "model-lr"))
+    training.save_model(model, path or fresh_dir(spark, "model-lr"))
     return _prediction_rows(holdout_predictions(spark, data_dir, "lr", model))
 
 
 def train_svm_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the one-vs-rest SVM text model and save it to ``path``; its predictions on the holdout rows."""
     model = fitted_model(spark, data_dir, "svm")
-    model.write().save(path or fresh_dir(spark, "model-svm"))
+    training.save_model(model, path or fresh_dir(spark, "model-svm"))
     return _prediction_rows(holdout_predictions(spark, data_dir, "svm", model))
 
 
@@ -135,6 +135,28 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.unionByName(svm)
 
 
+STRENGTHS = [0.0, 0.01, 0.1]
+
+
+def tune_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Choose the L2 strength of the logistic model by cross-validation and save the chosen model to ``path``.
+
+    Accuracy of each strength and fold, with the chosen strength marked.
+    """
+    train, _ = training.training_split(training_rows(spark, data_dir))
+    rows = train.withColumn("fold", (F.col("sample_id") % training.HOLDOUT_MODULUS).cast("int"))
+    found = {(s, f): (n, right) for s, f, n, right in training.cross_validate(rows, STRENGTHS)}
+    best = max(STRENGTHS, key=lambda s: (sum(right for (x, _), (_, right) in found.items() if x == s), -s))
+    training.save_model(training.fit_text_model(train, "lr", strength=best), path or fresh_dir(spark, "model-tuned"))
+    out = []
+    for strength in STRENGTHS:
+        for fold in range(1, training.HOLDOUT_MODULUS):
+            n, right = found.get((strength, fold), (0, 0))
+            out.append((strength, fold, n, right, right / n if n else None, strength == best))
+    return spark.createDataFrame(out, "strength double, fold int, support bigint, correct bigint, accuracy double, "
+                                      "chosen boolean")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout predictions of the fitted model and of the same model saved and loaded again."""
     model = fitted_model(spark, data_dir, "lr")

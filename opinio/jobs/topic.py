@@ -18,6 +18,7 @@ from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words
 from opinio.jobs.common import LABELS_SQL, table, topic_records
 from opinio.operators import features
 from opinio.operators.linear import TermModel, score_logistic as score_lr, score_one_vs_rest
+from opinio.plans.training import per_class_metrics
 from opinio.schema import CLEANED, DISPLAY_ORDER
 from opinio.streaming.scoring import score_rows
 
@@ -136,6 +137,23 @@ def flagship_brand_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                        share_percent(F.col("n"), F.col("total")).alias("share"))
 
 
+def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that pushed each brand's comments most towards each label they got."""
+    docs = valid_records(spark, data_dir).where(F.col("Entity").isNotNull())
+    scored = score_lr(docs, spark, fixed_model(spark, data_dir))
+    return features.driving_terms(scored, table(spark, data_dir, "model_terms"), "Entity", 10)
+
+
+def topic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the fixed model labels the records that arrive with their true sentiment."""
+    model = fixed_model(spark, data_dir)
+    truth = F.array_position(F.array(*map(F.lit, model.labels)), F.get_json_object("payload", "$.Sentiment")) - 1
+    known = (decode(topic_records(spark, data_dir)).where(F.col("reason").isNull())
+             .withColumn("label", truth.cast("int")).where(F.col("label") >= 0))
+    scored = score_lr(add_filtered_words(known, CLEANED), spark, model)
+    return per_class_metrics(scored.withColumnRenamed("prediction", "prediction_index"), "lr", list(model.labels)).drop("model")
+
+
 # ---------------------------------------------------------------- equivalent SQL
 _SEP = "[ \\t\\n\\x0b\\x0c\\r]"
 _STOPS = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
@@ -229,3 +247,28 @@ SELECT ID, Entity, Content, Predicted_Sentiment, CAST(100.0 AS DOUBLE) AS Confid
        "timestamp" AS source_timestamp, "partition" AS source_partition, "offset" AS source_offset
 FROM labelled
 """
+
+SENTIMENT_DRIVERS_SQL = _MARGINS_SQL + """,
+said AS (SELECT Entity, prediction, Predicted_Sentiment AS label, unnest(filtered_words) AS term
+          FROM labelled WHERE Entity IS NOT NULL),
+n AS (SELECT Entity, prediction, label, term, count(*) AS occurrences FROM said WHERE term <> '' GROUP BY ALL),
+c AS (SELECT n.*, n.occurrences * m.idf * m.weights[n.prediction + 1] AS contribution
+      FROM n JOIN model_terms m ON m.term = n.term),
+r AS (SELECT *, row_number() OVER (PARTITION BY Entity, label ORDER BY contribution DESC, term ASC) AS rank
+      FROM c WHERE contribution > 0)
+SELECT Entity, label, CAST(rank AS INTEGER) AS rank, term, CAST(occurrences AS BIGINT) AS occurrences, contribution
+FROM r WHERE rank <= 10
+"""
+
+TOPIC_ACCURACY_SQL = _MARGINS_SQL + """,
+truth AS (SELECT "partition", "offset", json_extract_string(v, '$.Sentiment') AS truth FROM obj),
+used AS (SELECT truth, Predicted_Sentiment AS predicted FROM labelled JOIN truth USING ("partition", "offset")
+         WHERE truth IN (SELECT label FROM sentiment_classes)),
+n AS (SELECT k.label, (SELECT count(*) FROM used WHERE truth = k.label) AS support,
+             (SELECT count(*) FROM used WHERE predicted = k.label) AS predicted,
+             (SELECT count(*) FROM used WHERE truth = k.label AND predicted = k.label) AS correct
+      FROM sentiment_classes k
+      UNION ALL SELECT 'all', count(*), count(*), count(*) FILTER (WHERE truth = predicted) FROM used)
+SELECT label, support, predicted, correct, correct / nullif(predicted, 0) AS "precision", correct / nullif(support, 0) AS recall
+FROM n
+"""

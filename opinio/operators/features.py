@@ -101,6 +101,23 @@ def top_terms(docs: DataFrame, group: str = "Entity", k: int = 10, salt_buckets:
     return ranked.where(F.col("rank") <= k).select(group, F.col("rank").cast("int"), "term", "count")
 
 
+def driving_terms(scored: DataFrame, terms: DataFrame, group: str = "Entity", k: int = 10) -> DataFrame:
+    """The ``k`` model terms that added most to the winning margins, per group and predicted label.
+
+    ``scored`` comes from ``score_logistic`` and ``terms`` is the model's term
+    table.  A term's contribution is its occurrences times idf and weight of
+    the label; only positive ones count.  Ties go by term.
+    """
+    weights = bounded_broadcast(terms.where("term != ''").select("term", "idf", "weights"), TERM_BROADCAST_ROWS)
+    label = [group, "prediction", "Predicted_Sentiment"]
+    counts = (token_runs(scored, label).groupBy(*label, "term").agg(F.sum("count").alias("occurrences"))
+              .join(weights, "term"))
+    counts = counts.withColumn("contribution", F.col("occurrences") * F.col("idf") * F.get("weights", "prediction"))
+    order = Window.partitionBy(group, "prediction").orderBy(F.desc("contribution"), "term")
+    ranked = counts.where("contribution > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(group, F.col("Predicted_Sentiment").alias("label"), "rank", "term", "occurrences", "contribution")
+
+
 def distinct_terms(docs: DataFrame, group: str = "Entity", rsd: float = 0.02,
                    tokens_col: str = "filtered_words") -> DataFrame:
     """Approximate number of distinct non-empty terms per group (HyperLogLog++)."""

@@ -10,7 +10,12 @@ to MLlib with ``CountVectorizerModel.from_vocabulary``.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF, CountVectorizerModel
@@ -70,10 +75,10 @@ def feature_stages(train: DataFrame, vocab_size: int = VOCAB_SIZE) -> list:
             counter, IDF(inputCol="raw_features", outputCol="features", minDocFreq=0)]
 
 
-def logistic_classifier(max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> LogisticRegression:
-    """Unregularised multinomial logistic regression, as in the deployed model."""
+def logistic_classifier(max_iter: int = MAX_ITER, tol: float = TOLERANCE, strength: float = 0.0) -> LogisticRegression:
+    """Multinomial logistic regression with an L2 penalty; without one by default, as in the deployed model."""
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=tol,
-                              regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                              regParam=strength, elasticNetParam=0.0, fitIntercept=True,
                               standardization=True, family="multinomial")
 
 
@@ -86,9 +91,9 @@ def svm_classifier(max_iter: int = MAX_ITER, tol: float = TOLERANCE, parallelism
 
 
 def fit_text_model(train: DataFrame, kind: str = "lr", vocab_size: int = VOCAB_SIZE,
-                   max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> PipelineModel:
-    """Fit the whole pipeline: features plus the ``lr`` or ``svm`` classifier."""
-    classifier = logistic_classifier(max_iter, tol) if kind == "lr" else svm_classifier(max_iter, tol)
+                   max_iter: int = MAX_ITER, tol: float = TOLERANCE, strength: float = 0.0) -> PipelineModel:
+    """Fit the whole pipeline: features plus the ``lr`` (L2 ``strength``) or ``svm`` classifier."""
+    classifier = logistic_classifier(max_iter, tol, strength) if kind == "lr" else svm_classifier(max_iter, tol)
     train = train.select(CLEANED, "label").persist()
     try:
         return Pipeline(stages=[*feature_stages(train, vocab_size), classifier]).fit(train)
@@ -96,6 +101,62 @@ def fit_text_model(train: DataFrame, kind: str = "lr", vocab_size: int = VOCAB_S
         train.unpersist()
 
 
+def cross_validate(rows: DataFrame, strengths: Sequence[float], fold: str = "fold",
+                   parallelism: int = 4) -> list[tuple[float, int, int, int]]:
+    """(strength, fold, rows, rightly predicted rows) of logistic models, each fitted without its fold.
+
+    ``rows`` has the cleaned text, ``label`` and the fold's number.  Features are fitted
+    once for each fold, and the models of all strengths use them.  A fold that
+    leaves a class without rows to fit on is an error before anything is fitted.
+    """
+    counts = {(r[fold], r["label"]): r["count"] for r in rows.groupBy(fold, "label").count().collect()}
+    folds = sorted({f for f, _ in counts})
+    for left_out in folds:
+        if {k for f, k in counts if f != left_out} != set(range(len(LABELS_BY_INDEX))):
+            raise MissingClassError(f"a class has no row to fit on without fold {left_out}")
+    found = []
+    for left_out in folds:
+        inside = F.col(fold) != left_out
+        train = rows.where(inside).select(CLEANED, "label").persist()
+        features = Pipeline(stages=feature_stages(train)).fit(train)
+        fitted_on = features.transform(train).select("features", "label").persist()
+        held_out = features.transform(rows.where(~inside)).select("features", "label").persist()
+
+        def correct(strength: float) -> int:
+            model = logistic_classifier(strength=strength).fit(fitted_on)
+            return model.transform(held_out).where(F.col("prediction") == F.col("label")).count()
+
+        try:
+            size = held_out.count()
+            with ThreadPool(parallelism) as pool:
+                right = pool.map(inheritable_thread_target(rows.sparkSession)(correct), strengths)
+            found += [(s, left_out, size, n) for s, n in zip(strengths, right)]
+        finally:
+            for df in (train, fitted_on, held_out):
+                df.unpersist()
+    return found
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a model as the newest version at ``path``; earlier versions stay for the jobs that use them."""
+    version = f"{path.rstrip('/')}/version={time.time_ns():020d}"
+    model.write().save(version)
+    # Marks the version as complete.
+    _on_path(SparkSession.active(), f"{version}/_SUCCESS", lambda fs, p: fs.create(p).close())
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest complete version at ``path``, or the model that is saved right there."""
+    done = _on_path(spark, f"{path.rstrip('/')}/version=*/_SUCCESS", lambda fs, p: fs.globStatus(p))
+    versions = sorted(status.getPath().getParent().toString() for status in done or [])
+    return PipelineModel.read().session(spark).load(versions[-1] if versions else path)
+
+
+def _on_path(spark: SparkSession, path: str, action):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return action(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath)
+
+
 def prediction_column(kind: str) -> str:
     """Name of the predicted-class column of an ``lr`` or ``svm`` pipeline."""
     return "prediction" if kind == "lr" else "svm_prediction"

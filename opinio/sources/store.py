@@ -88,6 +88,12 @@ def compact(rows: DataFrame, out: str) -> None:
     data.withColumn("Entity", folder_of(F.col("Entity"))).write.mode("error").partitionBy(*SERVING_PARTITIONS).parquet(out)
 
 
+def append(rows: DataFrame, store: str) -> None:
+    """Add rows to a store in the serving layout; those that are there stay untouched."""
+    data = conform(rows)
+    data.withColumn("Entity", folder_of(F.col("Entity"))).write.mode("append").partitionBy(*SERVING_PARTITIONS).parquet(store)
+
+
 def batch_path(store: str, job: str, batch_id: int) -> str:
     """The folder of one micro-batch of one job."""
     return f"{store.rstrip('/')}/job={_check_job(job)}/batch_id={int(batch_id)}"

@@ -54,7 +54,8 @@ def publish_messages(messages: DataFrame, sink: str, fmt: str = "text",
     """Publish one record per message (column ``message``).
 
     ``fmt='kafka'`` writes keyless records to ``topic`` at the servers in
-    ``sink``; ``fmt='text'`` writes one JSON line per message to a folder.
+    ``sink``; ``fmt='text'`` writes one JSON line per message to a folder;
+    ``fmt='parquet'`` writes records that ``read_topic_stream`` can read.
     """
     values = messages.select(F.col("message").alias("value"))
     if fmt == "kafka":
@@ -64,4 +65,12 @@ def publish_messages(messages: DataFrame, sink: str, fmt: str = "text",
             writer = writer.option(key, value)
         writer.save()
         return
+    if fmt == "parquet":
+        # The upper bits of a row's number are its task's, the lower ones count within the task.
+        number = F.monotonically_increasing_id()
+        columns = {"key": F.lit(None), "value": F.encode("value", "utf-8"), "topic": F.lit(topic),
+                   "partition": F.shiftright(number, 33), "offset": number.bitwiseAND(F.lit((1 << 33) - 1)),
+                   "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+        values.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA]).write.mode("error").parquet(sink)
+        return
     values.write.mode("error").text(sink)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.functions.messages import decode_messages
-from opinio.functions.text import add_filtered_words
+from opinio.functions.text import add_filtered_words, clean_text
 from opinio.operators.linear import TermModel, score_logistic, score_one_vs_rest
 from opinio.plans.training import apply_model
 from opinio.schema import CLEANED
@@ -54,6 +54,15 @@ def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
                          F.col("offset").alias("source_offset"))
 
 
+def rescore(spark: SparkSession, rows: DataFrame, model: TermModel) -> DataFrame:
+    """Store rows labelled again from their ``Content`` (null counts as empty); ``old_sentiment`` is the stored label."""
+    columns = [c for c in rows.columns if c not in ("Predicted_Sentiment", "Confidence_Score")]
+    texts = rows.select(*columns, F.col("Predicted_Sentiment").alias("old_sentiment"),
+                        clean_text(F.coalesce("Content", F.lit(""))).alias(CLEANED))
+    return score_logistic(add_filtered_words(texts, CLEANED), spark, model).select(
+        *columns, "old_sentiment", "Predicted_Sentiment", "Confidence_Score")
+
+
 @dataclass
 class ScoringJob:
     """One scoring job: its name, model and output shape.

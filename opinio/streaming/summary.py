@@ -40,6 +40,14 @@ def summary_rows(counts: DataFrame) -> DataFrame:
                        share_percent(F.col("n"), F.col("total")).alias("share"))
 
 
+def complete_summary(rows: DataFrame, brands: DataFrame) -> DataFrame:
+    """The summary of the listed brands: all labels of each ``Entity`` of ``brands``, also those without comments."""
+    every = brands.select("Entity").distinct().withColumn("label", F.explode(F.array(*map(F.lit, DISPLAY_ORDER))))
+    none = F.lit(0).cast("bigint")
+    return every.join(rows, ["Entity", "label"], "left").select(
+        "Entity", "label", F.coalesce("n", none).alias("n"), F.coalesce("total", none).alias("total"), "share")
+
+
 def start_summary(scored_stream: DataFrame, out: str, checkpoint: str, job: str = "lr",
                   available_now: bool = False, interval: str = SUMMARY_INTERVAL):
     """Add a version of the summary to ``out`` on every trigger; see ``read_summary``."""

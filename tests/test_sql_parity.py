@@ -19,7 +19,7 @@ CASES = [
     (store, "brand_volume_by_day"), (store, "late_arrivals"),
     (topic, "tokenize"), (topic, "remove_stop_words"), (topic, "term_counts"), (topic, "tfidf"),
     (topic, "top_terms_per_brand"), (topic, "score_svm_ovr"), (topic, "flagship_brand_sentiment"),
-    (topic, "project_scored_compact"),
+    (topic, "project_scored_compact"), (topic, "sentiment_drivers"), (topic, "topic_accuracy"),
     (models, "training_label_index"), (models, "fit_vocabulary"),
     (streams, "stream_source"), (streams, "stream_reject_invalid"), (streams, "stream_sentiment_summary"),
 ]

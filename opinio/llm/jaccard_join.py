@@ -333,9 +333,16 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def drop_near_duplicates(docs: DataFrame, text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of each near-duplicate class; rows without words all stay.
 
-    ``docs`` must give the same rows in the same order whenever it is read, as tables do.
+    Which row stays depends on the rows' contents alone, so that tasks that run
+    again, on executors with other splits of the input, choose the same.  Columns of map type aren't supported.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
     classes = near_duplicate_classes(rows, "_row", text_column, percent=percent)
-    kept = classes.where("_row = component_id").select("_row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    # Rows that are equal in all columns share a hash.
+    kept = (classes.where("_row = component_id").groupBy("_row")
+            .agg((F.max("n_shingles") > 0).alias("_words"), F.count("*").alias("_n")).checkpoint())
+    repeated = (F.col("_n") > 1) & F.col("_words")
+    single = rows.join(kept.where(~repeated).select("_row"), "_row", "left_semi")
+    if not kept.where(repeated).isEmpty():
+        single = single.union(rows.join(kept.where(repeated).select("_row"), "_row", "left_semi").dropDuplicates(["_row"]))
+    return single.drop("_row")

@@ -58,3 +58,14 @@ def test_empty_table_and_clashing_columns(documents):
     docs = documents([(7, "a b"), (None, "a b"), (3, "c")], component_id=["x", None, "z"], row=["1", "2", "3"])
     assert set(map(tuple, jaccard_join.near_duplicate_classes(docs).collect())) == {(7, 1, 7), (None, 1, 7), (3, 1, 3)}
     assert jaccard_join.near_duplicate_classes(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_class_stays_however_the_input_is_split(documents):
+    texts = ["a b c d e f g h i j k", "a b c d e f g h i j k", "A b c d e f g h i j k l", "other words here", None, None, ""]
+    rows = [(i % 5, t) for i, t in enumerate(texts)] + [(0, texts[0])] * 3 + [(None, "other words here")] + [(4, None)]
+    docs = documents(rows, lang=["en"] * len(rows))
+    kept = {tuple(sorted(map(str, jaccard_join.drop_near_duplicates(docs.repartition(n)).collect()))) for n in (1, 3)}
+    assert len(kept) == 1
+    left = [r["text"] for r in jaccard_join.drop_near_duplicates(docs).collect()]
+    assert sum(bool(t) and t.lower().startswith("a b") for t in left) == 1
+    assert left.count("other words here") == 1 and left.count(None) == 3 and left.count("") == 1

@@ -49,6 +49,7 @@ MOST_KEYS = 2_000_000
 
 # Common shingles are told apart by five bytes of their hash: they only set the order, which any choice leaves exact.
 _DROPPED_BITS = np.uint64(24)
+MEMBERS = "row long, key long, n_shingles long, set long, sketch binary"
 _ENTRY = np.dtype([("hash", "<u8"), ("set", "<i8"), ("n", "<i4"), ("place", "<i4")])
 
 
@@ -75,14 +76,16 @@ def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _members(batches, size):
+def members(batches, size, more=None):
+    """Size, hash and sketch of each text's set, and a further column ``more`` from the shingles and their offsets."""
     for batch in batches:
         for at, hashes, offsets, whole in _sets(batch.column(2), size):
             n = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(at, len(n)), batch.column(1).slice(at, len(n)), pa.array(n), pa.array(whole, mask=n == 0),
-                 pa.array([_sketch(hashes[a:b]) if b > a else None for a, b in zip(offsets[:-1], offsets[1:])],
-                          pa.binary())], ["row", "key", "n_shingles", "set", "sketch"])
+            columns = [batch.column(0).slice(at, len(n)), batch.column(1).slice(at, len(n)), pa.array(n),
+                       pa.array(whole, mask=n == 0),
+                       pa.array([_sketch(hashes[a:b]) if b > a else None for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())]
+            columns += [more(hashes, offsets)] if more else []
+            yield pa.RecordBatch.from_arrays(columns, ["row", "key", "n_shingles", "set", "sketch", "more"][:len(columns)])
 
 
 def _short_hashes(batches, size, blocks):
@@ -220,7 +223,7 @@ def _overlaps(batches):
                                           pa.array(union, pa.int64())], ["a", "b", "shared", "total"])
 
 
-class _Verifier:
+class Verifier:
     """Exact overlaps of pairs of sets, whose texts are read again for just the sets in question."""
 
     def __init__(self, docs: DataFrame, members: DataFrame, size: int, percent: int):
@@ -255,7 +258,7 @@ class _Verifier:
         return found.where(F.col("shared") * 100 >= F.col("total") * self.percent).select("a", "b")
 
 
-def _long_list_links(entries: DataFrame, links: DataFrame, verifier: _Verifier) -> DataFrame:
+def long_list_links(entries: DataFrame, links: DataFrame, verifier: Verifier) -> DataFrame:
     """All links that connect further components within long lists."""
     percent = verifier.percent
     # All sets of a list against one leader: the member with the fewest rare shingles, such as the original of edited copies.
@@ -302,9 +305,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     work_root(spark)  # where checkpoints go
     blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
-    members = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
-        partial(_members, size=shingle_words),
-        "row long, key long, n_shingles long, set long, sketch binary").checkpoint()
+    rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
+        partial(members, size=shingle_words), MEMBERS).checkpoint()
     plain = texts.select("text")
     counted = (plain.mapInArrow(partial(_short_hashes, size=shingle_words, blocks=blocks), "block int, rows binary")
                .repartition(blocks, "block").mapInArrow(partial(_frequent, least=COMMON), "hash long, n long"))
@@ -315,18 +317,18 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
              .repartition(blocks, "block")
              .mapInArrow(partial(_lists, percent=percent, long_list=LONG_LIST), "list long, a long, b long, n int")
              .checkpoint())
-    verifier = _Verifier(texts, members, shingle_words, percent)
+    verifier = Verifier(texts, rows, shingle_words, percent)
     links = verifier.links(found.where("list is null").select("a", "b").distinct()).checkpoint()
     entries = found.where("list is not null").select("list", F.col("a").alias("set"), "n", F.col("b").alias("place"))
     if not entries.isEmpty():
-        links = _long_list_links(entries, links, verifier)
+        links = long_list_links(entries, links, verifier)
     roots = connected_components(links)
     # The least document of each set, then of each component, and back to all documents.
     sets = verifier.sets.select("set", "row").join(roots.withColumnRenamed("node", "set"), "set", "left")
     sets = sets.select("set", "row", F.coalesce("root", "set").alias("root"))
     least = sets.groupBy("root").agg(F.min("row").alias("component_id"))
     named = sets.join(least, "root").select("set", "component_id")
-    return members.join(named, "set", "left").select(
+    return rows.join(named, "set", "left").select(
         F.col("row").alias(id_column), "n_shingles", F.coalesce("component_id", "row").alias("component_id"))
 
 

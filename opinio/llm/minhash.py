@@ -1,4 +1,4 @@
-"""MinHash fingerprints of texts, and near-duplicate pairs found by their bands.
+"""MinHash fingerprints of texts, and classes of near copies found by their bands.
 
 A fingerprint has the least value of each of many universal hash functions over
 a text's word shingles.  Two texts agree in a component with the probability of their
@@ -7,6 +7,8 @@ Jaccard similarity, so the share of equal components estimates it.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opinio.llm.words import SPACED, distinct_by_text, shingles, split_words, text_blocks, text_column
+from opinio.llm.components import connected_components
+from opinio.llm.jaccard_join import MEMBERS, Verifier, long_list_links, members
+from opinio.llm.words import SPACED, mix, shingles, split_words, text_blocks, text_column
+from opinio.session import work_root
 
 PERMUTATIONS = 64
 SHINGLE_WORDS = 5
-SIMILARITY = 0.75
+PERCENT = 75
 # Components of a band; a pair of similarity 0.75 shares one of 16 bands of 4 with a probability of 0.998.
 BAND = 4
 _HEX = 4  # hexadecimal digits of a component
@@ -32,17 +37,30 @@ def signatures(texts: pa.Array) -> np.ndarray:
     """For each text of a ``text_column`` its components (16 bits each); texts without words have zeros."""
     out = np.zeros((len(texts), PERMUTATIONS), np.uint16)
     for at, end in text_blocks(texts):
-        hashes, offsets = shingles(split_words(texts[at:end], SPACED), SHINGLE_WORDS)
-        full = np.flatnonzero(np.diff(offsets))
-        starts = offsets[full]
-        x = hashes >> np.uint64(32)
-        # Multiply-shift hashing of 32-bit values: the upper half of a * x + b.
-        for k in range(PERMUTATIONS if len(full) else 0):
-            least = np.minimum.reduceat(x * _FACTORS[k] + _SHIFTS[k], starts)
-            out[at + full, k] = (least >> np.uint64(32)).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)
+        out[at:end] = _components(*shingles(split_words(texts[at:end], SPACED), SHINGLE_WORDS))
+    return out
+
+
+def _components(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(offsets) - 1, PERMUTATIONS), np.uint16)
+    full = np.flatnonzero(np.diff(offsets))
+    starts = offsets[full]
+    x = hashes >> np.uint64(32)
+    # Multiply-shift hashing of 32-bit values: the upper half of a * x + b.
+    for k in range(PERMUTATIONS if len(full) else 0):
+        least = np.minimum.reduceat(x * _FACTORS[k] + _SHIFTS[k], starts)
+        out[full, k] = (least >> np.uint64(32)).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)
     return out
 
 
+def _bands(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text a hash of each band's number and components."""
+    values = np.ascontiguousarray(_components(hashes, offsets)).view(np.uint64)
+    keys = mix(values + mix(np.arange(1, values.shape[1] + 1, dtype=np.uint64)))
+    cuts = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.reshape(-1).view(np.int64)))
+
+
 @F.pandas_udf(T.StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """The fingerprint of a whole text in hexadecimal; null counts as empty."""
@@ -59,30 +77,32 @@ def likeness(a: Column, b: Column) -> Column:
     return equal / F.lit(float(PERMUTATIONS))
 
 
-@F.pandas_udf(T.DoubleType())
-def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    def sets(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(text_column(pa.array(column, pa.large_string(), from_pandas=True)), SPACED)
-        return distinct_by_text(*shingles(words, SHINGLE_WORDS))
-    (x, i), (y, j) = sets(a), sets(b)
-    shared = [len(np.intersect1d(x[i[k]:i[k + 1]], y[j[k]:j[k + 1]], assume_unique=True)) for k in range(len(a))]
-    return pd.Series(np.array(shared) / np.maximum(np.diff(i) + np.diff(j) - shared, 1))
-
-
-def near_duplicates_of_first(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, of, similarity``: texts that share a band with the least document of the band's group, verified.
+def near_copy_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``text_hash, class_id, class_size`` for the texts (by ``xxhash64``) of all classes with more than one row.
 
-    Each group of a band is compared with its least document only, so that a
-    group of any size makes as many pairs as it has members.  Similarities are those of the shingle sets.
-    Texts without words have no pairs; copies have similarity 1.
+    Two texts link if they share a band and their shingle sets have a Jaccard
+    similarity of ``percent`` or more; classes are what links connect.
+    ``class_id`` is the least ``doc_id`` of a class and ``class_size`` its number of rows.
+    Texts without words link with nothing.
     """
-    signed = docs.select("doc_id", "text").where("doc_id is not null").withColumn("fingerprint", fingerprint("text"))
-    width = BAND * _HEX
-    bands = signed.where(F.col("fingerprint") != "0" * PERMUTATIONS * _HEX).select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.lit(PERMUTATIONS * _HEX), F.lit(width)),
-        lambda i: F.substring("fingerprint", i, F.lit(width)))).alias("band", "value"))
-    least = bands.groupBy("band", "value").agg(F.min("doc_id").alias("of"))
-    pairs = bands.join(least, ["band", "value"]).where("doc_id != of").select("doc_id", "of").distinct()
-    texts = docs.select("doc_id", "text")
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("of"), F.col("text").alias("other")), "of")
-    return both.select("doc_id", "of", _jaccard("text", "other").alias("similarity")).where(F.col("similarity") >= similarity)
+    work_root(docs.sparkSession)  # where checkpoints go
+    texts = docs.select(F.col("doc_id").alias("row"), "text")
+    rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
+        partial(members, size=SHINGLE_WORDS, more=_bands), f"{MEMBERS}, bands array<long>").where("set is not null").checkpoint()
+    verifier = Verifier(texts, rows, SHINGLE_WORDS, percent)
+    bands = rows.select("set", F.col("n_shingles").alias("n"), F.explode("bands").alias("list"))
+    shared = bands.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
+    entries = bands.join(shared.select("list", "leader"), "list").distinct().checkpoint()
+    # One comparison for each set connects most groups; only lists that it leaves in several parts need more.
+    first = entries.groupBy("set").agg(F.min("leader").alias("a")).where("a < set").select("a", F.col("set").alias("b"))
+    links = verifier.links(first).checkpoint()
+    roots = connected_components(links).withColumnRenamed("node", "set")
+    parts = entries.join(roots, "set", "left").groupBy("list").agg(
+        F.min(F.coalesce("root", "set")).alias("lo"), F.max(F.coalesce("root", "set")).alias("hi")).where("lo < hi")
+    left = entries.join(parts, "list", "left_semi").select("list", "set", "n", F.lit(0).alias("place")).checkpoint()
+    if not left.isEmpty():
+        roots = connected_components(long_list_links(left, links, verifier)).withColumnRenamed("node", "set")
+    copies = rows.groupBy("key", "set").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    copies = copies.join(roots, "set", "left").select("key", "row", "n", F.coalesce("root", "set").alias("root"))
+    classes = copies.groupBy("root").agg(F.min("row").alias("class_id"), F.sum("n").alias("class_size")).where("class_size > 1")
+    return copies.join(classes, "root").select(F.col("key").alias("text_hash"), "class_id", "class_size")

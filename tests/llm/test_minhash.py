@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from opinio.llm.minhash import fingerprint, likeness, near_duplicates_of_first
+from opinio.llm.minhash import fingerprint, likeness, near_copy_classes
 
 
 def test_likeness_estimates_similarity_and_copies_are_found(documents):
@@ -19,6 +19,24 @@ def test_likeness_estimates_similarity_and_copies_are_found(documents):
             .select("doc_id", "f", likeness(F.col("f"), F.col("g")).alias("near")).collect()}
     assert rows[0].near == 1 and abs(rows[1].near - 0.5) < 0.2 and rows[2].near == 1 and rows[3].near > 0.85
     assert rows[4].f == rows[5].f != rows[6].f and rows[6].near < 0.1
-    pairs = near_duplicates_of_first(docs).collect()
-    assert {(r.doc_id, r.of) for r in pairs} == {(2, 0), (3, 0)}
-    assert near_duplicates_of_first(docs.limit(0)).count() == 0
+    assert {(d, c) for d, (c, _) in _classes(docs).items() if d != c} == {(2, 0), (3, 0)}
+    assert near_copy_classes(docs.limit(0)).count() == 0
+
+
+def _classes(docs):
+    rows = docs.withColumn("text_hash", F.xxhash64("text")).join(near_copy_classes(docs), "text_hash")
+    return {r.doc_id: (r.class_id, r.class_size) for r in rows.collect()}
+
+
+def test_links_between_texts_that_are_unlike_the_first_of_their_bands(documents):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    # Made-up texts: all share a long passage, which makes them 0.70 alike; only the two of a pair reach 0.76.
+    passage, texts = words(800), []
+    for _ in range(40):
+        common = passage + words(40)
+        texts += [" ".join(common + words(130)), " ".join(common + words(130))]
+    assert _classes(documents(texts)) == {i: (i - i % 2, 2) for i in range(80)}

@@ -25,8 +25,8 @@ Rule = tuple[str, str, str]
 # Words of which one in a host marks it as unwanted, for learning.
 UNWANTED = ["adult", "casino", "betting", "pills", "viagra", "porn", "xxx", "escort", "warez", "torrent"]
 LONGEST_WORD = 20
-# Rarer words of the pages' text don't split names.
-LEAST_COUNT = 3
+# Least share of the text that an unwanted word counts as, so that its parts don't outweigh it in a text of any size.
+UNWANTED_SHARE = 1e-5
 # Word weights that are broadcast; more are joined by a shuffle.
 BROADCAST_WEIGHTS = 500_000
 
@@ -64,7 +64,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _best_split(name: str, words: list, total: int) -> list[str]:
+def _best_split(name: str, words: list, total: float) -> list[str]:
     """The most probable words; letters that no word covers cost more than any word."""
     ending: dict[int, list] = {}
     for word in words:
@@ -86,15 +86,23 @@ def _best_split(name: str, words: list, total: int) -> list[str]:
     return [w for w, _ in reversed(out)]
 
 
-def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """``name, words`` for the distinct ``name`` values, split by the unigrams ``word, n``."""
+def segment_names(names: DataFrame, counts: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """``name, words`` for the distinct ``name`` values, split by the unigrams ``word, n`` with add-one smoothing.
+
+    ``listed`` words count as at least ``UNWANTED_SHARE`` of the text, also if it doesn't have them.
+    """
     names = names.where("name != ''").distinct()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    counts = counts.checkpoint()
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total += distinct + len(listed) + 1
+    least = max(1.0, total * UNWANTED_SHARE)
+    more = names.sparkSession.createDataFrame([(w, least) for w in listed], "word string, n double")
+    counts = counts.select("word", (F.col("n") + 1.0).alias("n")).union(more).groupBy("word").agg(F.max("n").alias("n"))
     ends = F.explode(F.sequence(F.lit(1), F.length("name")))
     parts = names.select("name", ends.alias("end")).select("name", "end", F.explode(F.transform(
         F.sequence(F.lit(1), F.least("end", F.lit(LONGEST_WORD))),
         lambda n: F.substring("name", F.col("end") - n + 1, n))).alias("word"))
-    known = parts.join(counts.where(F.col("n") >= LEAST_COUNT), "word").groupBy("name").agg(
+    known = parts.join(counts, "word").groupBy("name").agg(
         F.collect_list(F.struct("end", "word", "n")).alias("known"))
 
     def split(batches):
@@ -117,7 +125,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     rows = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     label = F.explode(F.split("host", r"[^\p{L}]+"))
     visible = pages.select(F.regexp_replace("html", r"<[^<>]*+>", " "))
-    names = segment_names(rows.select("host").distinct().select(label.alias("name")), word_counts(visible))
+    names = segment_names(rows.select("host").distinct().select(label.alias("name")), word_counts(visible), unwanted)
     urls = rows.select("host", "path", "found").distinct().withColumn("url", F.struct("host", "path"))
     by_host = (urls.select("host").distinct().select("host", F.posexplode(F.split("host", r"[^\p{L}]+")).alias("i", "name"))
                .join(names, "name").groupBy("host").agg(F.flatten(F.transform(F.array_sort(F.collect_list(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from opinio.llm.jobs import URL_RULES
-from opinio.llm.url_filter import filter_urls
+from opinio.llm.url_filter import UNWANTED, filter_urls
 
 
 def test_rules_segments_and_verdicts(spark):
@@ -26,3 +26,14 @@ def test_rules_segments_and_verdicts(spark):
     assert [found[i].verdict for i in (4, 5, 7)] == ["block"] * 3 and found[2].verdict == found[8].verdict == "allow"
     assert {found[i].verdict for i in range(12, 32)} == {"allow"} and {found[i].verdict for i in range(32, 52)} == {"block"}
     assert filter_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_unwanted_words_stay_whole_in_any_text(spark):
+    # Made-up text of the parts that the words could be split into, and of none of the words.
+    text = ("c as in o w arez tor rent bet ting por n es cort via gra pill s ad ult xx x garden " + "the " * 1000) * 4
+    hosts = [*UNWANTED, *(f"garden{w}" for w in UNWANTED)]
+    pages = spark.createDataFrame([(i, f"http://{h}.net/", text) for i, h in enumerate(hosts)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.host_words for r in filter_urls(pages, []).collect()}
+    for i, word in enumerate(UNWANTED):
+        assert found[i][0] == word and found[i + len(UNWANTED)][:2] == ["garden", word]

@@ -1,10 +1,10 @@
 """A hidden Markov language model, trained with Baum-Welch over Spark partitions.
 
-Frequent words are symbols of their own.  All others share one symbol, within
-which a word has its smoothed unigram probability, so that every text has an
-exact probability.  Each training round sends the model to the tasks, which
-run the forward-backward recursions over their documents; the expected counts
-are summed by symbol in Spark.  Scoring runs the scaled forward recursion over whole texts.
+Every word of the training texts has its own probability in each state, with
+add-one smoothing.  Each training round sends the emissions of frequent words to the
+tasks and joins those of all others to the documents that have them.  The tasks run the
+forward-backward recursions over their documents; the expected counts are summed
+by word in Spark.  Scoring runs the scaled forward recursion over whole texts.
 
 Word counts cover the whole training corpus.  The most frequent words are
 looked up in the tasks; the counts of all others are joined by a shuffle.
@@ -25,8 +25,8 @@ from opinio.llm.words import SPACED, split_words, text_blocks, text_column
 from opinio.session import work_root
 
 STATES = 6
-# Words with a symbol of their own, and words whose counts are looked up in the tasks (16 bytes each).
-SYMBOLS = 4000
+# Words whose emissions are sent to the tasks (8 bytes a state), and words whose counts are looked up there (16 bytes each).
+SYMBOLS = 100_000
 LOOKED_UP = 300_000
 ROUNDS = 4
 # Training cuts texts into segments of so many tokens; scoring doesn't.
@@ -39,7 +39,7 @@ _END = np.uint64(0x5BD1E995)
 class MarkovModel:
     start: np.ndarray       # by state
     step: np.ndarray        # by state and next state
-    emit: np.ndarray        # by symbol and state; symbol 0 stands for all words without one
+    emit: np.ndarray        # by symbol and state; in training and scoring, symbol 0 is an unknown word
 
     @classmethod
     def initial(cls, counts: np.ndarray, states: int) -> MarkovModel:
@@ -124,7 +124,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Lookup:
     words: np.ndarray    # hashes, ascending
     counts: np.ndarray
-    symbols: np.ndarray  # 0 for words without one of their own
+    symbols: np.ndarray  # 0 for words whose emissions are joined
 
 
 def _encoded(batches, lookup):
@@ -140,72 +140,142 @@ def _encoded(batches, lookup):
             owner = np.repeat(np.arange(len(words)), np.diff(offsets))
             near = np.minimum(np.searchsorted(known.words, tokens), max(0, len(known.words) - 1))
             found = known.words[near] == tokens if len(known.words) else np.zeros(len(tokens), bool)
-            symbols = np.where(found, known.symbols[near] if len(known.words) else 0, 0).astype(np.uint16)
+            symbols = np.where(found, known.symbols[near] if len(known.words) else 0, 0).astype(np.uint32)
             score = np.log10(np.where(found, known.counts[near] if len(known.words) else 0, 0) + 1.0)
             rest = np.flatnonzero(~found)
-            cuts = np.searchsorted(rest, offsets)
+            rare = np.flatnonzero(symbols == 0)
             symbol_bytes = [symbols[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             n = end - at
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).slice(at, n) for i in range(3)), pa.array(np.diff(offsets)),
                  pa.array(np.bincount(owner, found, n).astype(np.int64)), pa.array(np.bincount(owner, score, n)),
-                 pa.array(np.bincount(owner, score * (symbols == 0), n)),
-                 pa.array(np.bincount(owner, symbols == 0, n).astype(np.int64)), pa.array(symbol_bytes, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens[rest].view(np.int64)))],
-                [str(i) for i in range(10)])
+                 pa.array(symbol_bytes, pa.binary()), _lists(tokens, rest, offsets), _lists(tokens, rare, offsets)],
+                [str(i) for i in range(9)])
 
 
-_ENCODED = ("_row long, doc_id long, held_out boolean, n_tokens long, n_known long, unigram double, rare double, "
-            "n_rare long, symbols binary, others array<long>")
+def _lists(tokens: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The chosen tokens of each text."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(chosen, offsets).astype(np.int32)),
+                                    pa.array(tokens[chosen].view(np.int64)))
 
 
-def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = column.to_pylist()
-    sizes = np.array([len(x) // 2 for x in texts], np.int64)
-    return np.frombuffer(b"".join(texts), np.uint16), np.concatenate([[0], np.cumsum(sizes)])
+_SCORES = "_row long, doc_id long, held_out boolean, n_tokens long, n_known long, unigram double"
+_ENCODED = f"{_SCORES}, symbols binary, others array<long>, rare array<long>"
+
+
+@dataclass
+class _Smoothed:
+    """A model and what turns expected counts by state into its emissions."""
+
+    model: MarkovModel
+    share: np.ndarray    # of all tokens, by state
+    size: float          # tokens, distinct words and one for unknown words
+
+    @classmethod
+    def of(cls, start, step, counts: np.ndarray, rare: np.ndarray, distinct: int) -> _Smoothed:
+        """From the expected counts of the symbols and the sums of all other words' counts."""
+        by_state = counts.sum(0) + rare + 1e-9
+        out = cls(MarkovModel(start, step, counts), by_state / by_state.sum(), by_state.sum() + distinct + 1)
+        out.model.emit = out.emissions(counts)
+        return out
+
+    def emissions(self, counts: np.ndarray) -> np.ndarray:
+        return (counts / self.share + 1) / self.size
+
+    def sequences(self, symbols: pa.Array, rare: pa.Array, found: pa.Array):
+        """The model with further symbols for the joined words, these words, and the symbols and offsets of the texts."""
+        texts = symbols.to_pylist()
+        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in texts])]).astype(np.int64)
+        out = np.frombuffer(b"".join(texts), np.uint32).astype(np.int64)
+        joined = found.flatten()
+        words, first = np.unique(joined.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+        if not len(words):
+            return self.model, words, out, offsets
+        counts = np.stack([joined.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(len(self.share))], 1)
+        hashes = rare.flatten().to_numpy(zero_copy_only=False)
+        near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        out[out == 0] = np.where(words[near] == hashes, near + len(self.model.emit), 0)
+        emit = np.concatenate([self.model.emit, self.emissions(counts)])
+        return MarkovModel(self.model.start, self.model.step, emit), words, out, offsets
 
 
 def _expected(batches, model):
-    """Sums over all documents of a task: emissions by symbol, steps (-1 - state) and starts (-100)."""
-    model, total = model.value, None
+    """Sums over the documents of a task: emissions by symbol or (symbol 0) word, steps (-1 - state) and starts (-100)."""
+    smoothed, total = model.value, None
+
+    def rows(symbols, words, sums):
+        return pa.RecordBatch.from_arrays([pa.array(symbols, pa.int64()), pa.array(words, pa.int64()), *map(pa.array, sums.T.copy())],
+                                          ["symbol", "word", *(f"s{k}" for k in range(sums.shape[1]))])
     for batch in batches:
         if batch.num_rows:
-            new = model.expected_counts(*_sequences(batch.column(0)))
+            extended, words, symbols, offsets = smoothed.sequences(*batch.columns)
+            starts, steps, emits = extended.expected_counts(symbols, offsets)
+            own = len(smoothed.model.emit)
+            yield rows(np.zeros(len(words), np.int64), words, emits[own:])
+            new = starts, steps, emits[:own]
             total = new if total is None else [a + b for a, b in zip(total, new)]
     if total is not None:
         starts, steps, emits = total
-        seen = np.flatnonzero(emits.any(1))
-        rows = np.concatenate([starts[None], steps, emits[seen]])
+        seen = np.flatnonzero(emits.any(1) & (np.arange(len(emits)) > 0))
         keys = np.concatenate([[-100], -1 - np.arange(len(steps)), seen])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, rows.T.copy())],
-                                         ["symbol", *(f"s{k}" for k in range(rows.shape[1]))])
+        yield rows(keys, np.zeros(len(keys), np.int64), np.concatenate([starts[None], steps, emits[seen]]))
 
 
 def _scored(batches, model):
     for batch in batches:
         if batch.num_rows:
-            found = model.value.log_likelihood(*_sequences(batch.column(8))) / np.log(10)
-            columns = [c for i, c in enumerate(batch.columns) if i != 8]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], [str(i) for i in range(len(columns) + 1)])
+            extended, _, symbols, offsets = model.value.sequences(*batch.columns[6:])
+            found = extended.log_likelihood(symbols, offsets) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(found)], [str(i) for i in range(7)])
+
+
+def _with_counts(encoded: DataFrame, rare: DataFrame | None, states: int) -> DataFrame:
+    """``encoded`` and, as ``found``, the expected counts of each row's words that aren't sent to the tasks."""
+    columns = [f"s{k}" for k in range(states)]
+    if rare is None:
+        kind = ", ".join(["word: bigint", *(f"{c}: double" for c in columns)]).replace(": ", ":")
+        return encoded.withColumn("found", F.array().cast(f"array<struct<{kind}>>"))
+    found = (encoded.select("_row", F.explode(F.array_distinct("rare")).alias("word")).join(rare, "word")
+             .groupBy("_row").agg(F.collect_list(F.struct("word", *columns)).alias("found")))
+    return encoded.join(found, "_row", "left")
 
 
-def train(encoded: DataFrame, counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> MarkovModel:
-    """Baum-Welch over all rows' ``symbols``; ``counts`` are those of the symbols."""
-    model = MarkovModel.initial(counts.astype(float), states)
+def train(encoded: DataFrame, counts: np.ndarray, rare: DataFrame | None, distinct: int, states: int = STATES,
+          rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
+    """Baum-Welch over all rows: the model, and the expected counts by state of all words without a symbol.
+
+    ``counts`` are those of the symbols, ``rare`` has ``word, n`` of all other
+    words (none if null), and ``distinct`` is the number of all words.
+    """
     columns = [f"s{k}" for k in range(states)]
+    sums_of = [F.sum(c).alias(c) for c in columns]
+
+    def totals() -> np.ndarray:
+        return np.array([x or 0.0 for x in rare.agg(*sums_of).first()]) if rare is not None else np.zeros(states)
+
+    # Counts are dealt to the states at random, so that states can part.
+    first = MarkovModel.initial(counts, states)
+    tilt = np.random.default_rng(12).uniform(0.5, 1.5, (len(counts), states))
+    if rare is not None:
+        tilts = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000 + 0.5 for k in range(states)]
+        rare = rare.select("word", *[(F.col("n") * t / sum(tilts[1:], tilts[0])).alias(c) for c, t in zip(columns, tilts)]).checkpoint()
+    model = _Smoothed.of(first.start, first.step, counts[:, None] * tilt / tilt.sum(1, keepdims=True), totals(), distinct)
     for _ in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
-        sums = (encoded.select("symbols").mapInArrow(partial(_expected, model=shared), ", ".join(
-            ["symbol long", *(f"{c} double" for c in columns)])).groupBy("symbol")
-            .agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas().set_index("symbol"))
-        if sums.empty:
+        sums = (_with_counts(encoded, rare, states).select("symbols", "rare", "found").mapInArrow(
+            partial(_expected, model=shared), ", ".join(["symbol long, word long", *(f"{c} double" for c in columns)]))
+            .groupBy("symbol", "word").agg(*sums_of).checkpoint())
+        shared.destroy()  # the sums are written, so nothing reads it again
+        own = sums.where("symbol != 0").drop("word").toArrow().to_pandas().set_index("symbol")
+        if own.empty:
             break
-        # A little of each symbol stays possible in every state.
-        emit = sums.reindex(range(len(counts))).fillna(0).to_numpy() + 0.01
-        step = sums.reindex([-1 - k for k in range(states)]).fillna(0).to_numpy() + 0.01
-        start = sums.loc[-100].to_numpy() + 0.01
-        model = MarkovModel(start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(0))
-    return model
+        if rare is not None:
+            rare = sums.where("symbol = 0").drop("symbol")
+        step = own.reindex([-1 - k for k in range(states)]).fillna(0).to_numpy() + 0.01
+        start = own.loc[-100].to_numpy() + 0.01
+        model = _Smoothed.of(start / start.sum(), step / step.sum(1, keepdims=True),
+                             own.reindex(range(len(counts))).fillna(0).to_numpy(), totals(), distinct)
+    return model, rare
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols: int = SYMBOLS,
@@ -235,22 +305,27 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
     if not texts:
         hashes, number, symbol = hashes[:0], number[:0], symbol[:0]
     by_hash = np.argsort(hashes)
-    own = np.zeros(symbols + 2)
+    own = np.zeros(min(symbols, len(top)) + 2)
     np.add.at(own, symbol[symbol > 0], number[symbol > 0])
-    own[0] = total - own.sum()
-    rare_total, rare_distinct = int(own[0]), distinct - int((symbol > 0).sum())
+    rare = None
+    if len(top) < distinct - (texts > 0) or len(top) > symbols:
+        last = top.iloc[min(symbols, len(top)) - 1]
+        n, word = int(last["n"]), int(last["word"])
+        rare = counts.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word)))
     lookup = context.broadcast(_Lookup(hashes[by_hash], number[by_hash], symbol[by_hash]))
-    encoded = rows.mapInArrow(partial(_encoded, lookup=lookup), _ENCODED).checkpoint()
-    model = train(encoded.where("not held_out"), own, states, rounds)
-    scored = encoded.mapInArrow(partial(_scored, model=context.broadcast(model)),
-                                _ENCODED.replace("symbols binary, ", "") + ", likelihood double")
+    # Dealt by row once, so that the joins of each round needn't move the texts.
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = rows.mapInArrow(partial(_encoded, lookup=lookup), _ENCODED).repartition(blocks, "_row").checkpoint()
+    model, rare = train(encoded.where("not held_out"), own, rare, distinct, states, rounds)
+    scored = _with_counts(encoded, rare, states).select(
+        *[c.split()[0] for c in _SCORES.split(", ")], "symbols", "rare", "found").mapInArrow(
+        partial(_scored, model=context.broadcast(model)), f"{_SCORES}, likelihood double")
     # Words beyond the looked-up ones get their counts by a join.
     others = (encoded.select("_row", F.explode("others").alias("word")).join(counts, "word").groupBy("_row")
               .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more")))
     more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("others").join(others, "_row", "left").select(
+    return scored.join(others, "_row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("unigram") + more - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("likelihood") + F.col("rare") + more
-         - F.col("n_rare") * F.log10(F.lit(float(rare_total + rare_distinct + 1)))).alias("score"))
+        F.col("likelihood").alias("score"))

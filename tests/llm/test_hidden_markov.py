@@ -50,3 +50,11 @@ def test_scores(documents, looked_up):
     assert sum(r.score for r in long) > sum(r.base_score for r in long)  # colour and animal take turns
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
     assert score_texts(docs, F.lit(True)).where("n_known > 0").count() == 0
+
+
+def test_rare_words_have_states(documents):
+    # Made-up texts in which a word of one kind always follows one of the other; only two words are sent to the tasks.
+    rng = random.Random(3)
+    texts = [" ".join(f"a{rng.randrange(5)} b{rng.randrange(5)}" for _ in range(30)) for _ in range(60)]
+    rows = score_texts(documents(texts), F.col("doc_id") % 5 == 2, symbols=2, rounds=16).where("held_out").collect()
+    assert len(rows) == 12 and all(r.score > r.base_score + 15 for r in rows)

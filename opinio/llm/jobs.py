@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.llm.decontamination import benchmark_matches, matched_words
+from opinio.llm.filter_audit import audit_filters, text_failures, with_later_copies
 from opinio.llm.hilbert_shards import curve_shards
 from opinio.llm.hidden_markov import score_texts
 from opinio.llm.jaccard_join import near_duplicate_classes
 from opinio.llm.language_id import identify_language, learn_from
+from opinio.llm.line_quality import fit_line_field, text_quality
 from opinio.llm.personal_data import KINDS, find_personal_data
 from opinio.llm.piece_transducer import encode_pieces
 from opinio.llm.url_filter import filter_urls
 from opinio.sources.tables import read_table
 
 SHARDS = 40
+# Least quality of the documents to keep.
+GOOD_ENOUGH = 0.3
 # Action, host and start of the path.
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -95,3 +99,23 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents under models of six sevenths of them."""
     return score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step, in all 120 orders."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "text", *[failed.alias(f) for f, failed in text_failures(F.col("text")).items()])
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = with_later_copies(docs, "doc_id", "text", "E").join(labels, "doc_id", "left")
+    return audit_filters(rows, {f: F.col(f) for f in "ABCDE"}, F.col("lang"), F.col("quality") == 1, F.col("toxic") == 1)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    known = docs.where(~held_out).join(labels, "doc_id")
+    scored = text_quality(docs.withColumn("held_out", held_out), fit_line_field(known, "text", F.col("quality") == 1))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))

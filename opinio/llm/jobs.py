@@ -115,7 +115,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = docs.where(~held_out).join(labels, "doc_id")
-    scored = text_quality(docs.withColumn("held_out", held_out), fit_line_field(known, "text", F.col("quality") == 1))
-    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
+    field = fit_line_field(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return text_quality(docs.withColumn("held_out", held_out), field).withColumn(
+        "predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))

@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.llm.words import SPACED, split_words, text_blocks, text_column
@@ -208,17 +208,23 @@ def _fitted(batches: Iterator[pa.RecordBatch], start: np.ndarray) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array([v.tolist()]), pa.array([table.num_rows])], ["v", "n"])
 
 
-def fit_line_field(docs: DataFrame, text: str, good: Column, texts_per_label: int = TEXTS_PER_LABEL) -> LineField:
-    """A field fitted to about ``texts_per_label`` texts for which ``good`` is true, and as many for which it is false.
+def fit_line_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", good: str = "quality",
+                   texts_per_label: int = TEXTS_PER_LABEL) -> LineField:
+    """A field fitted to about ``texts_per_label`` texts whose label ``good`` is 1, and as many whose label is another.
 
-    Rows without a label or text are left out.  Without any rows, all texts have a quality of one half.
+    ``labels`` say which ``key`` has which label; the largest of several counts.  The
+    texts are chosen by key before any text is read.  Null labels and texts are
+    left out.  Without any rows, all texts have a quality of one half.
     """
     work_root(docs.sparkSession)
-    known = docs.select(F.col(text).alias("text"), good.cast("int").alias("good")).where("text is not null and good is not null")
+    known = labels.where(F.col(key).isNotNull() & F.col(good).isNotNull()).groupBy(key).agg(
+        F.max((F.col(good) == 1).cast("int")).alias("good"))
     counts = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
-    spot = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    spot = F.pmod(F.xxhash64(key), F.lit(1_000_000))
     most = {k: int(1e6 * texts_per_label / n) + 1 for k, n in counts.items()}
-    chosen = known.where(spot < F.when(F.col("good") == 1, most.get(1, 0)).otherwise(most.get(0, 0)))
+    # The number of chosen keys is bounded by the parameter, so they can be sent to all tasks.
+    chosen = F.broadcast(known.where(spot < F.when(F.col("good") == 1, most.get(1, 0)).otherwise(most.get(0, 0))))
+    chosen = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(chosen, key).select("text", "good")
     sample = chosen.repartition(SHARDS, F.xxhash64("text", F.lit(1))).sortWithinPartitions(F.xxhash64("text")).checkpoint()
     v = np.zeros(3 * _FEATURES + 5)
     for _ in range(ROUNDS):

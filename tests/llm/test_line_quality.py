@@ -88,7 +88,7 @@ def test_unseen_texts_are_told_apart(spark, documents):
 
     marks = [i % 3 > 0 for i in range(240)]
     docs = documents([text(m) for m in marks], good=[str(int(m)) for m in marks], score=["clash"] * 240)
-    field = fit_line_field(docs.where("doc_id < 160"), "text", F.col("good") == "1")
+    field = fit_line_field(docs, docs.where("doc_id < 160").select("doc_id", F.col("good").cast("int").alias("quality")))
     scored = text_quality(docs.where("doc_id >= 160").union(docs.where("doc_id = 160")), field).collect()
     assert len(scored) == 81 and all((r.score >= 0.5) == (r.good == "1") for r in scored)
     odd = text_quality(documents([None, "", "\n \n", "x" * 3_000_000, "1\n" * 200_000]), field).collect()
@@ -96,7 +96,7 @@ def test_unseen_texts_are_told_apart(spark, documents):
 
 
 def test_without_labels_or_rows(documents):
-    docs = documents(["a", "b"], good=[None, None])
-    field = fit_line_field(docs, "text", F.col("good") == "1")
+    docs = documents(["a", "b"])
+    field = fit_line_field(docs, docs.withColumn("quality", F.lit(None).cast("int")))
     assert [r.score for r in text_quality(docs, field).collect()] == [0.5, 0.5]
     assert text_quality(docs.limit(0), field).count() == 0

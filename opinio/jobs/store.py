@@ -9,6 +9,8 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from opinio.operators import reports
 from opinio.operators.ordering import number_rows
 from opinio.session import fresh_dir, work_root
 from opinio.sources import store as store_io
+from opinio.sources.served import ServedStore
 
 LOOKUP_BRAND = "BurgerBarn"
 
@@ -33,23 +36,27 @@ def load_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def served_store(spark: SparkSession, data_dir: str) -> str:
-    """The compacted store of the scored table; written only if the table's files have changed since the last call."""
+def served_store(spark: SparkSession, data_dir: str) -> ServedStore:
+    """The served store of the scored table; written only if the table's files have changed since the last call."""
     files = table(spark, data_dir, "scored_comments").select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     state = files.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(F.xxhash64(*files.columns)))), 256)).first()[0]
-    path = f"{work_root(spark)}/served-{state[:24]}"
-    if store_io.path_exists(spark, f"{path}/_SUCCESS"):
-        return path
-    if store_io.path_exists(spark, path):  # another run is writing it, or has failed to
-        return load_store(spark, data_dir)
-    store_io.compact(scored(spark, data_dir), path)
-    return path
+    store = ServedStore(spark, f"{work_root(spark)}/served-store-{state[:24]}")
+    if store.versions.current() is None:
+        store.publish(scored(spark, data_dir))
+    return store
+
+
+def own_store(spark: SparkSession, data_dir: str) -> ServedStore:
+    """A served store of the scored table that no other job reads, for jobs that change it."""
+    store = ServedStore(spark, fresh_dir(spark, "own-store"))
+    store.publish(scored(spark, data_dir))
+    return store
 
 
 def scored_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs' stored rows read back from a store with the one fixed schema."""
-    return store_io.read_store(spark, served_store(spark, data_dir))
+    return served_store(spark, data_dir).read()
 
 
 SCORED_SCAN_SQL = """
@@ -260,7 +267,7 @@ FROM scored_comments WHERE Entity = '{LOOKUP_BRAND}'
 
 def brand_data_lookup(spark: SparkSession, data_dir: str, brand: str = LOOKUP_BRAND) -> DataFrame:
     """One brand's stored rows newest first, each also as a JSON record."""
-    rows = store_io.read_brand(spark, served_store(spark, data_dir), brand)
+    rows = served_store(spark, data_dir).read_brand(brand)
     ranked = number_rows(rows, reports.lookup_order(), name="rank")
     record = F.to_json(F.struct(*store_io.STORE_COLUMNS), {"ignoreNullFields": "false"})
     return ranked.select("rank", "ID", "Predicted_Sentiment", "Confidence_Score", record.alias("json"))
@@ -295,8 +302,57 @@ def confidence_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def dedupe_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store rewritten without replayed inserts: one row per job and source record."""
-    return store_io.dedupe_store(spark, served_store(spark, data_dir), fresh_dir(spark, "deduped-store"))
+    """The store after replayed inserts were removed from it: one row per job and source record."""
+    store = own_store(spark, data_dir)
+    store.replace(store_io.dedupe_rows)
+    return store.read()
+
+
+def erase_user_comments(spark: SparkSession, data_dir: str, users: Sequence[str] = ("u9000000", "u9000037")) -> DataFrame:
+    """The store after all comments of ``users`` were erased from it, with the compact rows of the same records."""
+    store = own_store(spark, data_dir)
+    store.erase_users(users)
+    return store.read()
+
+
+ERASE_USER_COMMENTS_SQL = """
+WITH gone AS (SELECT source_partition, source_offset FROM scored_comments WHERE ID_User IN ('u9000000', 'u9000037'))
+SELECT ID, Entity, Content, Predicted_Sentiment, Confidence_Score, ID_Comment, ID_User, Comment_Like,
+       Date, source_timestamp, source_partition, source_offset, job, batch_id
+FROM scored_comments s
+WHERE coalesce(ID_User NOT IN ('u9000000', 'u9000037'), true)
+  AND NOT EXISTS (SELECT 1 FROM gone g WHERE g.source_partition = s.source_partition AND g.source_offset = s.source_offset)
+"""
+
+
+def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals per job, brand and label, kept with each stored micro-batch; the logistic job's are stored twice."""
+    store = ServedStore(spark, fresh_dir(spark, "rolled-up-store"))
+    rows = scored(spark, data_dir)
+    store.add(rows)
+    store.add(rows.where("job = 'lr'"))
+    return store.totals()
+
+
+SENTIMENT_ROLLUP_SQL = f"""
+SELECT job, Entity, date_trunc('hour', source_timestamp) AS hour, Predicted_Sentiment AS label, CAST(count(*) AS BIGINT) AS n,
+       avg(Confidence_Score) AS mean_confidence
+FROM scored_comments WHERE Predicted_Sentiment IN {LABELS_IN_SQL} GROUP BY ALL
+"""
+
+
+def confidence_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's confidence line, thinned to the lowest and highest point of 200 sections."""
+    return reports.thinned_series(confidence_series(spark, data_dir))
+
+
+CONFIDENCE_CHART_SQL = f"""
+WITH points AS ({CONFIDENCE_SERIES_SQL}),
+parts AS (SELECT *, CAST((position - 1) * 200 // count(*) OVER (PARTITION BY Entity) AS INTEGER) AS bucket FROM points),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Entity, bucket ORDER BY Confidence_Score, position) AS low,
+                  row_number() OVER (PARTITION BY Entity, bucket ORDER BY Confidence_Score DESC, position) AS high FROM parts)
+SELECT Entity, bucket, position, ID, Confidence_Score FROM ranked WHERE low = 1 OR high = 1
+"""
 
 
 def upsert_scored_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,6 +155,24 @@ def confidence_series(scored: DataFrame) -> DataFrame:
     return numbered.select("Entity", "position", "ID", "Confidence_Score")
 
 
+def thinned_series(series: DataFrame, buckets: int = 200) -> DataFrame:
+    """At most two points for each of a brand's ``buckets`` equal sections: its lowest and its highest score.
+
+    ``series`` comes from ``confidence_series``.  The first of equal scores is
+    taken.  Brands with no more points than sections keep them all.
+    """
+    sizes = series.groupBy("Entity").agg(F.max("position").alias("_points"))
+    score, place = F.col("Confidence_Score"), F.col("position")
+    # The exact quotient: the remainder is taken off before dividing.
+    scaled = (place - 1) * buckets
+    bucket = ((scaled - scaled % F.col("_points")) / F.col("_points")).cast("int")
+    point = F.struct("position", "ID", "Confidence_Score")
+    ends = series.join(sizes, "Entity").groupBy("Entity", bucket.alias("bucket")).agg(
+        F.min_by(point, F.struct(score, place)).alias("low"), F.max_by(point, F.struct(score, -place)).alias("high"))
+    return ends.select("Entity", "bucket", F.explode(F.array_distinct(F.array("low", "high"))).alias("p")).select(
+        "Entity", "bucket", "p.*")
+
+
 def latest_feed(scored: DataFrame) -> DataFrame:
     """Per brand, every stored row ranked newest first (the reverse of the series)."""
     rows = scored.where(F.col("Entity").isNotNull())

@@ -10,7 +10,6 @@ to MLlib with ``CountVectorizerModel.from_vocabulary``.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from multiprocessing.pool import ThreadPool
 
@@ -28,6 +27,7 @@ from opinio.functions.scores import label_of, top_percent
 from opinio.functions.text import add_filtered_words, clean_text, stop_words_stage, tokenizer_stage
 from opinio.operators.features import fit_vocabulary
 from opinio.schema import CLEANED, LABELS_BY_INDEX, MAX_ITER, TOLERANCE, VOCAB_SIZE
+from opinio.sources.versions import Versions
 
 HOLDOUT_MODULUS = 5
 
@@ -139,22 +139,13 @@ def cross_validate(rows: DataFrame, strengths: Sequence[float], fold: str = "fol
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model as the newest version at ``path``; earlier versions stay for the jobs that use them."""
-    version = f"{path.rstrip('/')}/version={time.time_ns():020d}"
-    model.write().save(version)
-    # Marks the version as complete.
-    _on_path(SparkSession.active(), f"{version}/_SUCCESS", lambda fs, p: fs.create(p).close())
+    Versions(SparkSession.active(), path.rstrip("/")).publish(lambda folder: model.write().save(folder))
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The newest complete version at ``path``, or the model that is saved right there."""
-    done = _on_path(spark, f"{path.rstrip('/')}/version=*/_SUCCESS", lambda fs, p: fs.globStatus(p))
-    versions = sorted(status.getPath().getParent().toString() for status in done or [])
-    return PipelineModel.read().session(spark).load(versions[-1] if versions else path)
-
-
-def _on_path(spark: SparkSession, path: str, action):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return action(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath)
+    """The newest version at ``path``, or the model that is saved right there."""
+    current = Versions(spark, path.rstrip("/")).current()
+    return PipelineModel.read().session(spark).load(current.path if current else path)
 
 
 def prediction_column(kind: str) -> str:

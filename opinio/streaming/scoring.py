@@ -28,11 +28,15 @@ from opinio.operators.linear import TermModel, score_logistic, score_one_vs_rest
 from opinio.plans.training import apply_model
 from opinio.schema import CLEANED
 from opinio.sources import store as store_io
+from opinio.sources.served import ServedStore
 from opinio.sources.tables import spread
+from opinio.sources.versions import found_paths, on_path
 
 FULL_COLUMNS = ["ID", "Entity", "Content", "Predicted_Sentiment", "Confidence_Score", "ID_Comment",
                 "ID_User", "Comment_Like", "Date"]
 COMPACT_COLUMNS = ["ID", "Entity", "Content", "Predicted_Sentiment", "Confidence_Score"]
+# Folder beside the rejects with what was repaired, and the mark of a finished repair.
+REPAIRS, DONE = "_repairs", "_DONE"
 REJECT_COLUMNS = ["partition", "offset", "timestamp", "payload", "reason"]
 
 
@@ -63,14 +67,22 @@ def rescore(spark: SparkSession, rows: DataFrame, model: TermModel) -> DataFrame
         *columns, "old_sentiment", "Predicted_Sentiment", "Confidence_Score")
 
 
+def write_batch(scored: DataFrame, store: str | ServedStore, job: str, batch_id: int, rows: int) -> None:
+    """Store the scored rows of one micro-batch, replacing any earlier write of it."""
+    if isinstance(store, ServedStore):
+        store.add(scored.withColumns({"job": F.lit(job), "batch_id": F.lit(batch_id).cast("bigint")}))
+    else:
+        store_io.write_batch(scored, store, job, batch_id, rows=rows)
+
+
 @dataclass
 class ScoringJob:
     """One scoring job: its name, model and output shape.
 
     ``kind`` is ``'lr'`` (full rows, probability confidence) or ``'svm'``
     (compact rows, confidence 100).  The model is either a ``TermModel``
-    or a fitted ``PipelineModel`` of the same kind.  Scored rows go to the
-    Parquet store at ``store``, or to ``sink`` if given: a function of a
+    or a fitted ``PipelineModel`` of the same kind.  Scored rows go to
+    ``store``, the folder of a Parquet store or a ``ServedStore``, or to ``sink`` if given: a function of a
     micro-batch's store rows, which must replace the rows of a replayed batch
     (``sources.documents.write_documents`` does, by key).
     """
@@ -78,7 +90,7 @@ class ScoringJob:
     job: str
     kind: str
     model: TermModel | PipelineModel
-    store: str | None
+    store: str | ServedStore | None
     rejects: str
     sink: Callable[[DataFrame], None] | None = None
 
@@ -98,7 +110,7 @@ class ScoringJob:
             if self.sink is not None:
                 self.sink(scored.withColumns({"job": F.lit(self.job), "batch_id": F.lit(batch_id).cast("bigint")}))
             else:
-                store_io.write_batch(scored, self.store, self.job, batch_id, rows=valid.count())
+                write_batch(scored, self.store, self.job, batch_id, valid.count())
         finally:
             decoded.unpersist()
 
@@ -131,10 +143,55 @@ def start_scoring(records: DataFrame, job: ScoringJob, checkpoint: str,
     return writer.start()
 
 
-def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    """Every rejected record of every job and batch; empty when nothing was rejected."""
+def read_rejects(spark: SparkSession, rejects: str, job: str | None = None) -> DataFrame:
+    """Every rejected record of one or all jobs that has not been repaired since; empty when there is none."""
     schema = "partition int, offset bigint, timestamp timestamp, payload string, reason string"
     if not store_io.path_exists(spark, rejects):
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema + ", job string, batch_id bigint").option("basePath", rejects)
-            .parquet(rejects).select(*REJECT_COLUMNS))
+    rows = spark.read.schema(schema + ", job string, batch_id bigint").option("basePath", rejects).parquet(rejects)
+    if job is not None:
+        rows = rows.where(F.col("job") == job)
+    done = [path.rsplit("/", 1)[0] for path in found_paths(spark, f"{rejects}/{REPAIRS}/job={job or '*'}/batch_id=*/{DONE}")]
+    if done:
+        repaired = spark.read.schema("source_partition int, source_offset bigint, job string").option(
+            "basePath", f"{rejects}/{REPAIRS}").parquet(*done)
+        rows = rows.join(repaired, (rows["partition"] == repaired["source_partition"]) & (rows["job"] == repaired["job"])
+                         & (rows["offset"] == repaired["source_offset"]), "left_anti")
+    return rows.select(*REJECT_COLUMNS)
+
+
+def replay_rejects(spark: SparkSession, job: ScoringJob) -> int | None:
+    """Repair the job's rejected records that lack only the cleaned text, and add them to its store.
+
+    They are scored like all others and stored as one batch below 0, where no
+    stream writes; its number is returned, or None if nothing can be repaired.
+    The scored rows are first written beside the rejects.  A replay that was
+    broken off is finished from there by the next one, under the same
+    number, so no record is stored twice.  Once they are in the store, ``read_rejects``
+    leaves the records out.
+    """
+    repairs = f"{job.rejects}/{REPAIRS}/job={job.job}"
+    ready, done = (found_paths(spark, f"{repairs}/batch_id=*/{mark}") for mark in ("_SUCCESS", DONE))
+    begun = {path.rsplit("/", 1)[0] for path in ready} - {path.rsplit("/", 1)[0] for path in done}
+    if begun:
+        plan = begun.pop()
+    else:
+        plan = f"{repairs}/batch_id={_free_number(spark, job)}"
+        rejected = read_rejects(spark, job.rejects, job.job).where("reason = 'missing_cleaned_content'")
+        records = decode_messages(rejected.withColumn("value", F.encode("payload", "utf-8")))
+        cleaned = records.where("ID is not null and Content is not null").withColumn(CLEANED, clean_text(F.col("Content")))
+        job.score(spark, cleaned).write.mode("overwrite").parquet(plan)
+    rows, batch_id = spark.read.parquet(plan), int(plan.rsplit("=", 1)[1])
+    count = rows.count()
+    if count:
+        write_batch(rows, job.store, job.job, batch_id, count)
+    on_path(spark, f"{plan}/{DONE}", lambda fs, p: fs.create(p).close())
+    return batch_id if count else None
+
+
+def _free_number(spark: SparkSession, job: ScoringJob) -> int:
+    """The first number below 0 that neither the job's store nor an earlier replay has used."""
+    rows = job.store.read() if isinstance(job.store, ServedStore) else store_io.read_store(spark, job.store)
+    used = rows.where(F.col("job") == job.job).agg(F.min("batch_id")).first()[0] or 0
+    replays = [int(p.rsplit("=", 1)[1]) for p in found_paths(spark, f"{job.rejects}/{REPAIRS}/job={job.job}/batch_id=*")]
+    return min([used, 0, *replays]) - 1

@@ -6,26 +6,22 @@ checkpoint and has no watermark, because the counts are all-time and a
 late row counts like any other.  In ``complete`` mode each trigger emits
 the whole summary; shares are a projection of the counts.
 
-Each trigger writes a new version beside the last one.  ``read_summary``
-returns the newest complete version, so readers never find a summary that is
-half written.
+Each trigger publishes a new version of the summary (``sources.versions``),
+so readers never find one that is half written.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.functions.scores import share_percent
 from opinio.operators.reports import label_counts
 from opinio.schema import DISPLAY_ORDER
+from opinio.sources.versions import Versions
 
 SUMMARY_INTERVAL = "2 seconds"
 SUMMARY_SCHEMA = "Entity string, label string, n bigint, total bigint, share double"
-# Versions of one run that stay for readers that are still at them.
-KEPT_VERSIONS = 30
 
 
 def summary_counts(scored_stream: DataFrame, job: str = "lr") -> DataFrame:
@@ -51,16 +47,11 @@ def complete_summary(rows: DataFrame, brands: DataFrame) -> DataFrame:
 def start_summary(scored_stream: DataFrame, out: str, checkpoint: str, job: str = "lr",
                   available_now: bool = False, interval: str = SUMMARY_INTERVAL):
     """Add a version of the summary to ``out`` on every trigger; see ``read_summary``."""
-    written: list[str] = []
+    versions = Versions(scored_stream.sparkSession, out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        """Write the counts of this trigger, and delete this run's versions that nobody reads any more."""
-        version = f"{out.rstrip('/')}/version={time.time_ns():020d}"
-        summary_rows(batch).coalesce(1).write.mode("error").parquet(version)
-        written.append(version)
-        while len(written) > KEPT_VERSIONS:
-            _path(batch.sparkSession, written[0], lambda fs, path: fs.delete(path, True))
-            del written[0]
+        """Publish the counts of this trigger."""
+        versions.publish(summary_rows(batch).repartition(1).write.parquet)
 
     writer = (summary_counts(scored_stream, job).writeStream.outputMode("complete")
               .queryName(f"summary-{job}").option("checkpointLocation", checkpoint)
@@ -69,16 +60,7 @@ def start_summary(scored_stream: DataFrame, out: str, checkpoint: str, job: str
     return writer.start()
 
 
-def _path(spark: SparkSession, path: str, action):
-    """Apply an action to a path and its Hadoop file system."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return action(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath)
-
-
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete summary in ``out``; empty before the first one."""
-    done = _path(spark, f"{out.rstrip('/')}/version=*/_SUCCESS", lambda fs, path: fs.globStatus(path))
-    versions = sorted(status.getPath().getParent().toString() for status in done or [])
-    if not versions:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(versions[-1])
+    """The newest summary in ``out``; empty before the first one."""
+    current = Versions(spark, out).current()
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(current.path) if current else spark.createDataFrame([], SUMMARY_SCHEMA)

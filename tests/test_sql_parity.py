@@ -17,6 +17,7 @@ CASES = [
     (store, "confidence_series"), (store, "latest_feed"), (store, "filter_entity"),
     (store, "scorer_agreement"), (store, "scored_scan"),
     (store, "brand_volume_by_day"), (store, "late_arrivals"),
+    (store, "erase_user_comments"), (store, "sentiment_rollup"), (store, "confidence_chart"),
     (topic, "tokenize"), (topic, "remove_stop_words"), (topic, "term_counts"), (topic, "tfidf"),
     (topic, "top_terms_per_brand"), (topic, "score_svm_ovr"), (topic, "flagship_brand_sentiment"),
     (topic, "project_scored_compact"), (topic, "sentiment_drivers"), (topic, "topic_accuracy"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from opinio.schema import TOPIC_SCHEMA
 from opinio.session import fresh_dir
 from opinio.sources import store as store_io
 from opinio.sources.topic import read_topic_stream
+from opinio.sources.versions import Versions
 from opinio.streaming import scoring, summary
 from tests.compare import canon_rows
 
@@ -170,9 +172,14 @@ def test_summary_readers_see_only_complete_versions(spark):
     out = fresh_dir(spark, "sum")
     assert summary.read_summary(spark, out).count() == 0
     row = ("A", "Positive", 1, 1, 100.0)  # invented counts
-    spark.createDataFrame([row], summary.SUMMARY_SCHEMA).write.parquet(f"{out}/version=1")
-    spark.createDataFrame([], summary.SUMMARY_SCHEMA).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/version=2")
+    Versions(spark, out).publish(spark.createDataFrame([row], summary.SUMMARY_SCHEMA).write.parquet)
+
+    def stopped(folder):
+        spark.createDataFrame([], summary.SUMMARY_SCHEMA).write.parquet(folder)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Versions(spark, out).publish(stopped)
     assert [tuple(r) for r in summary.read_summary(spark, out).collect()] == [row]
 
 

@@ -18,6 +18,7 @@ from opinio.functions.text import ENGLISH_STOP_WORDS, add_filtered_words, clean_
 from opinio.jobs.common import table, topic_records
 from opinio.operators import features
 from opinio.plans import training
+from opinio.plans.calibration import calibrate
 from opinio.schema import CLEANED
 from opinio.session import fresh_dir
 
@@ -186,3 +187,46 @@ def fit_and_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = training.apply_model(model, valid, "lr")
     return scored.select("partition", "offset", F.col("prediction_index").alias("prediction"),
                          "Predicted_Sentiment", "Confidence_Score")
+
+
+def calibrate_confidence(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit a model on three fifths of the labelled comments and its correction on another; scores of the last fifth.
+
+    Both are saved to ``path`` for scoring jobs.
+    """
+    indexed = training.label_index(training_rows(spark, data_dir)).where("usable")
+    rows = indexed.withColumn("fold", F.col("sample_id") % training.HOLDOUT_MODULUS).withColumn(
+        CLEANED, clean_text(F.col("Content")))
+    fitted_on = rows.where("fold >= 2")
+    training.check_classes(fitted_on)
+    model = calibrate(training.fit_text_model(fitted_on), rows.where("fold = 1"))
+    model.save(path or fresh_dir(spark, "model-calibrated"))
+    scored = model.apply(rows.where("fold = 0").select("sample_id", "label", CLEANED))
+    return scored.select("sample_id", "label", F.col("prediction_index").alias("prediction"), "raw", "Confidence_Score")
+
+
+def term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words differ most in frequency between the training comments and those of the topic."""
+    topic = add_filtered_words(decode(topic_records(spark, data_dir)).where(F.col("reason").isNull()), CLEANED)
+    return features.term_divergence(corpus(spark, data_dir), topic, ("train_count", "topic_count"))
+
+
+TERM_DRIFT_SQL = CORPUS_SQL + f""",
+raw AS (SELECT decode(value) AS v FROM comment_messages),
+obj AS (SELECT v FROM raw WHERE CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END),
+cleaned AS (SELECT lower(json_extract_string(v, '$."Cleaned Content"')) AS low FROM obj
+            WHERE TRY_CAST(NULLIF(regexp_extract(json_extract_string(v, '$.ID'), '^{_SEP}*([+-]?[0-9]+){_SEP}*$', 1), '') AS BIGINT)
+                  IS NOT NULL AND json_extract_string(v, '$."Cleaned Content"') IS NOT NULL),
+trimmed AS (SELECT low, regexp_replace(low, '{_SEP}+$', '') AS st FROM cleaned),
+seen AS (SELECT unnest(CASE WHEN low = '' THEN [''] WHEN st = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(st, '{_SEP}') END) AS term
+         FROM trimmed),
+here AS (SELECT term, count(*) AS count FROM seen WHERE NOT list_contains({_STOPS}, term) GROUP BY term),
+both_sides AS (SELECT coalesce(f.term, h.term) AS term, coalesce(f.count, 0) AS train_count, coalesce(h.count, 0) AS topic_count
+               FROM freq f FULL JOIN here h ON f.term = h.term),
+shares AS (SELECT *, train_count / NULLIF(sum(train_count) OVER (), 0) AS p, topic_count / NULLIF(sum(topic_count) OVER (), 0) AS q
+           FROM both_sides),
+parts AS (SELECT term, CAST(train_count AS BIGINT) AS train_count, CAST(topic_count AS BIGINT) AS topic_count,
+                 (CASE WHEN p = 0 THEN 0 ELSE p * log2(p / ((p + q) / 2)) END
+                  + CASE WHEN q = 0 THEN 0 ELSE q * log2(q / ((p + q) / 2)) END) / 2 AS divergence FROM shares)
+SELECT *, row_number() OVER (ORDER BY divergence DESC NULLS LAST, term) AS rank FROM parts
+"""

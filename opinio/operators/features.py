@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from opinio.operators.ordering import number_rows
 from opinio.schema import VOCAB_SIZE
+from opinio.session import work_root
 
 # Largest term table joined by broadcast; larger ones are joined by shuffle.
 TERM_BROADCAST_ROWS = VOCAB_SIZE
@@ -67,6 +68,27 @@ def fit_idf(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
                              F.log((F.lit(n_docs) + 1) / (F.col("doc_freq") + 1)).alias("idf"))
 
 
+def term_divergence(first: DataFrame, second: DataFrame, names: tuple[str, str] = ("first_count", "second_count")) -> DataFrame:
+    """Every term of two corpora with its counts and its part in their Jensen-Shannon divergence, rank 1 for the largest.
+
+    All parts add up to 0 for equal distributions and to 1 for corpora without a
+    common term.  They are null if a corpus has no tokens.  Ties go by term.
+    """
+    counts = [term_frequencies(docs).select("term", F.col("count").alias(name)) for docs, name in zip((first, second), names)]
+    work_root(first.sparkSession)
+    terms = counts[0].join(counts[1], "term", "full").select(
+        "term", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in names]).checkpoint()
+    sizes = terms.agg(*[F.sum(name) for name in names]).first()
+    if all(sizes):
+        p, q = (F.col(name) / size for name, size in zip(names, sizes))
+        middle = (p + q) / 2
+        parts = [F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0) for share in (p, q)]
+        divergence = (parts[0] + parts[1]) / 2
+    else:
+        divergence = F.lit(None).cast("double")
+    return number_rows(terms.withColumn("divergence", divergence), [F.desc_nulls_last("divergence"), F.asc("term")], name="rank")
+
+
 def term_counts(docs: DataFrame, terms: DataFrame, key: Sequence[str],
                 tokens_col: str = "filtered_words") -> DataFrame:
     """(key..., term, count) for each document and vocabulary term it contains."""

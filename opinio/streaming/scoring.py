@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from opinio.functions.messages import decode_messages
 from opinio.functions.text import add_filtered_words, clean_text
 from opinio.operators.linear import TermModel, score_logistic, score_one_vs_rest
+from opinio.plans.calibration import CalibratedModel
 from opinio.plans.training import apply_model
 from opinio.schema import CLEANED
 from opinio.sources import store as store_io
@@ -41,7 +42,7 @@ REJECT_COLUMNS = ["partition", "offset", "timestamp", "payload", "reason"]
 
 
 def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
-               model: TermModel | PipelineModel) -> DataFrame:
+               model: TermModel | PipelineModel | CalibratedModel) -> DataFrame:
     """Score decoded valid records and project the row a job stores.
 
     ``kind='lr'`` gives the full row, ``'svm'`` the compact one; both end
@@ -50,6 +51,8 @@ def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
     if isinstance(model, TermModel):
         tokens = add_filtered_words(valid, CLEANED)
         scored = score_logistic(tokens, spark, model) if kind == "lr" else score_one_vs_rest(tokens, spark, model)
+    elif isinstance(model, CalibratedModel):
+        scored = model.apply(valid)
     else:
         scored = apply_model(model, valid, kind)
     columns = FULL_COLUMNS if kind == "lr" else COMPACT_COLUMNS
@@ -81,7 +84,7 @@ class ScoringJob:
 
     ``kind`` is ``'lr'`` (full rows, probability confidence) or ``'svm'``
     (compact rows, confidence 100).  The model is either a ``TermModel``
-    or a fitted ``PipelineModel`` of the same kind.  Scored rows go to
+    or a fitted ``PipelineModel`` of the same kind, for ``'lr'`` also with corrected confidence.  Scored rows go to
     ``store``, the folder of a Parquet store or a ``ServedStore``, or to ``sink`` if given: a function of a
     micro-batch's store rows, which must replace the rows of a replayed batch
     (``sources.documents.write_documents`` does, by key).
@@ -89,7 +92,7 @@ class ScoringJob:
 
     job: str
     kind: str
-    model: TermModel | PipelineModel
+    model: TermModel | PipelineModel | CalibratedModel
     store: str | ServedStore | None
     rejects: str
     sink: Callable[[DataFrame], None] | None = None
@@ -115,7 +118,7 @@ class ScoringJob:
             decoded.unpersist()
 
 
-def scored_records(records: DataFrame, kind: str, model: TermModel | PipelineModel) -> DataFrame:
+def scored_records(records: DataFrame, kind: str, model: TermModel | PipelineModel | CalibratedModel) -> DataFrame:
     """The valid records of a topic stream with their scores and ``job`` (the kind), as a stream.
 
     For live aggregates: a query over it counts each record once under its own

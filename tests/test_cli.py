@@ -40,8 +40,8 @@ def test_train_then_stream_scores_the_topic(spark, small_dir, tmp_path):
 
 def test_a_second_lookup_writes_nothing_and_reads_one_brand(spark, small_dir):
     first = store.served_store(spark, small_dir).versions.current()
-    files = spark.read.parquet(first).inputFiles()
+    files = spark.read.parquet(f"{first.path}/rows").inputFiles()
     assert store.served_store(spark, small_dir).versions.current() == first
     found = store.brand_data_lookup(spark, small_dir)
     assert found.count() == store.filter_entity(spark, small_dir).count() > 0
-    assert spark.read.parquet(first).inputFiles() == files
+    assert spark.read.parquet(f"{first.path}/rows").inputFiles() == files

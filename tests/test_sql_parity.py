@@ -21,7 +21,7 @@ CASES = [
     (topic, "tokenize"), (topic, "remove_stop_words"), (topic, "term_counts"), (topic, "tfidf"),
     (topic, "top_terms_per_brand"), (topic, "score_svm_ovr"), (topic, "flagship_brand_sentiment"),
     (topic, "project_scored_compact"), (topic, "sentiment_drivers"), (topic, "topic_accuracy"),
-    (models, "training_label_index"), (models, "fit_vocabulary"),
+    (models, "training_label_index"), (models, "fit_vocabulary"), (models, "term_drift"),
     (streams, "stream_source"), (streams, "stream_reject_invalid"), (streams, "stream_sentiment_summary"),
 ]
 

@@ -8,6 +8,8 @@ a bad field becomes NULL without losing the other fields of the record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +31,10 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
+def decode_messages(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Decode topic records into typed comment fields plus a reject reason.
 
-    Keeps ``partition``, ``offset`` and ``timestamp`` of each record and
+    Keeps ``partition``, ``offset``, ``timestamp`` and the columns ``also`` of each record and
     adds ``payload``, the eight message fields and ``reason`` (NULL for a
     valid record).  Works on batch and streaming DataFrames alike.
     """
@@ -42,13 +44,13 @@ def decode_messages(records: DataFrame) -> DataFrame:
     # on the decoded fields cannot be pushed below a generator, whereas a
     # plain projection would let the optimizer copy the parse into each one.
     decoded = records.select(
-        "partition", "offset", "timestamp",
+        *also, "partition", "offset", "timestamp",
         F.inline(F.array(F.struct(payload.alias("payload"), data.alias("_data")))),
     )
     d = F.get("_data", F.lit(0))
     is_object = (F.size("_data") == 2) & d.isNotNull() & F.get("_data", F.lit(1))[_END_FIELD].eqNullSafe("1")
     fields = decoded.select(
-        "partition", "offset", "timestamp", "payload",
+        *also, "partition", "offset", "timestamp", "payload",
         F.coalesce(is_object, F.lit(False)).alias("_is_object"),
         parse_bigint(d["ID"]).alias("ID"),
         d["Entity"].alias("Entity"),

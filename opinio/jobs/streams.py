@@ -98,7 +98,7 @@ def stream_reject_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records the scoring job set aside, with the reason, while the rest were stored."""
     store, rejects = fresh_dir(spark, "store"), fresh_dir(spark, "rejects")
     run_scoring(spark, data_dir, ("lr",), store, rejects)
-    return scoring.read_rejects(spark, rejects)
+    return scoring.read_rejects(spark, rejects).select(*scoring.REJECT_COLUMNS)
 
 
 def shared_store_two_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +125,8 @@ def stream_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live all-time summary of the topic itself, scored on the way, once it has caught up."""
     out, checkpoint = fresh_dir(spark, "summary"), fresh_dir(spark, "checkpoint-summary")
-    scored = scoring.scored_records(topic_stream(spark, data_dir), "lr", fixed_model(spark, data_dir))
-    await_done(summary.start_summary(scored, out, checkpoint, job="lr", available_now=True))
+    await_done(summary.start_topic_summary(topic_stream(spark, data_dir), fixed_model(spark, data_dir), out, checkpoint,
+                                           available_now=True))
     return summary.read_summary(spark, out)
 
 

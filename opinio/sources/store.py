@@ -48,7 +48,8 @@ _JOB_NAME = re.compile(r"^[A-Za-z0-9_-]+$")
 # Offsets of one source partition that share a folder of the keyed (upsert) store.
 OFFSETS_PER_FOLDER = 1_000_000
 KEYED_PARTITIONS = ["job", "source_partition", "bucket"]
-KEYED_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("bucket", T.LongType(), True)])
+KEYED_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("topic", T.StringType(), True),
+                                                   T.StructField("bucket", T.LongType(), True)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,12 +65,12 @@ def _check_job(job: str) -> str:
     return job
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """Select the store columns in order, adding NULL for those a job does not write."""
-    fields = {f.name: f.dataType for f in STORE_SCHEMA.fields}
+def conform(df: DataFrame, *more: str) -> DataFrame:
+    """Select the store columns and ``more`` text columns in order, adding NULL for those a job does not write."""
+    fields = {f.name: f.dataType for f in STORE_SCHEMA.fields} | {c: T.StringType() for c in more}
     present = set(df.columns)
     return df.select(*[(F.col(c) if c in present else F.lit(None)).cast(fields[c]).alias(c)
-                       for c in STORE_COLUMNS])
+                       for c in [*STORE_COLUMNS, *more]])
 
 
 # Partition columns of the compacted serving layout.
@@ -195,7 +196,7 @@ def dedupe_store(spark: SparkSession, store: str, out: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, store: str, updates: DataFrame, span: int = OFFSETS_PER_FOLDER) -> None:
-    """Merge rows into a store keyed by (job, source partition, source offset).
+    """Merge rows into a store keyed by (job, topic, source partition, source offset); rows without a topic have a null one.
 
     The keyed store is partitioned by job, source partition and range of
     ``span`` offsets (the same at every call).  Only the folders that receive
@@ -205,8 +206,8 @@ def upsert(spark: SparkSession, store: str, updates: DataFrame, span: int = OFFS
     its largest ``batch_id``, and on a tie the incoming row.  Rows with a NULL
     key part are not stored.  Applying the same rows again changes nothing.
     """
-    key = ["job", "source_partition", "source_offset"]
-    incoming = (conform(updates)
+    key = ["job", "topic", "source_partition", "source_offset"]
+    incoming = (conform(updates, "topic")
                 .where(F.col("job").isNotNull() & F.col("source_partition").isNotNull()
                        & F.col("source_offset").isNotNull())
                 .withColumn("bucket", F.floor(F.col("source_offset") / span).cast("bigint"))
@@ -221,7 +222,7 @@ def upsert(spark: SparkSession, store: str, updates: DataFrame, span: int = OFFS
         existing = existing.where(F.col("bucket").between(first, last)).join(
             incoming.select(*KEYED_PARTITIONS).distinct(), KEYED_PARTITIONS, "left_semi").withColumn("_new", F.lit(0))
         merged = incoming.unionByName(existing.select(*incoming.columns))
-    latest = F.max_by(F.struct(*STORE_COLUMNS, "bucket"),
+    latest = F.max_by(F.struct(*STORE_COLUMNS, "topic", "bucket"),
                       F.struct(F.col("batch_id"), F.col("_new")))
     work_root(spark)
     result = merged.groupBy(*key).agg(latest.alias("r")).select("r.*").checkpoint(eager=True)
@@ -230,11 +231,11 @@ def upsert(spark: SparkSession, store: str, updates: DataFrame, span: int = OFFS
      .option("partitionOverwriteMode", "dynamic").partitionBy(*KEYED_PARTITIONS).parquet(store))
 
 
-def read_keyed_store(spark: SparkSession, store: str) -> DataFrame:
-    """The keyed store with the 14 store columns; empty before the first upsert."""
+def read_keyed_store(spark: SparkSession, store: str, *more: str) -> DataFrame:
+    """The keyed store with the 14 store columns, and ``topic`` on request; empty before the first upsert."""
     if not path_exists(spark, store):
-        return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
-    return spark.read.schema(KEYED_SCHEMA).option("basePath", store).parquet(store).select(*STORE_COLUMNS)
+        return spark.createDataFrame([], KEYED_SCHEMA).select(*STORE_COLUMNS, *more)
+    return spark.read.schema(KEYED_SCHEMA).option("basePath", store).parquet(store).select(*STORE_COLUMNS, *more)
 
 
 def to_json_lines(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ which is how the jobs run offline; both give the same streaming schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,19 @@ from opinio.schema import TOPIC_SCHEMA
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                      topic: str | None = None, file_glob: str | None = None,
+                      topic: str | Sequence[str] | None = None, file_glob: str | None = None,
                       max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """An unbounded stream of topic records, starting at the earliest record.
 
     ``fmt='kafka'``: ``source`` is the bootstrap server list and ``topic``
-    the topic name.  ``fmt='parquet'``: ``source`` is a folder of record
-    files; new files are picked up as they arrive.  ``max_per_trigger``
+    the topic name, or several.  ``fmt='parquet'``: ``source`` is a folder of record
+    files; new files are picked up as they arrive, and ``topic`` selects records by theirs.  ``max_per_trigger``
     bounds each micro-batch (offsets for Kafka, files for Parquet).
     """
-    reader = spark.readStream
+    reader, topics = spark.readStream, [topic] if isinstance(topic, str) else topic
     if fmt == "kafka":
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", topic).option("startingOffsets", "earliest"))
+                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         for key, value in (options or {}).items():
@@ -41,7 +43,8 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(source)
+    records = reader.load(source)
+    return records.where(F.col("topic").isin(list(topics))) if topics else records
 
 
 def record_text(records: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Alerts when a brand draws far more negative comments on a day than in the week before.
 
-A streaming aggregation counts all and negative comments per brand and UTC
-day of arrival.  Each trigger publishes the scores of all days, and adds newly risen
-alerts to an output of their own.  An alert is raised once per brand and day.
+All and negative comments are counted per brand and UTC day of arrival.  Each
+trigger publishes the scores of all days, and adds newly risen alerts to an
+output of their own.  An alert is raised once per brand and day.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opinio.functions.messages import valid_messages
+from opinio.operators.linear import TermModel
 from opinio.sources.store import path_exists
-from opinio.sources.versions import Versions
+from opinio.sources.versions import Version, Versions
+from opinio.streaming.scoring import score_rows
+from opinio.streaming.totals import start_totals
 
 BASE_DAYS = 7
 LEAST_SCORE = 3.0
@@ -43,23 +48,23 @@ def scored_days(days: DataFrame, base_days: int = BASE_DAYS, least: float = LEAS
     return rows.withColumn("score", score).withColumn("alert", F.col("score") >= least)
 
 
-def start_alerts(scored_stream: DataFrame, out: str, alerts: str, checkpoint: str, available_now: bool = False,
-                 interval: str = "1 minute"):
+def start_alerts(records: DataFrame, model: TermModel | PipelineModel, out: str, alerts: str, checkpoint: str,
+                 available_now: bool = False, interval: str = "1 minute"):
     """Publish the scores of all brands and days at ``out``, and add each new alert to the Parquet table ``alerts``."""
-    versions = Versions(scored_stream.sparkSession, out)
+    def count(batch: DataFrame) -> DataFrame:
+        return daily_negatives(score_rows(batch.sparkSession, valid_messages(batch), "lr", model))
 
-    def publish(days: DataFrame, batch_id: int) -> None:
-        version = versions.publish(scored_days(days).repartition(1).write.parquet)
-        spark = days.sparkSession
+    def notify(version: Version) -> None:
+        """Add the alerts that haven't been raised yet."""
+        spark = records.sparkSession
         risen = spark.read.schema(ALERT_SCHEMA).parquet(version.path).where("alert")
         if path_exists(spark, alerts):
             risen = risen.join(spark.read.schema(ALERT_SCHEMA).parquet(alerts), ["Entity", "day"], "left_anti")
         if not risen.isEmpty():
             risen.repartition(1).write.mode("append").parquet(alerts)
 
-    writer = (daily_negatives(scored_stream).writeStream.outputMode("complete").queryName("alerts")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    return start_totals(records, out, checkpoint, ["Entity", "day"], ["n", "negative"], count, scored_days, notify,
+                        available_now, interval)
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:

@@ -46,7 +46,7 @@ def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
     """Score decoded valid records and project the row a job stores.
 
     ``kind='lr'`` gives the full row, ``'svm'`` the compact one; both end
-    with the record's arrival key.
+    with the record's arrival key, and its topic if it is known.
     """
     if isinstance(model, TermModel):
         tokens = add_filtered_words(valid, CLEANED)
@@ -58,7 +58,12 @@ def score_rows(spark: SparkSession, valid: DataFrame, kind: str,
     columns = FULL_COLUMNS if kind == "lr" else COMPACT_COLUMNS
     return scored.select(*columns, F.col("timestamp").alias("source_timestamp"),
                          F.col("partition").alias("source_partition"),
-                         F.col("offset").alias("source_offset"))
+                         F.col("offset").alias("source_offset"), *_topic(valid))
+
+
+def _topic(records: DataFrame) -> list[str]:
+    """The column that tells topics apart, if the records have it."""
+    return ["topic"] if "topic" in records.columns else []
 
 
 def rescore(spark: SparkSession, rows: DataFrame, model: TermModel) -> DataFrame:
@@ -104,9 +109,9 @@ class ScoringJob:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, split, score and store one micro-batch (idempotent per batch id)."""
         spark = batch.sparkSession
-        decoded = decode_messages(spread(batch)).persist()
+        decoded = decode_messages(spread(batch), _topic(batch)).persist()
         try:
-            rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+            rejects = decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, *_topic(batch))
             rejects.write.mode("overwrite").parquet(store_io.batch_path(self.rejects, self.job, batch_id))
             valid = decoded.where(F.col("reason").isNull())
             scored = self.score(spark, valid)
@@ -147,8 +152,8 @@ def start_scoring(records: DataFrame, job: ScoringJob, checkpoint: str,
 
 
 def read_rejects(spark: SparkSession, rejects: str, job: str | None = None) -> DataFrame:
-    """Every rejected record of one or all jobs that has not been repaired since; empty when there is none."""
-    schema = "partition int, offset bigint, timestamp timestamp, payload string, reason string"
+    """Every rejected record of one or all jobs that has not been repaired since, with its topic; empty when there is none."""
+    schema = "partition int, offset bigint, timestamp timestamp, payload string, reason string, topic string"
     if not store_io.path_exists(spark, rejects):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema + ", job string, batch_id bigint").option("basePath", rejects).parquet(rejects)
@@ -156,11 +161,11 @@ def read_rejects(spark: SparkSession, rejects: str, job: str | None = None) -> D
         rows = rows.where(F.col("job") == job)
     done = [path.rsplit("/", 1)[0] for path in found_paths(spark, f"{rejects}/{REPAIRS}/job={job or '*'}/batch_id=*/{DONE}")]
     if done:
-        repaired = spark.read.schema("source_partition int, source_offset bigint, job string").option(
+        repaired = spark.read.schema("source_partition int, source_offset bigint, topic string, job string").option(
             "basePath", f"{rejects}/{REPAIRS}").parquet(*done)
         rows = rows.join(repaired, (rows["partition"] == repaired["source_partition"]) & (rows["job"] == repaired["job"])
-                         & (rows["offset"] == repaired["source_offset"]), "left_anti")
-    return rows.select(*REJECT_COLUMNS)
+                         & (rows["offset"] == repaired["source_offset"]) & rows["topic"].eqNullSafe(repaired["topic"]), "left_anti")
+    return rows.select(*REJECT_COLUMNS, "topic")
 
 
 def replay_rejects(spark: SparkSession, job: ScoringJob) -> int | None:
@@ -181,7 +186,7 @@ def replay_rejects(spark: SparkSession, job: ScoringJob) -> int | None:
     else:
         plan = f"{repairs}/batch_id={_free_number(spark, job)}"
         rejected = read_rejects(spark, job.rejects, job.job).where("reason = 'missing_cleaned_content'")
-        records = decode_messages(rejected.withColumn("value", F.encode("payload", "utf-8")))
+        records = decode_messages(rejected.withColumn("value", F.encode("payload", "utf-8")), ["topic"])
         cleaned = records.where("ID is not null and Content is not null").withColumn(CLEANED, clean_text(F.col("Content")))
         job.score(spark, cleaned).write.mode("overwrite").parquet(plan)
     rows, batch_id = spark.read.parquet(plan), int(plan.rsplit("=", 1)[1])

@@ -12,13 +12,18 @@ so readers never find one that is half written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opinio.functions.messages import valid_messages
 from opinio.functions.scores import share_percent
+from opinio.operators.linear import TermModel
 from opinio.operators.reports import label_counts
 from opinio.schema import DISPLAY_ORDER
 from opinio.sources.versions import Versions
+from opinio.streaming.scoring import score_rows
+from opinio.streaming.totals import start_totals
 
 SUMMARY_INTERVAL = "2 seconds"
 SUMMARY_SCHEMA = "Entity string, label string, n bigint, total bigint, share double"
@@ -60,6 +65,21 @@ def start_summary(scored_stream: DataFrame, out: str, checkpoint: str, job: str
     return writer.start()
 
 
+def start_topic_summary(records: DataFrame, model: TermModel | PipelineModel, out: str, checkpoint: str, kind: str = "lr",
+                        brands: DataFrame | None = None, available_now: bool = False, interval: str = SUMMARY_INTERVAL):
+    """Keep the summary of a topic's own records at ``out``, of all or only the listed ``brands`` (column ``Entity``)."""
+    def count(batch: DataFrame) -> DataFrame:
+        scored = score_rows(batch.sparkSession, valid_messages(batch), kind, model)
+        scored = scored if brands is None else scored.join(brands.select("Entity").distinct(), "Entity", "left_semi")
+        return summary_rows(label_counts(scored, DISPLAY_ORDER).drop("rows"))
+
+    def shares(totals: DataFrame) -> DataFrame:
+        total = F.sum("n").over(Window.partitionBy("Entity"))
+        return totals.withColumn("total", total).withColumn("share", share_percent(F.col("n"), F.col("total")))
+
+    return start_totals(records, out, checkpoint, ["Entity", "label"], ["n"], count, shares, None, available_now, interval)
+
+
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
     """The newest summary in ``out``; empty before the first one."""
     current = Versions(spark, out).current()

@@ -12,12 +12,13 @@ import pytest
 from opinio.functions.messages import valid_messages
 from opinio.jobs import service, streams, topic
 from opinio.jobs.common import topic_records
+from opinio.operators.linear import TermModel
 from opinio.schema import TOPIC_SCHEMA
 from opinio.session import fresh_dir
 from opinio.sources import store as store_io
 from opinio.sources.served import ServedStore
 from opinio.sources.topic import read_topic_stream
-from opinio.streaming import alerts, feed, scoring
+from opinio.streaming import alerts, feed, scoring, summary
 from tests.compare import canon_rows
 
 
@@ -60,25 +61,50 @@ def test_alert_scores_match_their_definition(spark, small_dir):
         assert r.score == pytest.approx((r.negative * b - r.n * c) / math.sqrt(r.n * c * (b - c))) and r.alert == (r.score >= 3)
 
 
-def test_an_alert_is_raised_once(spark):
-    # Made-up counts: on the third day nearly all comments are negative.
-    source, out, raised = (fresh_dir(spark, f"test-{name}") for name in ("scored", "scores", "alerts"))
-    schema = "Entity string, Predicted_Sentiment string, source_timestamp timestamp"
+def _publish(spark, source, messages, time=dt.datetime(2024, 1, 1), topic_name="t"):
+    rows = [(None, json.dumps(m).encode(), topic_name, 0, i, time, 0) for i, m in enumerate(messages)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(source)
 
-    def add(day, label, count):
-        time = dt.datetime(2024, 5, day, 23, 59)
-        spark.createDataFrame([("A", label, time)] * count, schema).coalesce(1).write.mode("append").parquet(source)
 
-    add(1, "Neutral", 20), add(3, "Negative", 15)
-    checkpoint = fresh_dir(spark, "test-checkpoint")
+def test_an_alert_is_raised_once(spark, small_dir):
+    # Made-up comments: on the third day all are negative.
+    source, out, raised, checkpoint = (fresh_dir(spark, f"test-{name}") for name in ("topic", "scores", "alerts", "checkpoint"))
+
+    def add(day, text, count):
+        _publish(spark, source, [{"ID": 1, "Entity": "A", "Cleaned Content": text}] * count, dt.datetime(2024, 5, day, 23, 59))
+
+    model = topic.fixed_model(spark, small_dir)
+    labels = {label: model.terms[model.weights[:, i].argmax()] for i, label in enumerate(model.labels)}
+    add(1, f"{labels['Neutral']} " * 9, 20), add(3, f"{labels['Negative']} " * 9, 15)
     for _ in range(2):
-        stream = spark.readStream.schema(schema).parquet(source)
-        streams.await_done(alerts.start_alerts(stream, out, raised, checkpoint, available_now=True))
-        add(3, "Negative", 1)
+        streams.await_done(alerts.start_alerts(read_topic_stream(spark, source), model, out, raised, checkpoint, available_now=True))
+        add(3, f"{labels['Negative']} " * 9, 1)
     assert [(r.Entity, r.day.day, r.n) for r in spark.read.parquet(raised).collect()] == [("A", 3, 15)]
     assert alerts.read_scores(spark, out).where("alert").first().n == 16
 
 
+def test_live_summary_with_a_model_that_is_too_large_to_send(spark, small_dir):
+    small = topic.fixed_model(spark, small_dir)
+    tables = [spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("model_terms", "sentiment_classes")]
+    large = TermModel.from_tables(*tables, max_terms=100)
+    assert large.large is not None
+    out = [fresh_dir(spark, "test-summary") for _ in range(2)]
+    for path, model in zip(out, (small, large)):
+        streams.await_done(summary.start_topic_summary(streams.topic_stream(spark, small_dir), model, path,
+                                                       fresh_dir(spark, "test-checkpoint"), available_now=True))
+    found = [canon_rows(summary.read_summary(spark, path).collect()) for path in out]
+    assert found[0] == found[1] and found[0]
+
+
+def test_topics_with_equal_offsets_keep_their_documents(spark, small_dir):
+    source, path = fresh_dir(spark, "test-topic"), fresh_dir(spark, "test-documents")
+    for name in "abc":
+        _publish(spark, source, [{"ID": 1, "Content": name, "Cleaned Content": name}, {"ID": 2}], topic_name=name)
+    rows = service.collect_topics(spark, source, ["a", "b"], topic.fixed_model(spark, small_dir), path).collect()
+    assert sorted((r.topic, r.source_offset, r.Content) for r in rows) == [("a", 0, "a"), ("b", 0, "b")]
+    assert len({r._id for r in rows}) == 2
+
+
 @pytest.mark.parametrize("served", [False, True])
 def test_rejects_are_repaired_once(spark, small_dir, served):
     # Made-up messages without cleaned text; only the first two can be repaired.

@@ -56,10 +56,10 @@ def test_documents_do_not_depend_on_how_batches_are_cut(spark, data_dir):
     path = fresh_dir(spark, "documents")
     rows = topic.project_scored_full(spark, data_dir).withColumn("job", F.lit("lr"))
     documents.write_collection(rows, path)
-    once = documents.read_collection(spark, path, "t").collect()
+    once = documents.read_collection(spark, path).collect()
     for part in (0, 1, 2):
         documents.write_collection(rows.where(F.col("source_offset") % 3 == part), path)
-    assert canon_rows(documents.read_collection(spark, path, "t").collect()) == canon_rows(once)
+    assert canon_rows(documents.read_collection(spark, path).collect()) == canon_rows(once)
 
 
 def test_live_dashboard_counts_listed_brands(spark, data_dir):

@@ -1,10 +1,14 @@
 """A hidden Markov language model, trained with Baum-Welch over Spark partitions.
 
-Every word of the training texts has its own probability in each state, with
-add-one smoothing.  Each training round sends the emissions of frequent words to the
-tasks and joins those of all others to the documents that have them.  The tasks run the
-forward-backward recursions over their documents; the expected counts are summed
-by word in Spark.  Scoring runs the scaled forward recursion over whole texts.
+Every word that occurs often enough has its own probability in each state, with
+add-one smoothing.  Rarer words say too little about states: these
+probabilities are tied, and each such word has its share of them by its own count.
+
+The states first part on a bounded sample of the training texts, in many short rounds.
+The rounds that follow cover all texts and words.  Each sends the emissions of the most
+frequent words to the tasks and joins those of others to the documents that have
+them.  The tasks run the forward-backward recursions over their documents; the expected counts are
+summed by word in Spark.  Scoring runs the scaled forward recursion over whole texts.
 
 Word counts cover the whole training corpus.  The most frequent words are
 looked up in the tasks; the counts of all others are joined by a shuffle.
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +29,16 @@ from pyspark.sql import functions as F
 from opinio.llm.words import SPACED, split_words, text_blocks, text_column
 from opinio.session import work_root
 
-STATES = 6
+STATES = 8
 # Words whose emissions are sent to the tasks (8 bytes a state), and words whose counts are looked up there (16 bytes each).
 SYMBOLS = 100_000
 LOOKED_UP = 300_000
-ROUNDS = 4
+# Rounds over the sample, its size in words, and rounds over all training texts.
+SAMPLE_ROUNDS, SAMPLE_WORDS, ROUNDS = 10, 400_000, 1
+# Occurrences from which a word has emissions of its own, unless it is among the SYMBOLS most frequent ones.
+OWN_EMISSIONS = 20
+# How much the overall share of a state weighs against a word's own occurrences in the sample.
+PRIOR = 0.5
 # Training cuts texts into segments of so many tokens; scoring doesn't.
 SEGMENT = 64
 _SEGMENTS_AT_ONCE = 4096
@@ -39,14 +49,19 @@ _END = np.uint64(0x5BD1E995)
 class MarkovModel:
     start: np.ndarray       # by state
     step: np.ndarray        # by state and next state
-    emit: np.ndarray        # by symbol and state; in training and scoring, symbol 0 is an unknown word
+    emit: np.ndarray        # by symbol and state; in training and scoring, symbol 0 is a word with tied emissions
 
     @classmethod
     def initial(cls, counts: np.ndarray, states: int) -> MarkovModel:
-        """Unigram emissions, tilted at random so that states can part."""
+        """Unigram emissions, tilted at random so that states can part.
+
+        States come in pairs.  A pair lasts, so that pairs part by kind of text, and its
+        two states tend to take turns, so that they part by kind of word.
+        """
         rng = np.random.default_rng(11)
         emit = (counts[:, None] + 1) * rng.uniform(0.5, 1.5, (len(counts), states))
-        step = rng.uniform(0.5, 1.5, (states, states))
+        pair, same = np.arange(states) // 2, np.eye(states)
+        step = rng.uniform(0.5, 1.5, (states, states)) + 10 * states * ((pair[:, None] == pair) * 1.4 - 0.8 * same)
         return cls(np.full(states, 1 / states), step / step.sum(1, keepdims=True), emit / emit.sum(0))
 
     def log_likelihood(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -142,6 +157,7 @@ def _encoded(batches, lookup):
             found = known.words[near] == tokens if len(known.words) else np.zeros(len(tokens), bool)
             symbols = np.where(found, known.symbols[near] if len(known.words) else 0, 0).astype(np.uint32)
             score = np.log10(np.where(found, known.counts[near] if len(known.words) else 0, 0) + 1.0)
+            tied = np.where(symbols == 0, score, 0)
             rest = np.flatnonzero(~found)
             rare = np.flatnonzero(symbols == 0)
             symbol_bytes = [symbols[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
@@ -149,8 +165,8 @@ def _encoded(batches, lookup):
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).slice(at, n) for i in range(3)), pa.array(np.diff(offsets)),
                  pa.array(np.bincount(owner, found, n).astype(np.int64)), pa.array(np.bincount(owner, score, n)),
-                 pa.array(symbol_bytes, pa.binary()), _lists(tokens, rest, offsets), _lists(tokens, rare, offsets)],
-                [str(i) for i in range(9)])
+                 pa.array(np.bincount(owner, tied, n)), pa.array(symbol_bytes, pa.binary()), _lists(tokens, rest, offsets), _lists(tokens, rare, offsets)],
+                [str(i) for i in range(10)])
 
 
 def _lists(tokens: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -159,24 +175,33 @@ def _lists(tokens: np.ndarray, chosen: np.ndarray, offsets: np.ndarray) -> pa.Ar
                                     pa.array(tokens[chosen].view(np.int64)))
 
 
-_SCORES = "_row long, doc_id long, held_out boolean, n_tokens long, n_known long, unigram double"
+_SCORES = "_row long, doc_id long, held_out boolean, n_tokens long, n_known long, unigram double, tied double"
 _ENCODED = f"{_SCORES}, symbols binary, others array<long>, rare array<long>"
 
 
 @dataclass
 class _Smoothed:
-    """A model and what turns expected counts by state into its emissions."""
+    """A model and what turns expected counts by state into its emissions.
+
+    Emissions of words without a symbol are divided by their count plus one, which
+    is the same in all states.  Scores put it back for the whole text.
+    """
 
     model: MarkovModel
     share: np.ndarray    # of all tokens, by state
     size: float          # tokens, distinct words and one for unknown words
 
     @classmethod
-    def of(cls, start, step, counts: np.ndarray, rare: np.ndarray, distinct: int) -> _Smoothed:
-        """From the expected counts of the symbols and the sums of all other words' counts."""
+    def of(cls, start, step, counts: np.ndarray, rare: np.ndarray, distinct: int, tied: tuple[int, int]) -> _Smoothed:
+        """From the expected counts of the symbols and the sums of the joined words' counts.
+
+        ``tied`` says how often tied words occur and how many there are.
+        """
         by_state = counts.sum(0) + rare + 1e-9
         out = cls(MarkovModel(start, step, counts), by_state / by_state.sum(), by_state.sum() + distinct + 1)
         out.model.emit = out.emissions(counts)
+        # All of them together, and one unknown word.
+        out.model.emit[0] = (counts[0] / out.share + tied[1] + 1) / out.size / (tied[0] + tied[1] + 1)
         return out
 
     def emissions(self, counts: np.ndarray) -> np.ndarray:
@@ -195,12 +220,15 @@ class _Smoothed:
         hashes = rare.flatten().to_numpy(zero_copy_only=False)
         near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         out[out == 0] = np.where(words[near] == hashes, near + len(self.model.emit), 0)
-        emit = np.concatenate([self.model.emit, self.emissions(counts)])
+        emit = np.concatenate([self.model.emit, self.emissions(counts) / (counts.sum(1, keepdims=True) + 1)])
         return MarkovModel(self.model.start, self.model.step, emit), words, out, offsets
 
 
+_STARTS, _TIED = -1000, -1001
+
+
 def _expected(batches, model):
-    """Sums over the documents of a task: emissions by symbol or (symbol 0) word, steps (-1 - state) and starts (-100)."""
+    """Sums over the documents of a task: emissions by symbol or (symbol 0) word, steps (-1 - state), starts and tied words."""
     smoothed, total = model.value, None
 
     def rows(symbols, words, sums):
@@ -217,16 +245,16 @@ def _expected(batches, model):
     if total is not None:
         starts, steps, emits = total
         seen = np.flatnonzero(emits.any(1) & (np.arange(len(emits)) > 0))
-        keys = np.concatenate([[-100], -1 - np.arange(len(steps)), seen])
-        yield rows(keys, np.zeros(len(keys), np.int64), np.concatenate([starts[None], steps, emits[seen]]))
+        keys = np.concatenate([[_STARTS, _TIED], -1 - np.arange(len(steps)), seen])
+        yield rows(keys, np.zeros(len(keys), np.int64), np.concatenate([starts[None], emits[:1], steps, emits[seen]]))
 
 
 def _scored(batches, model):
     for batch in batches:
         if batch.num_rows:
-            extended, _, symbols, offsets = model.value.sequences(*batch.columns[6:])
+            extended, _, symbols, offsets = model.value.sequences(*batch.columns[7:])
             found = extended.log_likelihood(symbols, offsets) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(found)], [str(i) for i in range(7)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:7], pa.array(found)], [str(i) for i in range(8)])
 
 
 def _with_counts(encoded: DataFrame, rare: DataFrame | None, states: int) -> DataFrame:
@@ -240,46 +268,69 @@ def _with_counts(encoded: DataFrame, rare: DataFrame | None, states: int) -> Dat
     return encoded.join(found, "_row", "left")
 
 
-def train(encoded: DataFrame, counts: np.ndarray, rare: DataFrame | None, distinct: int, states: int = STATES,
-          rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
-    """Baum-Welch over all rows: the model, and the expected counts by state of all words without a symbol.
-
-    ``counts`` are those of the symbols, ``rare`` has ``word, n`` of all other
-    words (none if null), and ``distinct`` is the number of all words.
-    """
+def _sum_expected(encoded: DataFrame, rare: DataFrame | None, model: _Smoothed, states: int) -> tuple[pd.DataFrame, DataFrame]:
+    """One pass over the texts: expected counts by symbol, and those of the joined words, which stay in Spark."""
     columns = [f"s{k}" for k in range(states)]
-    sums_of = [F.sum(c).alias(c) for c in columns]
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    sums = (_with_counts(encoded, rare, states).select("symbols", "rare", "found").mapInArrow(
+        partial(_expected, model=shared), ", ".join(["symbol long, word long", *(f"{c} double" for c in columns)]))
+        .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in columns]).checkpoint())
+    shared.destroy()  # the sums are written, so nothing reads it again
+    return sums.where("symbol != 0").drop("word").toArrow().to_pandas().set_index("symbol"), sums.where("symbol = 0").drop("symbol")
 
-    def totals() -> np.ndarray:
-        return np.array([x or 0.0 for x in rare.agg(*sums_of).first()]) if rare is not None else np.zeros(states)
 
-    # Counts are dealt to the states at random, so that states can part.
+def train(encoded: DataFrame, counts: np.ndarray, rare: DataFrame | None, distinct: int, tied: tuple[int, int],
+          states: int = STATES, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
+    """Baum-Welch: the model, and the expected counts by state of all words that are joined.
+
+    ``counts`` are those of the symbols, of which 0 stands for tied words; ``rare``
+    has ``word, n`` of the joined words (none if null), ``distinct`` is the number
+    of all words, and ``tied`` says how often tied words occur and how many there are.
+    """
+    columns = [f"s{k}" for k in range(states)]
     first = MarkovModel.initial(counts, states)
     tilt = np.random.default_rng(12).uniform(0.5, 1.5, (len(counts), states))
-    if rare is not None:
-        tilts = [F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000 + 0.5 for k in range(states)]
-        rare = rare.select("word", *[(F.col("n") * t / sum(tilts[1:], tilts[0])).alias(c) for c, t in zip(columns, tilts)]).checkpoint()
-    model = _Smoothed.of(first.start, first.step, counts[:, None] * tilt / tilt.sum(1, keepdims=True), totals(), distinct)
-    for _ in range(rounds):
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
-        sums = (_with_counts(encoded, rare, states).select("symbols", "rare", "found").mapInArrow(
-            partial(_expected, model=shared), ", ".join(["symbol long, word long", *(f"{c} double" for c in columns)]))
-            .groupBy("symbol", "word").agg(*sums_of).checkpoint())
-        shared.destroy()  # the sums are written, so nothing reads it again
-        own = sums.where("symbol != 0").drop("word").toArrow().to_pandas().set_index("symbol")
+    joined = rare.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] if rare is not None else 0
+    start, step, shares = first.start, first.step, tilt / tilt.sum(1, keepdims=True)
+    # In the sample, joined words count as tied ones.
+    everything = counts.copy()
+    everything[0] += joined
+
+    def model_of(by_symbol: np.ndarray, rest: np.ndarray) -> _Smoothed:
+        return _Smoothed.of(start, step, by_symbol, rest, distinct, tied)
+
+    model = model_of(everything[:, None] * shares, np.zeros(states))
+    part = min(1.0, SAMPLE_WORDS / max(everything.sum(), 1))
+    spot = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1_000_000))
+    sample = encoded.where(spot < int(part * 1e6) + 1).select("_row", "symbols", F.lit(None).cast("array<long>").alias("rare")).checkpoint()
+    for number in range(sample_rounds + rounds):
+        whole = number >= sample_rounds
+        own, words = _sum_expected(encoded if whole else sample, rare if whole else None, model, states)
         if own.empty:
-            break
-        if rare is not None:
-            rare = sums.where("symbol = 0").drop("symbol")
+            continue
         step = own.reindex([-1 - k for k in range(states)]).fillna(0).to_numpy() + 0.01
-        start = own.loc[-100].to_numpy() + 0.01
-        model = _Smoothed.of(start / start.sum(), step / step.sum(1, keepdims=True),
-                             own.reindex(range(len(counts))).fillna(0).to_numpy(), totals(), distinct)
+        step, start = step / step.sum(1, keepdims=True), own.loc[_STARTS].to_numpy() + 0.01
+        start = start / start.sum()
+        found = own.reindex(range(len(counts))).fillna(0).to_numpy()
+        found[0] = own.loc[_TIED].to_numpy()
+        if whole:
+            if rare is not None:
+                rare = words
+            model = model_of(found, np.array([x or 0.0 for x in rare.agg(*map(F.sum, columns)).first()]) if rare is not None else np.zeros(states))
+            continue
+        # All occurrences of a word are dealt to the states like those in the sample.
+        overall = found.sum(0) / max(found.sum(), 1)
+        shares = (found + PRIOR * overall) / (found.sum(1, keepdims=True) + PRIOR)
+        model = model_of(everything[:, None] * shares, np.zeros(states))
+        if number == sample_rounds - 1 and rare is not None:
+            rare = rare.select("word", *[(F.col("n") * float(shares[0, k])).alias(c) for k, c in enumerate(columns)])
+            model = model_of(counts[:, None] * shares, joined * shares[0])
     return model, rare
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols: int = SYMBOLS,
-                looked_up: int = LOOKED_UP, rounds: int = ROUNDS) -> DataFrame:
+                looked_up: int = LOOKED_UP, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS,
+                own_emissions: int = OWN_EMISSIONS) -> DataFrame:
     """Per row: the probability of its whole text under the model and under add-one unigrams.
 
     The rows where ``held_out`` doesn't hold train both.  Returns ``doc_id``,
@@ -307,16 +358,20 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
     by_hash = np.argsort(hashes)
     own = np.zeros(min(symbols, len(top)) + 2)
     np.add.at(own, symbol[symbol > 0], number[symbol > 0])
-    rare = None
-    if len(top) < distinct - (texts > 0) or len(top) > symbols:
+    # Further words that are frequent enough have emissions of their own, which are joined; the others are tied.
+    rare, joined = None, (0, 0)
+    if len(top) > symbols and top.iloc[symbols]["n"] >= own_emissions or len(top) == looked_up <= symbols:
         last = top.iloc[min(symbols, len(top)) - 1]
         n, word = int(last["n"]), int(last["word"])
-        rare = counts.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word)))
+        rare = counts.where(((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))) & (F.col("n") >= own_emissions))
+        joined = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tied = int(total - own.sum() - joined[0]), int(distinct - min(symbols, len(top)) - (texts > 0) - joined[1])
+    own[0] = tied[0]
     lookup = context.broadcast(_Lookup(hashes[by_hash], number[by_hash], symbol[by_hash]))
     # Dealt by row once, so that the joins of each round needn't move the texts.
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoded = rows.mapInArrow(partial(_encoded, lookup=lookup), _ENCODED).repartition(blocks, "_row").checkpoint()
-    model, rare = train(encoded.where("not held_out"), own, rare, distinct, states, rounds)
+    model, rare = train(encoded.where("not held_out"), own, rare, distinct, tied, states, sample_rounds, rounds)
     scored = _with_counts(encoded, rare, states).select(
         *[c.split()[0] for c in _SCORES.split(", ")], "symbols", "rare", "found").mapInArrow(
         partial(_scored, model=context.broadcast(model)), f"{_SCORES}, likelihood double")
@@ -328,4 +383,4 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("unigram") + more - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        F.col("likelihood").alias("score"))
+        (F.col("likelihood") + F.col("tied") + more).alias("score"))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Most bytes of text that are hashed together; a single longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opinio.llm.hidden_markov import MarkovModel, score_texts
+from opinio.llm.hidden_markov import MarkovModel, _Smoothed, score_texts
 
 
 def test_forward_recursion_sums_over_all_paths():
@@ -58,3 +58,21 @@ def test_rare_words_have_states(documents):
     texts = [" ".join(f"a{rng.randrange(5)} b{rng.randrange(5)}" for _ in range(30)) for _ in range(60)]
     rows = score_texts(documents(texts), F.col("doc_id") % 5 == 2, symbols=2, rounds=16).where("held_out").collect()
     assert len(rows) == 12 and all(r.score > r.base_score + 15 for r in rows)
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    rng = np.random.default_rng(1)
+    counts, joined = rng.uniform(0, 40, (7, 3)), rng.uniform(5, 9, (4, 3))
+    # Five tied words and an unknown one; symbol 0 holds their occurrences.
+    tied, distinct = (int(counts[0].sum()), 5), 6 + 4 + 5
+    model = _Smoothed.of(np.ones(3) / 3, np.ones((3, 3)) / 3, counts, joined.sum(0), distinct, tied)
+    total = model.model.emit[1:].sum(0) + model.model.emit[0] * (sum(tied) + 1) + model.emissions(joined).sum(0)
+    assert total == pytest.approx(np.ones(3))
+
+
+def test_texts_of_several_kinds_gain_much_over_counts(documents):
+    # Made-up texts in two vocabularies, with the registered settings.
+    rng = random.Random(6)
+    texts = [" ".join(f"{'xy'[i % 2]}{int(rng.paretovariate(0.6)) % 3000}" for _ in range(80)) for i in range(300)]
+    rows = score_texts(documents(texts), F.col("doc_id") % 7 == 2).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in rows) > 0.1 * sum(r.n_tokens for r in rows)

@@ -25,7 +25,9 @@ from opinio.sources.documents import write_documents
 from opinio.sources.export import read_comment_csv
 from opinio.sources.tables import table_path
 from opinio.sources.topic import read_topic_stream
+from opinio.streaming.feed import start_feed
 from opinio.streaming.scoring import ScoringJob, start_scoring
+from opinio.streaming.summary import start_topic_summary
 
 MODULES = [export, topic, store, models, streams, service]
 # Functions of the job modules that read or prepare a job's input.
@@ -47,17 +49,26 @@ def available_jobs() -> dict:
     return jobs
 
 
-def start_stream(spark: SparkSession, args: argparse.Namespace):
-    """Start the scoring job that the arguments of ``stream`` describe."""
+def start_stream(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Start the scoring job that the arguments of ``stream`` describe, and the live outputs they ask for."""
     model = load_model(spark, args.model)
     sink = None
     if args.documents:
         database, collection = args.collection.split(".", 1)
         sink = partial(write_documents, uri=args.documents, database=database, collection=collection)
     job = ScoringJob(args.name or args.kind, args.kind, model, args.store, args.rejects, sink)
-    records = read_topic_stream(spark, args.source, fmt="kafka" if args.topic else "parquet", topic=args.topic,
-                                max_per_trigger=args.max_per_trigger)
-    return start_scoring(records, job, args.checkpoint, available_now=args.once, interval=args.interval)
+
+    def records():
+        return read_topic_stream(spark, args.source, fmt="kafka" if args.topic else "parquet", topic=args.topic,
+                                 max_per_trigger=args.max_per_trigger)
+
+    queries = [start_scoring(records(), job, args.checkpoint, available_now=args.once, interval=args.interval)]
+    if args.summary:
+        queries.append(start_topic_summary(records(), model, args.summary, f"{args.checkpoint}-summary", args.kind,
+                                           available_now=args.once))
+    if args.feed:
+        queries.append(start_feed(records(), model, args.feed, f"{args.checkpoint}-feed", available_now=args.once, kind=args.kind))
+    return queries
 
 
 def parse(argv: list[str] | None) -> argparse.Namespace:
@@ -98,6 +109,8 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
     stream.add_argument("--name", help="job name in the store; default: the kind of model")
     stream.add_argument("--interval", help='time between micro-batches, such as "30 seconds"')
     stream.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files of one micro-batch")
+    stream.add_argument("--summary", help="folder to keep the live counts and shares of each brand in")
+    stream.add_argument("--feed", help="folder to keep the newest comments of each brand in")
     stream.add_argument("--once", action="store_true", help="stop when all present records are scored")
     return parser.parse_args(argv)
 
@@ -117,7 +130,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "train":
         save_model(models.fitted_model(spark, args.data_dir, args.kind), args.model)
     elif args.command == "stream":
-        streams.await_done(start_stream(spark, args))
+        for query in start_stream(spark, args):
+            streams.await_done(query)
     else:
         result = jobs[args.job](spark, args.data_dir)
         if args.out:

@@ -17,6 +17,10 @@ from opinio.functions.messages import payload_text
 from opinio.schema import TOPIC_SCHEMA
 
 
+# Most records (Kafka) or files of one micro-batch, so that a backlog is worked off in bounded steps.
+KAFKA_BATCH, FILE_BATCH = 5_000_000, 1000
+
+
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       topic: str | Sequence[str] | None = None, file_glob: str | None = None,
                       max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
@@ -25,22 +29,20 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``fmt='kafka'``: ``source`` is the bootstrap server list and ``topic``
     the topic name, or several.  ``fmt='parquet'``: ``source`` is a folder of record
     files; new files are picked up as they arrive, and ``topic`` selects records by theirs.  ``max_per_trigger``
-    bounds each micro-batch (offsets for Kafka, files for Parquet).
+    bounds each micro-batch (offsets for Kafka, files for Parquet); a backlog takes several.
     """
     reader, topics = spark.readStream, [topic] if isinstance(topic, str) else topic
     if fmt == "kafka":
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", source)
                   .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest"))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or KAFKA_BATCH)
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         return reader.load()
     reader = reader.schema(TOPIC_SCHEMA).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_per_trigger or FILE_BATCH)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     records = reader.load(source)

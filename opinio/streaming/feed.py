@@ -36,7 +36,7 @@ def newest(rows: DataFrame, k: int, time: str = "source_timestamp", partition: s
 
 
 def start_feed(records: DataFrame, model: TermModel | PipelineModel, out: str, checkpoint: str, k: int = FEED_LENGTH,
-               available_now: bool = False, interval: str = FEED_INTERVAL):
+               available_now: bool = False, interval: str = FEED_INTERVAL, kind: str = "lr"):
     """Keep the feed at ``out`` up to date with a topic stream; see ``read_feed``."""
     versions = Versions(records.sparkSession, out)
     columns = [part.split()[0] for part in FEED_SCHEMA.split(", ")]
@@ -45,7 +45,7 @@ def start_feed(records: DataFrame, model: TermModel | PipelineModel, out: str, c
         """Merge the newest comments of a micro-batch into the feed; only these are scored."""
         spark = batch.sparkSession
         recent = newest(valid_messages(batch), k, "timestamp", "partition", "offset")
-        rows, current = score_rows(spark, recent, "lr", model).withColumn("rank", F.lit(0)), versions.current()
+        rows, current = score_rows(spark, recent, kind, model).withColumn("rank", F.lit(0)), versions.current()
         if current:
             rows = rows.select(*columns).union(spark.read.schema(FEED_SCHEMA).parquet(current.path).select(*columns))
         rows = newest(rows.dropDuplicates(["source_partition", "source_offset"]), k)

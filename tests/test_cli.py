@@ -34,7 +34,11 @@ def test_train_then_stream_scores_the_topic(spark, small_dir, tmp_path):
     model, out = str(tmp_path / "model"), str(tmp_path / "store")
     assert main(["train", "svm", small_dir, model]) == 0
     assert main(["stream", "svm", model, str(tmp_path / "topic"), "--store", out, "--rejects", str(tmp_path / "rejects"),
-                 "--checkpoint", str(tmp_path / "checkpoint"), "--once"]) == 0
+                 "--checkpoint", str(tmp_path / "checkpoint"), "--summary", str(tmp_path / "summary"), "--feed", str(tmp_path / "feed"),
+                 "--once"]) == 0
+    stored = read_store(spark, out).groupBy("Entity").count().collect()
+    assert {r.Entity: r.total for r in read_summary(spark, str(tmp_path / "summary")).collect()} == {r.Entity: r["count"] for r in stored}
+    assert read_feed(spark, str(tmp_path / "feed")).count() == sum(min(r["count"], 20) for r in stored if r.Entity is not None)
     assert read_store(spark, out).count() == topic.valid_records(spark, small_dir).count() > 0
 
 

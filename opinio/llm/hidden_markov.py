@@ -6,7 +6,7 @@ probabilities are tied, and each such word has its share of them by its own coun
 
 The states first part on a bounded sample of the training texts, in many short rounds.
 The rounds that follow cover all texts and words.  Each sends the emissions of the most
-frequent words to the tasks and joins those of others to the documents that have
+frequent words to the tasks and joins those of others, once they are known, to the documents that have
 them.  The tasks run the forward-backward recursions over their documents; the expected counts are
 summed by word in Spark.  Scoring runs the scaled forward recursion over whole texts.
 
@@ -207,20 +207,28 @@ class _Smoothed:
     def emissions(self, counts: np.ndarray) -> np.ndarray:
         return (counts / self.share + 1) / self.size
 
-    def sequences(self, symbols: pa.Array, rare: pa.Array, found: pa.Array):
-        """The model with further symbols for the joined words, these words, and the symbols and offsets of the texts."""
+    def sequences(self, symbols: pa.Array, rare: pa.Array, found: pa.Array | None = None):
+        """The model with further symbols for the joined words, these words, and the symbols and offsets of the texts.
+
+        Without ``found``, all words that have no symbol get one with the tied emissions.
+        """
         texts = symbols.to_pylist()
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in texts])]).astype(np.int64)
         out = np.frombuffer(b"".join(texts), np.uint32).astype(np.int64)
-        joined = found.flatten()
-        words, first = np.unique(joined.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
-        if not len(words):
-            return self.model, words, out, offsets
-        counts = np.stack([joined.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(len(self.share))], 1)
         hashes = rare.flatten().to_numpy(zero_copy_only=False)
+        if found is None:
+            words = np.unique(hashes)
+            emissions = np.repeat(self.model.emit[:1], len(words), 0)
+        else:
+            joined = found.flatten()
+            words, first = np.unique(joined.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
+            counts = np.stack([joined.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(len(self.share))], 1)
+            emissions = self.emissions(counts) / (counts.sum(1, keepdims=True) + 1)
+        if not len(words) or not len(hashes):
+            return self.model, words[:0], out, offsets
         near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         out[out == 0] = np.where(words[near] == hashes, near + len(self.model.emit), 0)
-        emit = np.concatenate([self.model.emit, self.emissions(counts) / (counts.sum(1, keepdims=True) + 1)])
+        emit = np.concatenate([self.model.emit, emissions])
         return MarkovModel(self.model.start, self.model.step, emit), words, out, offsets
 
 
@@ -228,17 +236,18 @@ _STARTS, _TIED = -1000, -1001
 
 
 def _expected(batches, model):
-    """Sums over the documents of a task: emissions by symbol or (symbol 0) word, steps (-1 - state), starts and tied words."""
+    """Sums over the documents of a task: emissions by symbol or (symbol 0) word, steps (-1 - state), starts, all words without a symbol."""
     smoothed, total = model.value, None
 
     def rows(symbols, words, sums):
-        return pa.RecordBatch.from_arrays([pa.array(symbols, pa.int64()), pa.array(words, pa.int64()), *map(pa.array, sums.T.copy())],
+        return pa.RecordBatch.from_arrays([pa.array(symbols, pa.int32()), pa.array(words, pa.int64()), *map(pa.array, sums.T.astype(np.float32))],
                                           ["symbol", "word", *(f"s{k}" for k in range(sums.shape[1]))])
     for batch in batches:
         if batch.num_rows:
             extended, words, symbols, offsets = smoothed.sequences(*batch.columns)
             starts, steps, emits = extended.expected_counts(symbols, offsets)
             own = len(smoothed.model.emit)
+            emits[0] += emits[own:].sum(0)
             yield rows(np.zeros(len(words), np.int64), words, emits[own:])
             new = starts, steps, emits[:own]
             total = new if total is None else [a + b for a, b in zip(total, new)]
@@ -257,55 +266,47 @@ def _scored(batches, model):
             yield pa.RecordBatch.from_arrays([*batch.columns[:7], pa.array(found)], [str(i) for i in range(8)])
 
 
-def _with_counts(encoded: DataFrame, rare: DataFrame | None, states: int) -> DataFrame:
+def _with_counts(encoded: DataFrame, rare: DataFrame, states: int) -> DataFrame:
     """``encoded`` and, as ``found``, the expected counts of each row's words that aren't sent to the tasks."""
     columns = [f"s{k}" for k in range(states)]
-    if rare is None:
-        kind = ", ".join(["word: bigint", *(f"{c}: double" for c in columns)]).replace(": ", ":")
-        return encoded.withColumn("found", F.array().cast(f"array<struct<{kind}>>"))
     found = (encoded.select("_row", F.explode(F.array_distinct("rare")).alias("word")).join(rare, "word")
-             .groupBy("_row").agg(F.collect_list(F.struct("word", *columns)).alias("found")))
+             .groupBy("_row").agg(F.collect_list(F.struct("word", *[F.col(c).cast("float").alias(c) for c in columns])).alias("found")))
     return encoded.join(found, "_row", "left")
 
 
 def _sum_expected(encoded: DataFrame, rare: DataFrame | None, model: _Smoothed, states: int) -> tuple[pd.DataFrame, DataFrame]:
-    """One pass over the texts: expected counts by symbol, and those of the joined words, which stay in Spark."""
+    """One pass over the texts: expected counts by symbol, and those of all other words, which stay in Spark."""
     columns = [f"s{k}" for k in range(states)]
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    sums = (_with_counts(encoded, rare, states).select("symbols", "rare", "found").mapInArrow(
-        partial(_expected, model=shared), ", ".join(["symbol long, word long", *(f"{c} double" for c in columns)]))
-        .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in columns]).checkpoint())
+    texts = encoded.select("symbols", "rare") if rare is None else _with_counts(encoded, rare, states).select("symbols", "rare", "found")
+    sums = (texts.mapInArrow(partial(_expected, model=shared), ", ".join(["symbol int, word long", *(f"{c} float" for c in columns)]))
+            .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in columns]))
+    # Of the other words, only frequent ones are kept; a word's counts add up to its occurrences.
+    sums = sums.where((F.col("symbol") != 0) | (sum(map(F.col, columns[1:]), F.col(columns[0])) > OWN_EMISSIONS - 0.5)).checkpoint()
     shared.destroy()  # the sums are written, so nothing reads it again
     return sums.where("symbol != 0").drop("word").toArrow().to_pandas().set_index("symbol"), sums.where("symbol = 0").drop("symbol")
 
 
-def train(encoded: DataFrame, counts: np.ndarray, rare: DataFrame | None, distinct: int, tied: tuple[int, int],
-          states: int = STATES, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
-    """Baum-Welch: the model, and the expected counts by state of all words that are joined.
+def train(encoded: DataFrame, counts: np.ndarray, distinct: int, tied: tuple[int, int], states: int = STATES,
+          sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
+    """Baum-Welch: the model, and the expected counts by state of the words that are joined (none if null).
 
-    ``counts`` are those of the symbols, of which 0 stands for tied words; ``rare``
-    has ``word, n`` of the joined words (none if null), ``distinct`` is the number
-    of all words, and ``tied`` says how often tied words occur and how many there are.
+    ``counts`` are those of the symbols, of which 0 stands for all other words,
+    ``distinct`` is the number of all words, and ``tied`` says how often words
+    without a symbol occur and how many there are.
     """
     columns = [f"s{k}" for k in range(states)]
     first = MarkovModel.initial(counts, states)
     tilt = np.random.default_rng(12).uniform(0.5, 1.5, (len(counts), states))
-    joined = rare.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] if rare is not None else 0
     start, step, shares = first.start, first.step, tilt / tilt.sum(1, keepdims=True)
-    # In the sample, joined words count as tied ones.
-    everything = counts.copy()
-    everything[0] += joined
-
-    def model_of(by_symbol: np.ndarray, rest: np.ndarray) -> _Smoothed:
-        return _Smoothed.of(start, step, by_symbol, rest, distinct, tied)
-
-    model = model_of(everything[:, None] * shares, np.zeros(states))
-    part = min(1.0, SAMPLE_WORDS / max(everything.sum(), 1))
+    model = _Smoothed.of(start, step, counts[:, None] * shares, np.zeros(states), distinct, tied)
+    part = min(1.0, SAMPLE_WORDS / max(counts.sum(), 1))
     spot = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1_000_000))
-    sample = encoded.where(spot < int(part * 1e6) + 1).select("_row", "symbols", F.lit(None).cast("array<long>").alias("rare")).checkpoint()
+    sample = encoded.where(spot < int(part * 1e6) + 1).select("symbols", F.array().cast("array<long>").alias("rare")).checkpoint()
+    rare = None
     for number in range(sample_rounds + rounds):
         whole = number >= sample_rounds
-        own, words = _sum_expected(encoded if whole else sample, rare if whole else None, model, states)
+        own, words = _sum_expected(encoded if whole else sample, rare, model, states)
         if own.empty:
             continue
         step = own.reindex([-1 - k for k in range(states)]).fillna(0).to_numpy() + 0.01
@@ -313,24 +314,22 @@ def train(encoded: DataFrame, counts: np.ndarray, rare: DataFrame | None, distin
         start = start / start.sum()
         found = own.reindex(range(len(counts))).fillna(0).to_numpy()
         found[0] = own.loc[_TIED].to_numpy()
-        if whole:
-            if rare is not None:
-                rare = words
-            model = model_of(found, np.array([x or 0.0 for x in rare.agg(*map(F.sum, columns)).first()]) if rare is not None else np.zeros(states))
+        if not whole:
+            # All occurrences of a word are dealt to the states like those in the sample.
+            overall = found.sum(0) / max(found.sum(), 1)
+            shares = (found + PRIOR * overall) / (found.sum(1, keepdims=True) + PRIOR)
+            model = _Smoothed.of(start, step, counts[:, None] * shares, np.zeros(states), distinct, tied)
             continue
-        # All occurrences of a word are dealt to the states like those in the sample.
-        overall = found.sum(0) / max(found.sum(), 1)
-        shares = (found + PRIOR * overall) / (found.sum(1, keepdims=True) + PRIOR)
-        model = model_of(everything[:, None] * shares, np.zeros(states))
-        if number == sample_rounds - 1 and rare is not None:
-            rare = rare.select("word", *[(F.col("n") * float(shares[0, k])).alias(c) for k, c in enumerate(columns)])
-            model = model_of(counts[:, None] * shares, joined * shares[0])
+        sums = words.agg(F.count("*"), *map(F.sum, columns)).first()
+        rare, joined = words if sums[0] else None, np.array([x or 0.0 for x in sums[1:]])
+        # What the joined words don't account for belongs to the tied ones.
+        found[0] = np.maximum(found[0] - joined, 0)
+        model = _Smoothed.of(start, step, found, joined, distinct, (round(found[0].sum()), tied[1] - sums[0]))
     return model, rare
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols: int = SYMBOLS,
-                looked_up: int = LOOKED_UP, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS,
-                own_emissions: int = OWN_EMISSIONS) -> DataFrame:
+                looked_up: int = LOOKED_UP, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> DataFrame:
     """Per row: the probability of its whole text under the model and under add-one unigrams.
 
     The rows where ``held_out`` doesn't hold train both.  Returns ``doc_id``,
@@ -358,22 +357,15 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
     by_hash = np.argsort(hashes)
     own = np.zeros(min(symbols, len(top)) + 2)
     np.add.at(own, symbol[symbol > 0], number[symbol > 0])
-    # Further words that are frequent enough have emissions of their own, which are joined; the others are tied.
-    rare, joined = None, (0, 0)
-    if len(top) > symbols and top.iloc[symbols]["n"] >= own_emissions or len(top) == looked_up <= symbols:
-        last = top.iloc[min(symbols, len(top)) - 1]
-        n, word = int(last["n"]), int(last["word"])
-        rare = counts.where(((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))) & (F.col("n") >= own_emissions))
-        joined = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tied = int(total - own.sum() - joined[0]), int(distinct - min(symbols, len(top)) - (texts > 0) - joined[1])
+    tied = int(total - own.sum()), int(distinct - min(symbols, len(top)) - (texts > 0))
     own[0] = tied[0]
     lookup = context.broadcast(_Lookup(hashes[by_hash], number[by_hash], symbol[by_hash]))
     # Dealt by row once, so that the joins of each round needn't move the texts.
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoded = rows.mapInArrow(partial(_encoded, lookup=lookup), _ENCODED).repartition(blocks, "_row").checkpoint()
-    model, rare = train(encoded.where("not held_out"), own, rare, distinct, tied, states, sample_rounds, rounds)
-    scored = _with_counts(encoded, rare, states).select(
-        *[c.split()[0] for c in _SCORES.split(", ")], "symbols", "rare", "found").mapInArrow(
+    model, rare = train(encoded.where("not held_out"), own, distinct, tied, states, sample_rounds, rounds)
+    known = encoded.withColumn("rare", F.array().cast("array<long>")) if rare is None else _with_counts(encoded, rare, states)
+    scored = known.select(*[c.split()[0] for c in _SCORES.split(", ")], "symbols", "rare", *["found"] * (rare is not None)).mapInArrow(
         partial(_scored, model=context.broadcast(model)), f"{_SCORES}, likelihood double")
     # Words beyond the looked-up ones get their counts by a join.
     others = (encoded.select("_row", F.explode("others").alias("word")).join(counts, "word").groupBy("_row")

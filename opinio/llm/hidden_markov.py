@@ -43,6 +43,8 @@ PRIOR = 0.5
 SEGMENT = 64
 _SEGMENTS_AT_ONCE = 4096
 _END = np.uint64(0x5BD1E995)
+# Stands in a text for a word whose emissions may be joined.
+_JOINED = 2**32 - 1
 
 
 @dataclass
@@ -159,7 +161,11 @@ def _encoded(batches, lookup):
             score = np.log10(np.where(found, known.counts[near] if len(known.words) else 0, 0) + 1.0)
             tied = np.where(symbols == 0, score, 0)
             rest = np.flatnonzero(~found)
-            rare = np.flatnonzero(symbols == 0)
+            # Words that may have joined emissions; one that isn't looked up is at most as frequent as the last one that is.
+            most = np.where(found, known.counts[near] if len(known.words) else 0, known.counts.min(initial=2**62))
+            joined = (symbols == 0) & (most >= OWN_EMISSIONS)
+            symbols[joined] = _JOINED
+            rare = np.flatnonzero(joined)
             symbol_bytes = [symbols[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             n = end - at
             yield pa.RecordBatch.from_arrays(
@@ -215,6 +221,8 @@ class _Smoothed:
         texts = symbols.to_pylist()
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in texts])]).astype(np.int64)
         out = np.frombuffer(b"".join(texts), np.uint32).astype(np.int64)
+        joined_at = np.flatnonzero(out == _JOINED)
+        out[joined_at] = 0
         hashes = rare.flatten().to_numpy(zero_copy_only=False)
         if found is None:
             words = np.unique(hashes)
@@ -227,7 +235,7 @@ class _Smoothed:
         if not len(words) or not len(hashes):
             return self.model, words[:0], out, offsets
         near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        out[out == 0] = np.where(words[near] == hashes, near + len(self.model.emit), 0)
+        out[joined_at] = np.where(words[near] == hashes, near + len(self.model.emit), 0)
         emit = np.concatenate([self.model.emit, emissions])
         return MarkovModel(self.model.start, self.model.step, emit), words, out, offsets
 

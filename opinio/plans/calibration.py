@@ -61,7 +61,7 @@ def calibrate(model: PipelineModel, labelled: DataFrame) -> CalibratedModel:
         F.col("Confidence_Score").alias("raw"), F.when(F.col("prediction_index") == F.col("label"), 100.0).otherwise(0.0).alias("right"))
     rows = scored.count()
     levels = max(1, min(1000, rows // ROWS_PER_LEVEL))
-    cuts = scored.approxQuantile("raw", [i / levels for i in range(1, levels)], 1 / (4 * levels)) if rows else []
+    cuts = scored.approxQuantile("raw", [i / levels for i in range(1, levels)], 1 / (4 * levels)) if levels > 1 else []
     level = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("raw"))) if cuts else F.lit(0)
     means = scored.groupBy(level.alias("level")).agg(F.avg("raw").alias("raw"), F.avg("right").alias("right"),
                                                      F.count("*").cast("double").alias("rows")).drop("level")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 
+from opinio.jobs.export import publish_comment_messages
+from opinio.schema import CLEANED
 from opinio.session import fresh_dir
 from opinio.sources import export as export_io
 
@@ -36,3 +40,17 @@ def test_brand_files_keep_entity_and_text(spark):
     assert back["2"]["Content"] == "  spaced  " and back["2"]["Entity"] == "Sub way "
     one_brand = export_io.read_comment_csv(spark, f"{out}/brand=KFC")
     assert "Entity" in one_brand.columns
+
+
+def test_published_text_holds_every_field_of_every_comment(spark, small_dir):
+    names = ["Entity", "Content", "ID_Comment", "ID_User", "Comment_Like", "Date"]
+    want = []
+    for row in spark.read.parquet(f"{small_dir}/comment_rows.parquet").collect():
+        number = re.fullmatch(r"[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*", row.ID or "")
+        if number and -2**63 <= int(number[1]) < 2**63:
+            message = {"ID": int(number[1])} | {name: row[name] or "" for name in names}
+            # Spaces of any kind stay, as do ASCII letters.
+            message[CLEANED] = "".join(c for c in message["Content"] if c.isspace() or c.isascii() and c.isalpha()).lower()
+            want.append(json.dumps(message, sort_keys=True))
+    found = [json.dumps(json.loads(r.message), sort_keys=True) for r in publish_comment_messages(spark, small_dir).collect()]
+    assert sorted(found) == sorted(want) and len(want) > 100

@@ -3,8 +3,9 @@
 Each block of training texts is a shard with its own suffix array: the
 positions of its words in the order of the word sequences that start there.
 Every suffix of every benchmark text is looked up in every shard by binary
-search.  Its neighbours there hold the longest verbatim match, and all
-places of a match lie next to each other.
+search.  All places of its first words lie next to each other there, and places that
+follow each other in a text make up its longest verbatim match.  Equal suffixes
+are looked up once, so texts that repeat a word thousands of times cost no more than others.
 
 A suffix can only match if its first words are those of some benchmark
 suffix.  A shard's array therefore leaves out all others, which are nearly all, before
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from opinio.llm.words import ALPHANUMERIC, Words, mix, split_words, text_blocks, text_column
 
 WINDOW_WORDS = 10
-# Words that a suffix is sorted by; longer matches are followed in the text itself.
+# Words that a suffix is sorted by, and so the longest window.
 DEPTH = 12
 # Benchmark words that are searched in one pass.
 PASS_WORDS = 2_000_000
@@ -60,17 +61,22 @@ class BenchmarkSuffixes:
         windows = np.where(count > 0, count - length + 1, 0)
         owner = np.repeat(np.arange(len(count)), windows)
         first = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows) + words.offsets[owner]
-        self.ids, self.hashes = ids, words.hashes
-        self.item, self.first, self.length = owner, first, length[owner]
-        self.left = words.offsets[owner + 1] - first
+        self.ids, self.hashes, self.length = ids, words.hashes, length
+        # By length: the first word of each different window, and the items that hold it.
+        self.windows = {}
+        for n in np.unique(length[length > 0]).tolist():
+            of = np.flatnonzero(length[owner] == n)
+            _, place, key = np.unique(_leads(self.hashes, n)[first[of]], return_index=True, return_inverse=True)
+            holds = np.unique(np.stack([key, owner[of]], 1), axis=0)
+            self.windows[n] = first[of[place]], np.searchsorted(holds[:, 0], np.arange(len(place) + 1)), holds[:, 1]
         # By number of leading words: the hashes that open a window.
         self.leads = {}
-        for n in np.unique(np.minimum(self.length, _LEAD)).tolist():
-            starts = first[np.minimum(self.length, _LEAD) == n]
+        for n in {min(n, _LEAD) for n in self.windows}:
+            starts = np.concatenate([w[0] for size, w in self.windows.items() if min(size, _LEAD) == n])
             self.leads[n] = np.unique(_leads(self.hashes, n)[starts])
 
-    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All places of all windows in a shard: first word, matched words (to where text or item differ) and item."""
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The matches in a shard, by text and place: text, first word, number of words and item."""
         hashes, enter = words.hashes, np.zeros(len(words.hashes), bool)
         for n, known in self.leads.items():
             lead = _leads(hashes, n)
@@ -84,29 +90,35 @@ class BenchmarkSuffixes:
         ends = words.offsets[1:][np.searchsorted(words.offsets, starts, side="right") - 1]
         keys = _sequences(hashes, starts, ends - starts, DEPTH)
         order = np.argsort(keys, kind="stable")
-        keys, starts, ends = keys[order], starts[order], ends[order]
+        keys, starts = keys[order], starts[order]
         found = []
-        for n in np.unique(self.length).tolist():
-            of = np.flatnonzero(self.length == n)
-            least = _sequences(self.hashes, self.first[of], np.full(len(of), n), DEPTH)
+        for n, (first, cuts, items) in self.windows.items():
+            least = _sequences(self.hashes, first, np.full(len(first), n), DEPTH)
             lo = np.searchsorted(keys, least)
             # The end of the range: the same words followed by the greatest possible ones.
-            most = np.full((len(of), DEPTH), np.iinfo(np.uint64).max, ">u8")
-            most[:, :n] = np.ascontiguousarray(least).view(">u8").reshape(len(of), DEPTH)[:, :n]
+            most = np.full((len(first), DEPTH), np.iinfo(np.uint64).max, ">u8")
+            most[:, :n] = np.ascontiguousarray(least).view(">u8").reshape(len(first), DEPTH)[:, :n]
             hi = np.searchsorted(keys, most.reshape(-1).view(keys.dtype), side="right")
-            size = hi - lo
-            window = np.repeat(of, size)
-            place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(lo, size)
-            found.append((starts[place], np.full(len(place), n), window, ends[place]))
-        start, length, window, end = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
-        # Follow each match as far as the words agree.
-        open_ = np.arange(len(start))
-        while len(open_):
-            a, b = start[open_] + length[open_], self.first[window[open_]] + length[open_]
-            open_, a, b = (x[(a < end[open_]) & (length[open_] < self.left[window[open_]])] for x in (open_, a, b))
-            open_ = open_[hashes[a] == self.hashes[b]]
-            length[open_] += 1
-        return start, length, self.item[window]
+            window, place = _ranges(lo, hi)
+            at, item = _ranges(cuts[window], cuts[window + 1])
+            found.append((starts[place[at]], items[item]))
+        start, item = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 2
+        # Windows that start at successive words of a text are one match.
+        order = np.lexsort((start, item))
+        start, item = start[order], item[order]
+        owner = np.searchsorted(words.offsets, start, side="right") - 1
+        opens = np.ones(len(start) + 1, bool)
+        opens[1:-1] = (start[1:] != start[:-1] + 1) | (item[1:] != item[:-1]) | (owner[1:] != owner[:-1])
+        first, last = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+        size = start[last] - start[first] + self.length[item[first]]
+        order = np.lexsort((item[first], start[first]))
+        return tuple(x[order] for x in (owner[first], start[first], size, item[first]))
+
+
+def _ranges(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [lo, hi), after the index of the range of each."""
+    size = hi - lo
+    return np.repeat(np.arange(len(lo)), size), np.arange(size.sum()) + np.repeat(lo - np.cumsum(size) + size, size)
 
 
 _MATCH = "array<struct<start:int,words:int,item:string>>"
@@ -121,18 +133,7 @@ def _searched(batches, suffixes) -> Iterator[pa.RecordBatch]:
         for at, end in text_blocks(texts):
             words = split_words(texts[at:end], ALPHANUMERIC)
             counts.append(words.counts())
-            start, length, item = suffixes.matches(words)
-            owner = np.searchsorted(words.offsets, start, side="right") - 1
-            order = np.lexsort((item, start, owner))
-            # Of the windows of one match only the first is kept: the others end where it ends.
-            start, length, item, owner = start[order], length[order], item[order], owner[order]
-            by_end = np.lexsort((start, start + length, item, owner))
-            same = np.zeros(len(order), bool)
-            same[1:] = ((owner[by_end][1:] == owner[by_end][:-1]) & (item[by_end][1:] == item[by_end][:-1])
-                        & ((start + length)[by_end][1:] == (start + length)[by_end][:-1]))
-            keep = np.ones(len(order), bool)
-            keep[by_end[same]] = False
-            start, length, item, owner = (x[keep] for x in (start, length, item, owner))
+            owner, start, length, item = suffixes.matches(words)
             offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=end - at))]).astype(np.int32)
             values = pa.StructArray.from_arrays(
                 [pa.array((start - words.offsets[owner]).astype(np.int32)), pa.array(length.astype(np.int32)),
@@ -152,7 +153,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """The columns of ``docs`` with its number of words and all longest verbatim matches with benchmark texts.
 
     A match has at least ``window`` words, or all words of an item that has
-    fewer.  Words are runs of ASCII letters, digits and non-ASCII characters,
+    fewer.  It's a stretch of words in which every window is one of the item's, so a
+    text that repeats itself has one long match.  Words are runs of ASCII letters, digits and non-ASCII characters,
     lower-cased for A-Z.  ``matches`` lists first word, number of words and item
     id (as text) of each.  Null and empty texts, on either side, have no words
     and match nothing; repeated items and rows are each reported.  Columns that

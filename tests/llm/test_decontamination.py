@@ -50,3 +50,13 @@ def test_matches_equal_brute_force(spark, documents):
     assert {r.doc_id for r in clean.collect()} == {i for i, t in enumerate(texts) if not brute_force(t, items)[1]}
     assert decontaminate(docs, bench.limit(0)).count() == len(texts)
     assert decontaminate(docs.limit(0), bench).count() == 0
+
+
+def test_texts_that_repeat_one_word(spark, documents):
+    """Thousands of equal windows on both sides (made-up texts) are one match."""
+    items = [(1, "no " * 1000), (2, "no " * 999 + "yes"), (3, "yes " * 20)]
+    docs = documents(["no " * 100_000, "no " * 9 + "yes", "no " * 50 + "yes " * 12])
+    found = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string"))
+    rows = {r.doc_id: sorted((m.item, m.start, m.words) for m in r.matches) for r in found.collect()}
+    assert rows == {0: [("1", 0, 100_000), ("2", 0, 100_000)], 1: [("2", 0, 10)],
+                    2: [("1", 0, 50), ("2", 0, 51), ("3", 50, 12)]}

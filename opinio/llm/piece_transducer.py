@@ -10,7 +10,7 @@ The model file is compiled into three machines:
 Their composition with an input is a lattice over its characters, and the
 shortest path in the tropical semiring (least sum of weights) is the encoding.
 As merges are deterministic, each prefix has exactly one path of finite
-weight, so the search keeps one arc for each character.
+weight.  The search follows the longest pieces first, along a prefix tree.
 
 No piece holds a space after another character.  The lattice therefore falls
 apart before each run of spaces, and equal parts of different texts are solved once.
@@ -51,9 +51,9 @@ class PieceTransducer:
         self.ids = {p: i for i, p in enumerate(pieces) if p}
         self.pieces, self.byte_ids = pieces, byte_ids
         self.ranks = [-r for r in ranks]
-        self.longest = max(map(len, self.ids), default=1)
+        self._tree: dict = {}
         self._merges: dict[int, list] = {}
-        self._side_by_side: dict[tuple[int, int], bool] = {}
+        self._side_by_side: dict[tuple[int | None, int], bool] = {}
         self._solved: dict[int, np.ndarray] = {}
 
     @classmethod
@@ -71,7 +71,7 @@ class PieceTransducer:
         return cls(pieces, [model.get_score(i) for i in range(size)], byte_ids)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_merges": {}, "_side_by_side": {}, "_solved": {}}
+        return self.__dict__ | {"_tree": {}, "_merges": {}, "_side_by_side": {}, "_solved": {}}
 
     def _text(self, symbol: int) -> str:
         return self.pieces[symbol] if symbol >= 0 else chr(-symbol)
@@ -102,58 +102,85 @@ class PieceTransducer:
         joined = self.ids.get(self._text(a) + self._text(b))
         return _NO_MERGE if joined is None else self.ranks[joined]
 
-    def weight_is_finite(self, a: int, b: int) -> bool:
-        """Whether merges over both pieces' characters end with just these two."""
-        known = self._side_by_side.get((a, b))
-        if known is None:
-            left, right = self._merge_steps(a), self._merge_steps(b)
-            i = j = 0
-            while True:
-                across = self._rank(left[i][2], right[j][1])
-                next_left = left[i + 1][0] if i + 1 < len(left) else _NO_MERGE
-                next_right = right[j + 1][0] if j + 1 < len(right) else _NO_MERGE
-                # The best merge comes first, and of equals the leftmost.
-                if next_left <= across and next_left <= next_right and next_left < _NO_MERGE:
-                    i += 1
-                elif across <= next_right and across < _NO_MERGE:
-                    known = False
-                    break
-                elif next_right < _NO_MERGE:
-                    j += 1
-                else:
-                    known = True
-                    break
-            if len(self._side_by_side) > REMEMBERED:
-                self._side_by_side.clear()
-            self._side_by_side[a, b] = known
-        return known
+    def weight_is_finite(self, a: int | None, b: int) -> bool:
+        """Whether merges over both pieces' characters end with just these two; ``None`` is the start of a text."""
+        left, right = [] if a is None else self._merge_steps(a), self._merge_steps(b)
+        if right[-1][0] == _NO_MERGE:
+            return False  # merges never build this piece
+        i = j = 0
+        while left:
+            across = self._rank(left[i][2], right[j][1])
+            next_left = left[i + 1][0] if i + 1 < len(left) else _NO_MERGE
+            next_right = right[j + 1][0] if j + 1 < len(right) else _NO_MERGE
+            # The best merge comes first, and of equals the leftmost.
+            if next_left <= across and next_left <= next_right and next_left < _NO_MERGE:
+                i += 1
+            elif across <= next_right and across < _NO_MERGE:
+                return False
+            elif next_right < _NO_MERGE:
+                j += 1
+            else:
+                break
+        return True
+
+    def _prefix_tree(self) -> dict:
+        """All pieces by character; the key ``""`` holds the id of the piece that ends at a node."""
+        tree: dict = {}
+        for piece, symbol in self.ids.items():
+            node = tree
+            for c in piece:
+                node = node.setdefault(c, {})
+            node[""] = symbol
+        return tree
+
+    def _arcs(self, text: str, start: int) -> list[tuple[int, int]]:
+        """Symbol and end of each arc that leaves a place of the lattice, shortest first."""
+        node, end, size, arcs = self._tree, start, len(text), []
+        while end < size:
+            node = node.get(text[end])
+            if node is None:
+                break
+            end += 1
+            if "" in node:
+                arcs.append((node[""], end))
+        if not arcs or arcs[0][1] > start + 1:
+            arcs.insert(0, (-ord(text[start]), start + 1))
+        return arcs
 
     def shortest_path(self, text: str) -> list[int]:
-        """Ids of a normalised text."""
-        ids, finite, longest = self.ids, self.weight_is_finite, self.longest
-        arcs: list = [None]
-        for end in range(1, len(text) + 1):
-            arc = None
-            for start in range(max(0, end - longest), end):
-                symbol = ids.get(text[start:end])
-                if symbol is None:
-                    if start + 1 < end:
-                        continue
-                    symbol = -ord(text[start])
-                before = arcs[start]
-                if start and before is None:
-                    continue
-                if before is None or finite(before[0], symbol):
-                    if end - start > 1 and self._merge_steps(symbol)[-1][0] == _NO_MERGE:
-                        continue  # merges never build this piece
-                    arc = (symbol, start)
+        """Ids of a normalised text.
+
+        Arcs are tried longest first.  A place is reached by one path of finite
+        weight only, so one that led nowhere is never tried again.
+        """
+        if not text:
+            return []
+        if not self._tree:
+            self._tree = self._prefix_tree()
+        known, size = self._side_by_side, len(text)
+        if len(known) > REMEMBERED:
+            known.clear()
+        path: list = [None]
+        places, open_arcs, dead = [0], [self._arcs(text, 0)], set()
+        while places[-1] < size:
+            last, arcs = path[-1], open_arcs[-1]
+            while arcs:
+                symbol, end = arcs.pop()
+                finite = known.get((last, symbol))
+                if finite is None:
+                    finite = known[last, symbol] = self.weight_is_finite(last, symbol)
+                if finite and end not in dead:
+                    path.append(symbol)
+                    places.append(end)
+                    open_arcs.append(self._arcs(text, end) if end < size else [])
                     break
-            arcs.append(arc)
-        path, end = [], len(text)
-        while end:
-            symbol, end = arcs[end]
-            path.extend([symbol] if symbol >= 0 else [self.byte_ids[b] for b in reversed(chr(-symbol).encode())])
-        return path[::-1]
+            else:
+                dead.add(places.pop())
+                path.pop()
+                open_arcs.pop()
+        if min(path[1:]) >= 0:
+            return path[1:]
+        return [i for s in path[1:] for i in ([s] if s >= 0 else [self.byte_ids[b] for b in chr(-s).encode()])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a ``text_column``, and the offsets of each text in them."""

@@ -46,6 +46,8 @@ COMMON = 24
 MOST_COMMON = 2_000_000
 # Largest number of text hashes that are broadcast to select texts; more are joined by a shuffle.
 MOST_KEYS = 2_000_000
+# Shingles of a block of the index, which a task holds at once; there are more blocks if the input is larger.
+BLOCK_SHINGLES = 4_000_000
 
 # Common shingles are told apart by five bytes of their hash: they only set the order, which any choice leaves exact.
 _DROPPED_BITS = np.uint64(24)
@@ -233,6 +235,13 @@ class Verifier:
             F.min("row").alias("row"), F.min("key").alias("key"), F.first("n_shingles").alias("n"),
             F.first("sketch").alias("sketch")).checkpoint()
 
+    def texts_of(self, wanted: DataFrame) -> DataFrame:
+        """A text of each set in ``wanted``, and its exact copies."""
+        keys = self.sets.join(wanted, "set", "left_semi").select("key").checkpoint()
+        if keys.count() <= MOST_KEYS:
+            keys = F.broadcast(keys)
+        return self.docs.join(keys, F.xxhash64("text") == F.col("key"), "left_semi").select("text")
+
     def overlaps(self, pairs: DataFrame, filtered: bool = True) -> DataFrame:
         """``a, b, shared, total``; with ``filtered``, pairs that certainly don't link are left out."""
         if filtered:
@@ -242,11 +251,7 @@ class Verifier:
             pairs = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
                 partial(_may_link, percent=self.percent), "a long, b long")
         pairs = pairs.checkpoint()
-        wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-        keys = self.sets.join(wanted, "set", "left_semi").select("key").checkpoint()
-        if keys.count() <= MOST_KEYS:
-            keys = F.broadcast(keys)
-        content = self.docs.join(keys, F.xxhash64("text") == F.col("key"), "left_semi").select("text").mapInArrow(
+        content = self.texts_of(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()).mapInArrow(
             partial(_set_bytes, size=self.size), "set long, hashes binary").dropDuplicates(["set"])
         for side in ("a", "b"):
             pairs = pairs.join(content.select(F.col("set").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
@@ -290,6 +295,37 @@ def long_list_links(entries: DataFrame, links: DataFrame, verifier: Verifier) ->
     return links.union(verifier.links(pairs))
 
 
+def indexed_links(texts: DataFrame, verifier: Verifier, roots: DataFrame | None = None) -> DataFrame:
+    """Links that connect all components among the sets of ``texts``, which are some or all texts of the verifier.
+
+    ``roots`` (``node, root``) tells which sets are known to be in one component; no links are looked for within it.
+    """
+    spark, size, percent = texts.sparkSession, verifier.size, verifier.percent
+    shingles_in_all = verifier.members.agg(F.sum("n_shingles")).first()[0] or 0
+    blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles_in_all // BLOCK_SHINGLES))
+    counted = (texts.mapInArrow(partial(_short_hashes, size=size, blocks=blocks), "block int, rows binary")
+               .repartition(blocks, "block").mapInArrow(partial(_frequent, least=COMMON), "hash long, n long"))
+    common = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toArrow().to_pandas()["hash"].to_numpy()
+    common = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
+    found = (texts.mapInArrow(partial(_prefixes, size=size, percent=percent, blocks=blocks, common=common),
+                              "block int, rows binary")
+             .repartition(blocks, "block")
+             .mapInArrow(partial(_lists, percent=percent, long_list=LONG_LIST), "list long, a long, b long, n int")
+             .checkpoint())
+    pairs = found.where("list is null").select("a", "b").distinct()
+    entries = found.where("list is not null").select("list", F.col("a").alias("set"), "n", F.col("b").alias("place"))
+    if roots is not None:
+        for side in ("a", "b"):
+            pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+        pairs = pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        root = F.coalesce("root", "set")
+        parts = entries.join(roots.withColumnRenamed("node", "set"), "set", "left").groupBy("list").agg(
+            F.min(root).alias("lo"), F.max(root).alias("hi")).where("lo < hi")
+        entries = entries.join(parts, "list", "left_semi").checkpoint()
+    links = verifier.links(pairs).checkpoint()
+    return links if entries.isEmpty() else long_list_links(entries, links, verifier)
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles`` (size of its set) and ``component_id``.
@@ -301,28 +337,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     a null id is the component's id only if all its ids are null.  An empty
     table gives an empty result.  Other columns are not read.
     """
-    spark = docs.sparkSession
-    work_root(spark)  # where checkpoints go
-    blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    work_root(docs.sparkSession)  # where checkpoints go
     texts = docs.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
     rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
         partial(members, size=shingle_words), MEMBERS).checkpoint()
-    plain = texts.select("text")
-    counted = (plain.mapInArrow(partial(_short_hashes, size=shingle_words, blocks=blocks), "block int, rows binary")
-               .repartition(blocks, "block").mapInArrow(partial(_frequent, least=COMMON), "hash long, n long"))
-    common = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).select("hash").toArrow().to_pandas()["hash"].to_numpy()
-    common = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
-    found = (plain.mapInArrow(partial(_prefixes, size=shingle_words, percent=percent, blocks=blocks, common=common),
-                              "block int, rows binary")
-             .repartition(blocks, "block")
-             .mapInArrow(partial(_lists, percent=percent, long_list=LONG_LIST), "list long, a long, b long, n int")
-             .checkpoint())
     verifier = Verifier(texts, rows, shingle_words, percent)
-    links = verifier.links(found.where("list is null").select("a", "b").distinct()).checkpoint()
-    entries = found.where("list is not null").select("list", F.col("a").alias("set"), "n", F.col("b").alias("place"))
-    if not entries.isEmpty():
-        links = long_list_links(entries, links, verifier)
-    roots = connected_components(links)
+    roots = connected_components(indexed_links(texts.select("text"), verifier))
     # The least document of each set, then of each component, and back to all documents.
     sets = verifier.sets.select("set", "row").join(roots.withColumnRenamed("node", "set"), "set", "left")
     sets = sets.select("set", "row", F.coalesce("root", "set").alias("root"))

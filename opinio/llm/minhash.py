@@ -10,14 +10,13 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinio.llm.components import connected_components
-from opinio.llm.jaccard_join import MEMBERS, Verifier, long_list_links, members
+from opinio.llm.jaccard_join import MEMBERS, Verifier, indexed_links, members
 from opinio.llm.words import SPACED, mix, shingles, split_words, text_blocks, text_column
 from opinio.session import work_root
 
@@ -61,13 +60,13 @@ def _bands(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.reshape(-1).view(np.int64)))
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
     """The fingerprint of a whole text in hexadecimal; null counts as empty."""
-    found = signatures(text_column(pa.array(text, pa.large_string(), from_pandas=True)))
+    found = signatures(text_column(text))
     joined = found.astype(">u2").tobytes().hex()
     width = PERMUTATIONS * _HEX
-    return pd.Series([joined[i * width:(i + 1) * width] for i in range(len(found))])
+    return pa.array([joined[i * width:(i + 1) * width] for i in range(len(found))], pa.string())
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -90,18 +89,23 @@ def near_copy_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
         partial(members, size=SHINGLE_WORDS, more=_bands), f"{MEMBERS}, bands array<long>").where("set is not null").checkpoint()
     verifier = Verifier(texts, rows, SHINGLE_WORDS, percent)
-    bands = rows.select("set", F.col("n_shingles").alias("n"), F.explode("bands").alias("list"))
-    shared = bands.groupBy("list").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
-    entries = bands.join(shared.select("list", "leader"), "list").distinct().checkpoint()
+    # Copies have one entry; the least and the greatest set tell whether several sets share a band.
+    bands = rows.select("set", "bands").dropDuplicates(["set"]).select("set", F.explode("bands").alias("list"))
+    band = Window.partitionBy("list")
+    entries = (bands.withColumn("leader", F.min("set").over(band)).withColumn("last", F.max("set").over(band))
+               .where("leader < last").drop("last").checkpoint())
     # One comparison for each set connects most groups; only lists that it leaves in several parts need more.
     first = entries.groupBy("set").agg(F.min("leader").alias("a")).where("a < set").select("a", F.col("set").alias("b"))
     links = verifier.links(first).checkpoint()
-    roots = connected_components(links).withColumnRenamed("node", "set")
+    known = connected_components(links)
+    roots = known.withColumnRenamed("node", "set")
     parts = entries.join(roots, "set", "left").groupBy("list").agg(
         F.min(F.coalesce("root", "set")).alias("lo"), F.max(F.coalesce("root", "set")).alias("hi")).where("lo < hi")
-    left = entries.join(parts, "list", "left_semi").select("list", "set", "n", F.lit(0).alias("place")).checkpoint()
+    left = entries.join(parts, "list", "left_semi").select("set").distinct().checkpoint()
     if not left.isEmpty():
-        roots = connected_components(long_list_links(left, links, verifier)).withColumnRenamed("node", "set")
+        # Texts may share bands because of a common passage. An index of rarer shingles finds their links without comparing all.
+        more = indexed_links(verifier.texts_of(left), verifier, known)
+        roots = connected_components(links.union(more)).withColumnRenamed("node", "set")
     copies = rows.groupBy("key", "set").agg(F.min("row").alias("row"), F.count("*").alias("n"))
     copies = copies.join(roots, "set", "left").select("key", "row", "n", F.coalesce("root", "set").alias("root"))
     classes = copies.groupBy("root").agg(F.min("row").alias("class_id"), F.sum("n").alias("class_size")).where("class_size > 1")

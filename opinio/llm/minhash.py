@@ -11,7 +11,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +70,15 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array([joined[i * width:(i + 1) * width] for i in range(len(found))], pa.string())
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of equal components of two fingerprints."""
-    equal = F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATIONS * _HEX), F.lit(_HEX)), F.lit(0), lambda n, i: n + F.when(
-        F.substring(a, i, F.lit(_HEX)) == F.substring(b, i, F.lit(_HEX)), 1).otherwise(0))
-    return equal / F.lit(float(PERMUTATIONS))
+@F.arrow_udf(T.DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The share of equal components of two fingerprints; null if either is null."""
+    known = pc.and_(pc.is_valid(a), pc.is_valid(b))
+    x, y = (np.frombuffer("".join(f.filter(known).to_pylist()).encode(), f"S{_HEX}").reshape(-1, PERMUTATIONS) for f in (a, b))
+    out = np.zeros(len(a))
+    known = known.to_numpy(zero_copy_only=False)
+    out[known] = (x == y).mean(1)
+    return pa.array(out, mask=~known)
 
 
 def near_copy_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -47,6 +47,18 @@ def test_bulk_write_replay_and_null_brand(spark):
     assert canon_rows(back.collect()) == canon_rows(store_io.conform(rows).collect())
 
 
+def test_many_folders_are_listed_by_few_tasks(spark):
+    store, most = fresh_dir(spark, "test-store"), 4 * spark.sparkContext.defaultParallelism
+    store_io.write_batches(_rows(spark, [("lr", b, 0, b, "A", "Positive") for b in range(most + 20)]), store)
+    spark.sparkContext.setJobGroup("listing", "the folders of a store")
+    rows = store_io.read_store(spark, store)
+    spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert rows.count() == most + 20
+
+
 def test_dedupe_keeps_earliest_batch_per_record(spark):
     rows = _rows(spark, [("lr", 3, 0, 1, "A", "Positive"), ("lr", 1, 0, 1, "A", "Negative"),
                          ("svm", 2, 0, 1, "A", "Neutral"), ("lr", 1, 0, 1, "A", "Negative")])

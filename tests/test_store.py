@@ -97,6 +97,18 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     assert out == {1: "Negative", 2: "Positive"}
 
 
+def test_upsert_deals_the_rows_of_one_folder_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(store_io, "KEYED_ROWS", 10)
+    store = fresh_dir(spark, "test-keyed")
+    rows = _rows(spark, [("lr", 1, 0, i, "A", "Positive") for i in range(100)])
+    for _ in range(2):
+        store_io.upsert(spark, store, rows)
+        found = store_io.read_keyed_store(spark, store)
+        assert canon_rows(found.collect()) == canon_rows(store_io.conform(rows).collect())
+        sizes = [r["count"] for r in found.groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) > 4 and max(sizes) <= 40
+
+
 def test_upsert_rewrites_only_the_folders_of_its_offsets(spark):
     store = fresh_dir(spark, "test-keyed")
     store_io.upsert(spark, store, _rows(spark, [("lr", 1, 0, i, "A", "Positive") for i in range(100)]), span=10)

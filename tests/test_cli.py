@@ -5,6 +5,8 @@ from __future__ import annotations
 from opinio.__main__ import available_jobs, main
 from opinio.jobs import store, topic
 from opinio.sources.store import read_store
+from opinio.streaming.feed import read_feed
+from opinio.streaming.summary import read_summary
 
 
 def test_every_listed_job_is_a_dataframe_job():

@@ -4,10 +4,9 @@ Every word that occurs often enough has its own probability in each state, with
 add-one smoothing.  Rarer words say too little about states: these
 probabilities are tied, and each such word has its share of them by its own count.
 
-The states first part on a bounded sample of the training texts, in many short rounds.
-The rounds that follow cover all texts and words.  Each sends the emissions of the most
-frequent words to the tasks and joins those of others, once they are known, to the documents that have
-them.  The tasks run the forward-backward recursions over their documents; the expected counts are
+All rounds cover all training texts.  In the first ones the states part by the most frequent
+words, whose emissions are sent to the tasks.  The rounds that follow also count the states of all other words;
+their emissions, once they are known, are joined to the documents that have them.  The tasks run the forward-backward recursions over their documents; the expected counts are
 summed by word in Spark.  Scoring runs the scaled forward recursion over whole texts.
 
 Word counts cover the whole training corpus.  The most frequent words are
@@ -33,11 +32,11 @@ STATES = 8
 # Words whose emissions are sent to the tasks (8 bytes a state), and words whose counts are looked up there (16 bytes each).
 SYMBOLS = 100_000
 LOOKED_UP = 300_000
-# Rounds over the sample, its size in words, and rounds over all training texts.
-SAMPLE_ROUNDS, SAMPLE_WORDS, ROUNDS = 10, 400_000, 1
+# Rounds in which only symbols have emissions of their own, and rounds for all words.
+SYMBOL_ROUNDS, ROUNDS = 10, 1
 # Occurrences from which a word has emissions of its own, unless it is among the SYMBOLS most frequent ones.
 OWN_EMISSIONS = 20
-# How much the overall share of a state weighs against a word's own occurrences in the sample.
+# How much the overall share of a state weighs against a word's own occurrences in the first rounds.
 PRIOR = 0.5
 # Training cuts texts into segments of so many tokens; scoring doesn't.
 SEGMENT = 64
@@ -230,8 +229,8 @@ class _Smoothed:
         else:
             joined = found.flatten()
             words, first = np.unique(joined.field(0).to_numpy(zero_copy_only=False).astype(np.int64), return_index=True)
-            counts = np.stack([joined.field(k + 1).to_numpy(zero_copy_only=False)[first] for k in range(len(self.share))], 1)
-            emissions = self.emissions(counts) / (counts.sum(1, keepdims=True) + 1)
+            packed = np.frombuffer(b"".join(joined.field(1).to_pylist()), np.float16).reshape(-1, len(self.share))
+            emissions = packed[first].astype(float) / self.size
         if not len(words) or not len(hashes):
             return self.model, words[:0], out, offsets
         near = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
@@ -274,11 +273,19 @@ def _scored(batches, model):
             yield pa.RecordBatch.from_arrays([*batch.columns[:7], pa.array(found)], [str(i) for i in range(8)])
 
 
-def _with_counts(encoded: DataFrame, rare: DataFrame, states: int) -> DataFrame:
-    """``encoded`` and, as ``found``, the expected counts of each row's words that aren't sent to the tasks."""
-    columns = [f"s{k}" for k in range(states)]
-    found = (encoded.select("_row", F.explode(F.array_distinct("rare")).alias("word")).join(rare, "word")
-             .groupBy("_row").agg(F.collect_list(F.struct("word", *[F.col(c).cast("float").alias(c) for c in columns])).alias("found")))
+def _packed(batches, share):
+    """Emissions of joined words from their expected counts, times the model's size; two bytes a state, exact to 0.05 %."""
+    for batch in batches:
+        counts = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]], 1)
+        emissions = np.clip((counts / share + 1) / (counts.sum(1, keepdims=True) + 1), 1e-7, 6e4).astype(np.float16)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in emissions], pa.binary())], ["word", "emissions"])
+
+
+def _with_emissions(encoded: DataFrame, rare: DataFrame, model: _Smoothed) -> DataFrame:
+    """``encoded`` and, as ``found``, the emissions of each row's words that aren't sent to the tasks."""
+    packed = rare.mapInArrow(partial(_packed, share=model.share), "word long, emissions binary")
+    found = (encoded.select("_row", F.explode(F.array_distinct("rare")).alias("word")).join(packed, "word")
+             .groupBy("_row").agg(F.collect_list(F.struct("word", "emissions")).alias("found")))
     return encoded.join(found, "_row", "left")
 
 
@@ -286,7 +293,10 @@ def _sum_expected(encoded: DataFrame, rare: DataFrame | None, model: _Smoothed,
     """One pass over the texts: expected counts by symbol, and those of all other words, which stay in Spark."""
     columns = [f"s{k}" for k in range(states)]
     shared = encoded.sparkSession.sparkContext.broadcast(model)
-    texts = encoded.select("symbols", "rare") if rare is None else _with_counts(encoded, rare, states).select("symbols", "rare", "found")
+    # Each task sends its sums of all symbols, so there are as few tasks as keep the cores busy.
+    few = encoded.sparkSession.sparkContext.defaultParallelism
+    texts = (encoded.select("symbols", "rare") if rare is None
+             else _with_emissions(encoded, rare, model).select("symbols", "rare", "found")).coalesce(few)
     sums = (texts.mapInArrow(partial(_expected, model=shared), ", ".join(["symbol int, word long", *(f"{c} float" for c in columns)]))
             .groupBy("symbol", "word").agg(*[F.sum(c).alias(c) for c in columns]))
     # Of the other words, only frequent ones are kept; a word's counts add up to its occurrences.
@@ -296,7 +306,7 @@ def _sum_expected(encoded: DataFrame, rare: DataFrame | None, model: _Smoothed,
 
 
 def train(encoded: DataFrame, counts: np.ndarray, distinct: int, tied: tuple[int, int], states: int = STATES,
-          sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
+          symbol_rounds: int = SYMBOL_ROUNDS, rounds: int = ROUNDS) -> tuple[_Smoothed, DataFrame | None]:
     """Baum-Welch: the model, and the expected counts by state of the words that are joined (none if null).
 
     ``counts`` are those of the symbols, of which 0 stands for all other words,
@@ -308,13 +318,11 @@ def train(encoded: DataFrame, counts: np.ndarray, distinct: int, tied: tuple[int
     tilt = np.random.default_rng(12).uniform(0.5, 1.5, (len(counts), states))
     start, step, shares = first.start, first.step, tilt / tilt.sum(1, keepdims=True)
     model = _Smoothed.of(start, step, counts[:, None] * shares, np.zeros(states), distinct, tied)
-    part = min(1.0, SAMPLE_WORDS / max(counts.sum(), 1))
-    spot = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(1_000_000))
-    sample = encoded.where(spot < int(part * 1e6) + 1).select("symbols", F.array().cast("array<long>").alias("rare")).checkpoint()
+    tied_only = encoded.select("symbols", F.array().cast("array<long>").alias("rare"))
     rare = None
-    for number in range(sample_rounds + rounds):
-        whole = number >= sample_rounds
-        own, words = _sum_expected(encoded if whole else sample, rare, model, states)
+    for number in range(symbol_rounds + rounds):
+        whole = number >= symbol_rounds
+        own, words = _sum_expected(encoded if whole else tied_only, rare, model, states)
         if own.empty:
             continue
         step = own.reindex([-1 - k for k in range(states)]).fillna(0).to_numpy() + 0.01
@@ -323,7 +331,7 @@ def train(encoded: DataFrame, counts: np.ndarray, distinct: int, tied: tuple[int
         found = own.reindex(range(len(counts))).fillna(0).to_numpy()
         found[0] = own.loc[_TIED].to_numpy()
         if not whole:
-            # All occurrences of a word are dealt to the states like those in the sample.
+            # All occurrences of a word are dealt to the states as this round expects them.
             overall = found.sum(0) / max(found.sum(), 1)
             shares = (found + PRIOR * overall) / (found.sum(1, keepdims=True) + PRIOR)
             model = _Smoothed.of(start, step, counts[:, None] * shares, np.zeros(states), distinct, tied)
@@ -337,7 +345,7 @@ def train(encoded: DataFrame, counts: np.ndarray, distinct: int, tied: tuple[int
 
 
 def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols: int = SYMBOLS,
-                looked_up: int = LOOKED_UP, sample_rounds: int = SAMPLE_ROUNDS, rounds: int = ROUNDS) -> DataFrame:
+                looked_up: int = LOOKED_UP, symbol_rounds: int = SYMBOL_ROUNDS, rounds: int = ROUNDS) -> DataFrame:
     """Per row: the probability of its whole text under the model and under add-one unigrams.
 
     The rows where ``held_out`` doesn't hold train both.  Returns ``doc_id``,
@@ -369,8 +377,8 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, symbols
     own[0] = tied[0]
     lookup = context.broadcast(_Lookup(hashes[by_hash], number[by_hash], symbol[by_hash]))
     encoded = rows.mapInArrow(partial(_encoded, lookup=lookup), _ENCODED).checkpoint()
-    model, rare = train(encoded.where("not held_out"), own, distinct, tied, states, sample_rounds, rounds)
-    known = encoded.withColumn("rare", F.array().cast("array<long>")) if rare is None else _with_counts(encoded, rare, states)
+    model, rare = train(encoded.where("not held_out"), own, distinct, tied, states, symbol_rounds, rounds)
+    known = encoded.withColumn("rare", F.array().cast("array<long>")) if rare is None else _with_emissions(encoded, rare, model)
     scored = known.select(*[c.split()[0] for c in _SCORES.split(", ")], "symbols", "rare", *["found"] * (rare is not None)).mapInArrow(
         partial(_scored, model=context.broadcast(model)), f"{_SCORES}, likelihood double")
     # Words beyond the looked-up ones get their counts by a join.

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opinio.llm import hidden_markov
 from opinio.llm.hidden_markov import MarkovModel, _Smoothed, score_texts
 
 
@@ -76,3 +77,15 @@ def test_texts_of_several_kinds_gain_much_over_counts(documents):
     texts = [" ".join(f"{'xy'[i % 2]}{int(rng.paretovariate(0.6)) % 3000}" for _ in range(80)) for i in range(300)]
     rows = score_texts(documents(texts), F.col("doc_id") % 7 == 2).where("held_out").collect()
     assert sum(r.score - r.base_score for r in rows) > 0.1 * sum(r.n_tokens for r in rows)
+
+
+def test_every_round_covers_all_texts(documents, monkeypatch):
+    starts, sum_expected = [], hidden_markov._sum_expected
+
+    def watched(*args):
+        own, words = sum_expected(*args)
+        starts.append(own.loc[hidden_markov._STARTS].sum())
+        return own, words
+    monkeypatch.setattr(hidden_markov, "_sum_expected", watched)
+    score_texts(documents(["red cat blue dog " * 250] * 600), F.lit(False))
+    assert len(starts) > 1 and starts == pytest.approx([600] * len(starts))

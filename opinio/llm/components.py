@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+# Graphs of at most so many links (16 bytes each) stay in one partition, where a step needs no shuffle; larger ones are spread.
+SMALL_GRAPH = 200_000
+
+
+def _star(edges: DataFrame, large: bool, small: bool) -> DataFrame:
     """Link the neighbours of each node to the least of them (edges run from the greater to the lesser node)."""
-    pairs = edges.union(edges.select("v", "u")) if large else edges
+    def both(a: str, b: str, c: str, d: str):
+        return F.inline(F.array(*[F.struct(F.col(x).alias("u"), F.col(y).alias("v")) for x, y in ((a, b), (c, d))]))
+
+    edges = edges.coalesce(1) if small else edges
+    pairs = edges.select(both("u", "v", "v", "u")) if large else edges
     least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     moved = pairs.join(least, "u")
-    moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")) if large else (
-        moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v"))))
+    moved = moved.coalesce(1) if small else moved  # else a join's result counts as spread
+    moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")) if large else moved.select(both("v", "m", "u", "m"))
     return moved.where("u > v").distinct()
 
 
@@ -34,8 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     edges = edges.checkpoint()
     before = state(edges)
+    small = before[0] <= SMALL_GRAPH  # no step adds links
     while before[0]:
-        edges = _star(_star(edges, True), False).checkpoint()
+        edges = _star(_star(edges, True, small), False, small).checkpoint()
         now = state(edges)
         if now == before:
             break

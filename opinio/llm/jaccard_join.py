@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
 from opinio.llm.words import SPACED, distinct_by_text, mix, shingles, split_words, text_blocks, text_column
-from opinio.session import work_root
+from opinio.session import small_batches, work_root
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -48,6 +48,8 @@ MOST_COMMON = 2_000_000
 MOST_KEYS = 2_000_000
 # Shingles of a block of the index, which a task holds at once; there are more blocks if the input is larger.
 BLOCK_SHINGLES = 4_000_000
+# Bytes of text whose sets are made together: numpy needs some 25 times as much, beside the batch that Spark sent.
+SET_BYTES = 1 << 18
 
 # Common shingles are told apart by five bytes of their hash: they only set the order, which any choice leaves exact.
 _DROPPED_BITS = np.uint64(24)
@@ -58,7 +60,7 @@ _ENTRY = np.dtype([("hash", "<u8"), ("set", "<i8"), ("n", "<i4"), ("place", "<i4
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For blocks of texts: index of the first, distinct shingles, their offsets, and a hash of each set."""
     texts = text_column(column)
-    for at, end in text_blocks(texts):
+    for at, end in text_blocks(texts, SET_BYTES):
         hashes, offsets = distinct_by_text(*shingles(split_words(texts[at:end], SPACED), size))
         sums = np.zeros(len(hashes) + 1, np.uint64)
         np.cumsum(mix(hashes), out=sums[1:])
@@ -251,7 +253,7 @@ class Verifier:
             pairs = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
                 partial(_may_link, percent=self.percent), "a long, b long")
         pairs = pairs.checkpoint()
-        content = self.texts_of(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()).mapInArrow(
+        content = self.texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()).mapInArrow(
             partial(_set_bytes, size=self.size), "set long, hashes binary").dropDuplicates(["set"])
         for side in ("a", "b"):
             pairs = pairs.join(content.select(F.col("set").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
@@ -339,10 +341,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     work_root(docs.sparkSession)  # where checkpoints go
     texts = docs.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
-    rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
-        partial(members, size=shingle_words), MEMBERS).checkpoint()
-    verifier = Verifier(texts, rows, shingle_words, percent)
-    roots = connected_components(indexed_links(texts.select("text"), verifier))
+    with small_batches(docs.sparkSession):
+        rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
+            partial(members, size=shingle_words), MEMBERS).checkpoint()
+        verifier = Verifier(texts, rows, shingle_words, percent)
+        roots = connected_components(indexed_links(texts.select("text"), verifier))
     # The least document of each set, then of each component, and back to all documents.
     sets = verifier.sets.select("set", "row").join(roots.withColumnRenamed("node", "set"), "set", "left")
     sets = sets.select("set", "row", F.coalesce("root", "set").alias("root"))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opinio.llm.components import connected_components
-from opinio.llm.jaccard_join import MEMBERS, Verifier, indexed_links, members
+from opinio.llm.jaccard_join import MEMBERS, SET_BYTES, Verifier, indexed_links, members
 from opinio.llm.words import SPACED, mix, shingles, split_words, text_blocks, text_column
-from opinio.session import work_root
+from opinio.session import small_batches, work_root
 
 PERMUTATIONS = 64
 SHINGLE_WORDS = 5
@@ -36,7 +36,7 @@ _SHIFTS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
 def signatures(texts: pa.Array) -> np.ndarray:
     """For each text of a ``text_column`` its components (16 bits each); texts without words have zeros."""
     out = np.zeros((len(texts), PERMUTATIONS), np.uint16)
-    for at, end in text_blocks(texts):
+    for at, end in text_blocks(texts, SET_BYTES):
         out[at:end] = _components(*shingles(split_words(texts[at:end], SPACED), SHINGLE_WORDS))
     return out
 
@@ -91,26 +91,27 @@ def near_copy_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     work_root(docs.sparkSession)  # where checkpoints go
     texts = docs.select(F.col("doc_id").alias("row"), "text")
-    rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
-        partial(members, size=SHINGLE_WORDS, more=_bands), f"{MEMBERS}, bands array<long>").where("set is not null").checkpoint()
-    verifier = Verifier(texts, rows, SHINGLE_WORDS, percent)
-    # Copies have one entry; the least and the greatest set tell whether several sets share a band.
-    bands = rows.select("set", "bands").dropDuplicates(["set"]).select("set", F.explode("bands").alias("list"))
-    band = Window.partitionBy("list")
-    entries = (bands.withColumn("leader", F.min("set").over(band)).withColumn("last", F.max("set").over(band))
-               .where("leader < last").drop("last").checkpoint())
-    # One comparison for each set connects most groups; only lists that it leaves in several parts need more.
-    first = entries.groupBy("set").agg(F.min("leader").alias("a")).where("a < set").select("a", F.col("set").alias("b"))
-    links = verifier.links(first).checkpoint()
-    known = connected_components(links)
-    roots = known.withColumnRenamed("node", "set")
-    parts = entries.join(roots, "set", "left").groupBy("list").agg(
-        F.min(F.coalesce("root", "set")).alias("lo"), F.max(F.coalesce("root", "set")).alias("hi")).where("lo < hi")
-    left = entries.join(parts, "list", "left_semi").select("set").distinct().checkpoint()
-    if not left.isEmpty():
-        # Texts may share bands because of a common passage. An index of rarer shingles finds their links without comparing all.
-        more = indexed_links(verifier.texts_of(left), verifier, known)
-        roots = connected_components(links.union(more)).withColumnRenamed("node", "set")
+    with small_batches(docs.sparkSession):
+        rows = texts.select("row", F.xxhash64("text").alias("key"), "text").mapInArrow(
+            partial(members, size=SHINGLE_WORDS, more=_bands), f"{MEMBERS}, bands array<long>").where("set is not null").checkpoint()
+        verifier = Verifier(texts, rows, SHINGLE_WORDS, percent)
+        # Copies have one entry; the least and the greatest set tell whether several sets share a band.
+        bands = rows.select("set", "bands").dropDuplicates(["set"]).select("set", F.explode("bands").alias("list"))
+        band = Window.partitionBy("list")
+        entries = (bands.withColumn("leader", F.min("set").over(band)).withColumn("last", F.max("set").over(band))
+                   .where("leader < last").drop("last").checkpoint())
+        # One comparison for each set connects most groups; only lists that it leaves in several parts need more.
+        first = entries.groupBy("set").agg(F.min("leader").alias("a")).where("a < set").select("a", F.col("set").alias("b"))
+        links = verifier.links(first).checkpoint()
+        known = connected_components(links)
+        roots = known.withColumnRenamed("node", "set")
+        parts = entries.join(roots, "set", "left").groupBy("list").agg(
+            F.min(F.coalesce("root", "set")).alias("lo"), F.max(F.coalesce("root", "set")).alias("hi")).where("lo < hi")
+        left = entries.join(parts, "list", "left_semi").select("set").distinct().checkpoint()
+        if not left.isEmpty():
+            # Texts may share bands because of a common passage. An index of rarer shingles finds their links without comparing all.
+            more = indexed_links(verifier.texts_of(left), verifier, known)
+            roots = connected_components(links.union(more)).withColumnRenamed("node", "set")
     copies = rows.groupBy("key", "set").agg(F.min("row").alias("row"), F.count("*").alias("n"))
     copies = copies.join(roots, "set", "left").select("key", "row", "n", F.coalesce("root", "set").alias("root"))
     classes = copies.groupBy("root").agg(F.min("row").alias("class_id"), F.sum("n").alias("class_size")).where("class_size > 1")

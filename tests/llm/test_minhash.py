@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from opinio.llm.minhash import fingerprint, likeness, near_copy_classes
+from opinio.llm import components
+from opinio.llm.jaccard_join import _sets
+from opinio.llm.minhash import fingerprint, likeness, near_copy_classes, signatures
+from opinio.llm.words import text_column
+from opinio.session import BATCH_BYTES, BATCH_CONF, small_batches
 
 
 def test_likeness_estimates_similarity_and_copies_are_found(documents):
@@ -40,3 +47,34 @@ def test_links_between_texts_that_are_unlike_the_first_of_their_bands(documents)
         common = passage + words(40)
         texts += [" ".join(common + words(130)), " ".join(common + words(130))]
     assert _classes(documents(texts)) == {i: (i - i % 2, 2) for i in range(80)}
+
+
+def test_working_memory_is_a_small_part_of_a_batch():
+    texts = text_column(pa.array([" ".join(str(i * j) for j in range(300)) for i in range(3000)]))
+    signatures(texts[:1])  # tables that are made once
+    for work in (lambda: signatures(texts), lambda: sum(len(hashes) for _, hashes, _, _ in _sets(texts, 5))):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 16 << 20
+
+
+def test_python_gets_long_rows_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    before = spark.conf.get(BATCH_CONF, None)
+    with small_batches(spark):
+        rows = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+        assert rows.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] < 1.1 * BATCH_BYTES
+    assert spark.conf.get(BATCH_CONF, None) == before
+
+
+@pytest.mark.parametrize("most", [0, components.SMALL_GRAPH])
+def test_components_of_small_and_of_spread_graphs(spark, monkeypatch, most):
+    monkeypatch.setattr(components, "SMALL_GRAPH", most)
+    links = [(i, i + 3) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7), (None, 5), (100, 90)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, (i - 1) % 3 + 1) for i in range(4, 43)] + [(95, 90), (100, 90)]

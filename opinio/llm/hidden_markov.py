@@ -71,13 +71,16 @@ class MarkovModel:
         by_size = np.argsort(-size, kind="stable")
         begin, ends = offsets[:-1][by_size], np.sort(size)
         total = np.zeros(len(size))
-        ahead = np.tile(self.start, (len(size), 1))
+        # States are rows, so that numpy works along the sequences.
+        by_state = np.ascontiguousarray(self.emit.T)
+        ahead = np.repeat(self.start[:, None], len(size), 1)
         for t in range(int(size.max(initial=0))):
             active = len(size) - int(np.searchsorted(ends, t, side="right"))
-            ahead = ahead[:active] * self.emit[symbols[begin[:active] + t]]
-            scale = ahead.sum(1)
+            ahead = ahead[:, :active] * by_state.take(symbols[begin[:active] + t], 1)
+            scale = ahead.sum(0)
             total[:active] += np.log(scale)
-            ahead = (ahead / scale[:, None]) @ self.step
+            ahead /= scale
+            ahead = self.step.T @ ahead
         out = np.empty(len(size))
         out[by_size] = total
         return out
@@ -88,38 +91,43 @@ class MarkovModel:
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin = np.repeat(offsets[:-1], pieces) + nth * SEGMENT
         size = np.minimum(np.repeat(offsets[1:], pieces) - begin, SEGMENT)
-        starts, steps, emits = np.zeros_like(self.start), np.zeros_like(self.step), np.zeros_like(self.emit)
-        # The first segment of a text starts like a text, the others in any state.
-        any_state = np.full(len(self.start), 1 / len(self.start))
+        # States are rows, so that numpy works along the segments.
+        by_state = np.ascontiguousarray(self.emit.T)
+        starts, steps, emits = np.zeros_like(self.start), np.zeros_like(self.step), np.zeros_like(by_state)
+        # Longest first: the segments that reach a place are then the first ones of a block, and the first block is the largest.
+        by_size = np.argsort(-size, kind="stable")
+        room = np.empty((2, len(by_state), size[by_size[:_SEGMENTS_AT_ONCE]].sum()))
         for at in range(0, len(begin), _SEGMENTS_AT_ONCE):
-            of = slice(at, at + _SEGMENTS_AT_ONCE)
-            place = np.arange(SEGMENT)[:, None]
-            inside = place < size[of]
-            seen = symbols[np.minimum(begin[of] + place, len(symbols) - 1)]
-            emit = np.where(inside[:, :, None], self.emit[seen], 1.0)
-            ahead, scale = np.empty_like(emit), np.empty(emit.shape[:2])
-            now = np.where((nth[of] == 0)[:, None], self.start, any_state)
-            for t in range(SEGMENT):
-                now = now * emit[t]
-                scale[t] = now.sum(1)
-                ahead[t] = now = now / scale[t][:, None]
-                now = now @ self.step
-            back = np.ones_like(emit[0])
-            for t in range(SEGMENT - 1, -1, -1):
-                belief = ahead[t] * back * inside[t][:, None]
-                belief /= np.maximum(belief.sum(1, keepdims=True), 1e-300)
-                ahead_of_t = ahead[t - 1] if t else None
-                right = emit[t] * back / scale[t][:, None]
+            of = by_size[at:at + _SEGMENTS_AT_ONCE]
+            active = np.searchsorted(-size[of], -np.arange(size[of[0]]))
+            places = [slice(end - n, end) for n, end in zip(active, np.cumsum(active))]
+            seen = symbols[np.concatenate([begin[of[:n]] + t for t, n in enumerate(active)])]
+            emit, ahead = room[:, :, :len(seen)]
+            for row, out in zip(by_state, emit):
+                np.take(row, seen, out=out, mode="clip")
+            # The first segment of a text starts like a text, the others in any state.
+            opens = nth[of] == 0
+            now = np.where(opens, self.start[:, None], 1 / len(self.start))
+            for here, n in zip(places, active):
+                now = np.multiply(now[:, :n], emit[:, here], out=ahead[:, here])
+                scale = 1 / now.sum(0)
+                now *= scale
+                emit[:, here] *= scale
+                now = self.step.T @ now
+            back = np.ones((len(self.start), len(of)))
+            for t in range(len(active) - 1, -1, -1):
+                here, n = places[t], active[t]
+                ahead[:, here] *= back[:, :n]
                 if t:
-                    steps += self.step * (ahead_of_t.T @ (right * inside[t][:, None]))
-                    back = np.where(inside[t][:, None], right @ self.step.T, 1.0)
-                else:
-                    starts += belief[nth[of] == 0].sum(0)
-                ahead[t] = belief
-            flat = seen.reshape(-1)
-            for k in range(len(self.start)):
-                emits[:, k] += np.bincount(flat, ahead[:, :, k].reshape(-1), len(emits))
-        return starts, steps, emits
+                    right = emit[:, here]
+                    right *= back[:, :n]
+                    before = places[t - 1].start
+                    steps += self.step * (ahead[:, before:before + n] @ right.T)
+                    back[:, :n] = self.step @ right
+            starts += ahead[:, places[0]][:, opens].sum(1)
+            for total, belief in zip(emits, ahead):
+                total += np.bincount(seen, belief, len(total))
+        return starts, steps, np.ascontiguousarray(emits.T)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

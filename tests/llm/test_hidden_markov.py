@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -30,6 +31,35 @@ def test_forward_recursion_sums_over_all_paths():
         assert log == pytest.approx(math.log(total))
 
 
+def test_expected_counts_weigh_all_paths():
+    model = MarkovModel.initial(np.array([3.0, 1, 7, 2]), 3)
+    texts = [[2], [1, 2, 0, 3, 1], [], [0, 0]]
+    starts, steps, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
+    for text in filter(None, texts):
+        paths = list(itertools.product(range(3), repeat=len(text)))
+        p = np.array([model.start[path[0]] * math.prod(model.step[a, b] for a, b in zip(path, path[1:]))
+                      * math.prod(model.emit[x, k] for x, k in zip(text, path)) for path in paths])
+        for path, share in zip(paths, p / p.sum()):
+            starts[path[0]] += share
+            for a, b in zip(path, path[1:]):
+                steps[a, b] += share
+            for x, k in zip(text, path):
+                emits[x, k] += share
+    found = model.expected_counts(np.array(sum(texts, [])), np.array([0, 1, 6, 6, 8]))
+    for a, b in zip(found, (starts, steps, emits)):
+        assert a == pytest.approx(b)
+
+
+def test_training_on_short_texts_works_on_their_tokens_alone():
+    model, texts = MarkovModel.initial(np.array([3.0, 1, 7, 2]), 8), 4000
+    tracemalloc.start()
+    starts, _, _ = model.expected_counts(np.tile([1, 2], texts), np.arange(texts + 1) * 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Two tokens a text, 8 bytes a state: not the room of whole segments.
+    assert starts.sum() == pytest.approx(texts) and peak < 4 << 20
+
+
 @pytest.mark.parametrize("looked_up", [1000, 5])
 def test_scores(documents, looked_up):
     rng = random.Random(1)
